@@ -8,19 +8,26 @@ read from the session; callers (tests, local runs) set it where it is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); a session
+    in local mode without one gets a fresh folder of its own, since there the
+    local disk is the whole cluster.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = tempfile.mkdtemp(prefix="tilescope-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
