@@ -245,30 +245,26 @@ def delivery_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     coordinate, rows in the box, fact rows, locations, distinct tiles and the
     largest location id."""
     trusted = trusted_rows(spark, base)
-    trusted_counts = trusted.agg(
-        F.count(F.lit(1)).alias("trusted_rows"),
-        F.count_if(tile_longitude("tile").isNull()).alias("null_longitude"),
-        F.count_if(tile_latitude("tile").isNull()).alias("null_latitude"))
     clipped = clip_to_box(trusted)
     keyed = keyed_locations(clipped)
-    clip_counts = clipped.agg(F.count(F.lit(1)).alias("in_box"),
-                              F.count_distinct("tile").alias("distinct_tiles"))
-    loc_counts = keyed.agg(F.count(F.lit(1)).alias("locations"),
-                           F.max("id_Localizacao").alias("max_location_id"))
     fact = fact_table(clipped, keyed)
-    fact_counts = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    return one_row(trusted_counts, clip_counts, fact_counts, loc_counts).select(
+    count_all = F.count(F.lit(1))
+    parts = [
+        trusted.agg(count_all.alias("trusted_rows"),
+                    F.count_if(tile_longitude("tile").isNull()).alias("null_longitude"),
+                    F.count_if(tile_latitude("tile").isNull()).alias("null_latitude")),
+        clipped.agg(count_all.alias("in_box"), F.count_distinct("tile").alias("distinct_tiles")),
+        fact.agg(count_all.alias("fact_rows")),
+        keyed.agg(count_all.alias("locations"), F.max("id_Localizacao").alias("max_location_id")),
+    ]
+    # One plan: the four one-row aggregates share the cleaning's exchanges,
+    # and a union of null-padded rows folded with max sets them side by side.
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.agg(*[F.max(c).alias(c) for c in [
         "trusted_rows", "null_longitude", "null_latitude", "in_box", "fact_rows",
-        "locations", "distinct_tiles", "max_location_id")
-
-
-def one_row(*frames: DataFrame) -> DataFrame:
-    """Puts the columns of several one-row aggregates side by side, by a
-    union of null-padded rows folded with ``max``."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.agg(*[F.max(c).alias(c) for c in out.columns])
+        "locations", "distinct_tiles", "max_location_id"]])
 
 
 DELIVERY_STAGE_COUNTS_SQL = f"""WITH {CLIPPED_CTES}
