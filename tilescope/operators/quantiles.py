@@ -16,6 +16,8 @@ all rows is split across every task like any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,22 @@ def order_bucket(v: Column) -> Column:
     return F.when(v >= 0, mag).otherwise(-mag - 1)
 
 
-def nearest_rank(rows: DataFrame, by: list[str], values: list[str], ps: list[float]) -> DataFrame:
+def uniform_bucket(v: Column) -> Column:
+    """Bucket for values spread evenly over [0, 2^53): the top 16 bits."""
+    return F.shiftright(v, 37)
+
+
+def nearest_rank(rows: DataFrame, by: list[str], values: list[str], ps: list[float],
+                 bucket: Callable[[Column], Column] = order_bucket) -> DataFrame:
     """One row per group of ``by`` and ``p`` in ``ps``, with the nearest-rank
     value of each column of ``values`` (nulls ignored; null when a group has
-    no value in that column)."""
+    no value in that column). ``bucket`` must never decrease as the value
+    grows; the default suits skewed measures, ``uniform_bucket`` suits
+    hashes."""
     m, v, b = "_measure", "_value", "_bucket"
     stacked = rows.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias(m), F.col(c).cast("long").alias(v)) for c in values])).alias("_s"))
-    vals = stacked.select(*by, "_s.*").where(F.col(v).isNotNull()).withColumn(b, order_bucket(F.col(v)))
+    vals = stacked.select(*by, "_s.*").where(F.col(v).isNotNull()).withColumn(b, bucket(F.col(v)))
     keys = by + [m]
     hist = vals.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, 0)
