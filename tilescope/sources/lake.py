@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 from tilescope.schema import SLICE
 from tilescope.session import ensure_checkpoint_dir
@@ -37,9 +38,42 @@ def write_slices(rows: DataFrame, root: str, replace: list[tuple] | None = None)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SLICE).parquet(root))
     if replace:
-        present = {tuple(r) for r in rows.select(*SLICE).distinct().collect()}
-        empty = [s for s in replace if tuple(s) not in present]
+        counts = {tuple(r[:3]): r[3] for r in slice_counts(rows).collect()}
+        empty = [s for s in replace if tuple(s) not in counts]
         write_empty_slices(rows.sparkSession, root, rows.schema, empty)
+        record_commits(rows.sparkSession, root,
+                       [(*s, counts.get(tuple(s), 0)) for s in {*map(tuple, replace), *counts}])
+
+
+# Per-slice commit log kept beside a layer; the leading underscore hides it
+# from readers of the layer itself.
+COMMITS = "_commits"
+
+
+def record_commits(spark: SparkSession, root: str, slices: list[tuple]) -> None:
+    """Appends (slice, rows) entries for slices whose write has completed."""
+    if not slices:
+        return
+    (spark.createDataFrame(sorted(slices), "type string, year int, quarter int, rows long")
+     .withColumn("committed_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}"))
+
+
+def incomplete_slices(spark: SparkSession, root: str, schema: StructType,
+                      slices: list[tuple]) -> list[tuple]:
+    """Slices of ``slices`` whose rows under ``root`` do not match their last
+    commit entry: never committed, half written, or changed since."""
+    try:
+        commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
+        last = {tuple(r[:3]): r[3] for r in commits.groupBy(*SLICE)
+                .agg(F.max_by("rows", "committed_at")).collect()}
+    except AnalysisException:
+        last = {}
+    try:
+        on_disk = {tuple(r[:3]): r[3] for r in slice_counts(read_layer(spark, root, schema)).collect()}
+    except AnalysisException:
+        on_disk = {}
+    return [s for s in slices if tuple(s) not in last or last[tuple(s)] != on_disk.get(tuple(s), 0)]
 
 
 def write_empty_slices(spark: SparkSession, root: str, schema: StructType,
