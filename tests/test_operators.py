@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tilescope.config import INTENDED, LITERAL
 from tilescope.functions.geo import tile_latitude, tile_longitude
 from tilescope.operators.areas import match_areas
-from tilescope.operators.cleaning import clean, plan_cleaning
+from tilescope.operators.cleaning import clean, plan_cleaning, slice_accounts
 from tilescope.operators.quality import Rule, evaluate_layer, passed
 from tilescope.operators.quantiles import nearest_rank
 from tilescope.operators.sketches import heavy_hitters, stratified_sample
@@ -106,9 +106,11 @@ def test_copies_collapse_nulls_drop_and_optional_columns(spark):
     # k1 in quarter 1 has null load latencies while other rows of its slice
     # fill them; in quarter 2 nobody fills them, so they do not count there.
     assert passed_null == {("k4", 1), ("k5", 1), ("k1", 2)}
+    acc = {r.quarter: r for r in slice_accounts(plan.distinct_rows).collect()}
     lim = {r.quarter: r for r in plan.limits.collect()}
-    assert lim[1].raw_rows == 7 and lim[1].distinct_rows == 5 and lim[1].after_null_rows == 2
-    assert lim[2].has_avg_lat_down_ms is False and lim[2].after_null_rows == 1
+    flags = {r.quarter: r for r in plan.flags.collect()}
+    assert acc[1].raw_rows == 7 and acc[1].distinct_rows == 5 and lim[1].after_null_rows == 2
+    assert flags[2].has_avg_lat_down_ms is False and lim[2].after_null_rows == 1
     # devices 1 and 3 give a limit of 3 in quarter 1; sigma of one row is 0,
     # so the one-row slice loses its row.
     assert {(r.quadkey, r.quarter) for r in plan.kept.collect()} == {("k4", 1), ("k5", 1)}

@@ -11,19 +11,18 @@ The steps, in order, for every slice at once:
 
 Everything is one lazy plan. Step 2 is a hash aggregate on all columns with a
 map-side partial step, so exact copies of a hot row collapse before the
-shuffle. Step 3 and the sigmas of step 4 come from *one* grouped aggregate:
-rows are grouped by slice and by which columns are null, giving at most eight
-small groups per slice with count, mean and population variance; the groups
-that survive the null step are then merged with the parallel-variance
-formula. The result has a handful of rows per slice, is broadcast back to the
-rows and applied as a filter, so no window ever runs over a whole slice.
+shuffle; the required-column part of step 3 is pushed below it into the scan.
+Which optional columns count comes from a tiny per-slice aggregate of the
+raw rows. The sigmas of step 4 are one grouped aggregate over the rows after
+step 3; the result has one row per slice, is broadcast back and applied as a
+filter, so no window ever runs over a whole slice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD, SIGMA_K, Period
@@ -47,61 +46,12 @@ def _all_present(cols: list[str]) -> Column:
     return cond
 
 
-def _group_moments(distinct_rows: DataFrame, measures: list[str]) -> DataFrame:
-    """Per slice and null pattern: distinct rows, raw rows and, for rows with
-    every required column present, count, mean and population variance of
-    each measure. At most eight rows per slice."""
-    flagged = distinct_rows.select(
-        *SLICE, *measures, COPIES,
-        _all_present(REQUIRED).alias("_req"),
-        *[F.col(c).isNull().alias(f"_null_{c}") for c in OPTIONAL],
-    )
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(COPIES).alias("_raw")]
-    for m in measures:
-        aggs += [F.avg(m).alias(f"_mean_{m}"), F.var_pop(m).alias(f"_vp_{m}")]
-    return flagged.groupBy(*SLICE, "_req", *[f"_null_{c}" for c in OPTIONAL]).agg(*aggs)
-
-
-def slice_limits(distinct_rows: DataFrame, measures: list[str] = MEASURES,
-                 k: float = SIGMA_K) -> DataFrame:
-    """Per slice: which optional columns count, row counts at each step and,
-    per measure, the population sigma and the limit ``k * sigma``.
-
-    Columns: the slice, ``raw_rows`` (copies included), ``distinct_rows``,
-    ``after_null_rows``, ``has_<optional>`` flags, and ``sigma_<m>``,
-    ``limit_<m>`` per measure (null when no row survives the null step).
-    """
-    g = _group_moments(distinct_rows, measures)
-    by_slice = Window.partitionBy(*SLICE)
-    for c in OPTIONAL:
-        g = g.withColumn(f"has_{c}", F.max(~F.col(f"_null_{c}")).over(by_slice))
-    survives = F.col("_req")
-    for c in OPTIONAL:
-        survives = survives & (~F.col(f"has_{c}") | ~F.col(f"_null_{c}"))
-    g = g.withColumn("_keep", survives)
-    kept_n = F.sum(F.when(F.col("_keep"), F.col("_n")).otherwise(0)).over(by_slice)
-    g = g.withColumn("_kept_n", kept_n)
-    for m in measures:
-        # Mean of the surviving groups, then the merged second moment.
-        wsum = F.sum(F.when(F.col("_keep"), F.col("_n") * F.col(f"_mean_{m}"))).over(by_slice)
-        g = g.withColumn(f"_gmean_{m}", F.try_divide(wsum, F.col("_kept_n").cast("double")))
-    aggs = [
-        F.sum("_raw").alias("raw_rows"),
-        F.sum("_n").alias("distinct_rows"),
-        F.sum(F.when(F.col("_keep"), F.col("_n")).otherwise(0)).alias("after_null_rows"),
-    ]
-    aggs += [F.first(f"has_{c}").alias(f"has_{c}") for c in OPTIONAL]
-    for m in measures:
-        m2 = F.when(
-            F.col("_keep"),
-            F.col("_n") * F.col(f"_vp_{m}")
-            + F.col("_n") * F.pow(F.col(f"_mean_{m}") - F.col(f"_gmean_{m}"), 2))
-        aggs.append(F.sum(m2).alias(f"_m2_{m}"))
-    out = g.groupBy(*SLICE).agg(*aggs)
-    for m in measures:
-        sigma = F.sqrt(F.try_divide(F.col(f"_m2_{m}"), F.col("after_null_rows").cast("double")))
-        out = out.withColumn(f"sigma_{m}", sigma).withColumn(f"limit_{m}", F.lit(k) * sigma)
-    return out.drop(*[f"_m2_{m}" for m in measures])
+def optional_flags(rows: DataFrame) -> DataFrame:
+    """Per slice, whether each optional column holds any value. Presence does
+    not depend on copies, so this is a tiny aggregate over the rows as they
+    are, with a map-side combine."""
+    return rows.groupBy(*SLICE).agg(
+        *[F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in OPTIONAL])
 
 
 def null_step_condition() -> Column:
@@ -112,6 +62,19 @@ def null_step_condition() -> Column:
     return cond
 
 
+def sigma_limits(after_null: DataFrame, measures: list[str] = MEASURES,
+                 k: float = SIGMA_K) -> DataFrame:
+    """Per slice: rows after the null step, and per measure the population
+    sigma and the limit ``k * sigma``. One row per slice."""
+    aggs = [F.count(F.lit(1)).alias("after_null_rows")]
+    for m in measures:
+        aggs.append(F.stddev_pop(m).alias(f"sigma_{m}"))
+    out = after_null.groupBy(*SLICE).agg(*aggs)
+    for m in measures:
+        out = out.withColumn(f"limit_{m}", F.lit(k) * F.col(f"sigma_{m}"))
+    return out
+
+
 def within_limits(measures: list[str]) -> Column:
     cond = F.lit(True)
     for m in measures:
@@ -119,39 +82,57 @@ def within_limits(measures: list[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def slice_accounts(distinct_rows: DataFrame) -> DataFrame:
+    """Per slice: rows (copies included) and distinct rows, from distinct
+    rows carrying ``_copies``."""
+    return distinct_rows.groupBy(*SLICE).agg(
+        F.sum(COPIES).cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """The lazy frames of one cleaning plan."""
 
     distinct_rows: DataFrame   # data columns + _copies, period applied
-    limits: DataFrame          # slice_limits(distinct_rows)
-    after_null: DataFrame      # distinct rows passing the null step, with limit columns
+    flags: DataFrame           # optional_flags per slice
+    after_null: DataFrame      # distinct rows passing the null step
+    limits: DataFrame          # sigma_limits(after_null)
     measures: tuple[str, ...]
 
+    @property
+    def limited(self) -> DataFrame:
+        # One row per slice: broadcasting it is bounded by the number of
+        # slices, not by the data.
+        return self.after_null.join(F.broadcast(self.limits), SLICE)
+
     @property
     def kept(self) -> DataFrame:
         """The trusted rows: twelve data columns."""
-        return self.after_null.where(within_limits(list(self.measures))).select(*DATA_COLUMNS)
+        return self.limited.where(within_limits(list(self.measures))).select(*DATA_COLUMNS)
 
     @property
     def flagged(self) -> DataFrame:
         """Rows after the null step with ``_kept`` telling the outlier outcome."""
-        return self.after_null.withColumn("_kept", within_limits(list(self.measures)))
+        return self.limited.withColumn("_kept", within_limits(list(self.measures)))
 
 
 def plan_cleaning(rows: DataFrame, measures: list[str] = MEASURES, k: float = SIGMA_K,
                   period: Period | None = DEFAULT_PERIOD) -> Cleaning:
     """Build the cleaning plan over ``rows`` (data columns; landing columns are
-    ignored). ``period=None`` keeps every slice."""
+    ignored). ``period=None`` keeps every slice.
+
+    The sigmas and the final filter read the same null-filtered distinct
+    rows, so the de-duplicating shuffle is planned once and reused.
+    """
     if period is not None:
         rows = rows.where(in_period(period))
-    distinct_rows = collapse_copies(rows.select(*DATA_COLUMNS))
-    limits = slice_limits(distinct_rows, measures, k)
-    # The limits table has at most one row per slice: broadcasting it is
-    # bounded by the number of slices, not by the data.
-    after_null = (distinct_rows.join(F.broadcast(limits), SLICE)
-                  .where(null_step_condition()))
-    return Cleaning(distinct_rows, limits, after_null, tuple(measures))
+    rows = rows.select(*DATA_COLUMNS)
+    distinct_rows = collapse_copies(rows)
+    flags = optional_flags(rows)
+    after_null = (distinct_rows.join(F.broadcast(flags), SLICE)
+                  .where(null_step_condition()).select(*DATA_COLUMNS))
+    limits = sigma_limits(after_null, measures, k)
+    return Cleaning(distinct_rows, flags, after_null, limits, tuple(measures))
 
 
 def clean(rows: DataFrame, measures: list[str] = MEASURES, k: float = SIGMA_K,

@@ -14,9 +14,8 @@ from tilescope.config import DEFAULT_PERIOD, SIGMA_K, Period
 from tilescope.functions.periods import in_period
 from tilescope.operators.cleaning import (
     clean,
-    collapse_copies,
-    null_step_condition,
-    slice_limits,
+    plan_cleaning,
+    sigma_limits,
     within_limits,
 )
 from tilescope.operators.quality import evaluate_layer, load_rules, slice_predicate, with_outcome
@@ -253,10 +252,10 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
     """
     spark = distinct_rows.sparkSession
     ensure_checkpoint_dir(spark)
-    cur = distinct_rows.select(*DATA_COLUMNS).withColumn("_copies", F.lit(1)).checkpoint(eager=True)
+    cur = distinct_rows.select(*DATA_COLUMNS).checkpoint(eager=True)
     passes: dict[tuple, int] = {}
     while True:
-        limits = slice_limits(cur, measures, k)
+        limits = sigma_limits(cur, measures, k)
         flagged = cur.join(F.broadcast(limits.select(*SLICE, *[f"limit_{m}" for m in measures])), SLICE) \
             .withColumn("_keep", within_limits(measures)).checkpoint(eager=True)
         removed = {tuple(r[:3]): r[3] for r in flagged.groupBy(*SLICE)
@@ -265,7 +264,7 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
         for s in hit:
             passes[s] = passes.get(s, 0) + 1
         # ``flagged`` is materialised, so the next pass starts from a short plan.
-        cur = flagged.where(F.col("_keep")).select(*DATA_COLUMNS).withColumn("_copies", F.lit(1))
+        cur = flagged.where(F.col("_keep")).select(*DATA_COLUMNS)
         if not hit:
             break
     counts = spark.createDataFrame([(*s, n) for s, n in passes.items()] or [("", 0, 0, 0)],
@@ -276,12 +275,8 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
 
 def iterated_outlier_filter(spark: SparkSession, base: str) -> DataFrame:
     """Trusted rows when the 3-sigma step is repeated until stable."""
-    rows = current_data_rows(read_table(spark, base, "perf_tiles")).where(in_period())
-    distinct = collapse_copies(rows)
-    limits = slice_limits(distinct)
-    after_null = distinct.join(F.broadcast(limits), SLICE).where(null_step_condition()) \
-        .select(*DATA_COLUMNS)
-    return iterate_outlier_filter(after_null)
+    rows = current_data_rows(read_table(spark, base, "perf_tiles"))
+    return iterate_outlier_filter(plan_cleaning(rows).after_null)
 
 
 REFRESH_TRUSTED_SLICES_SQL = f"""WITH {TRUSTED_CTES}

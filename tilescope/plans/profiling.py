@@ -10,7 +10,7 @@ from tilescope.config import DEFAULT_PERIOD
 from tilescope.functions.periods import in_period, quarter_start_date
 from tilescope.functions.stats import ratio, weighted_mean
 from tilescope.operators import profiling as prof
-from tilescope.operators.cleaning import collapse_copies, plan_cleaning
+from tilescope.operators.cleaning import collapse_copies, plan_cleaning, slice_accounts
 from tilescope.plans.sql import (
     CURRENT_ROWS_CTE,
     DATA_COLUMNS_SQL,
@@ -41,9 +41,11 @@ def null_row_report(spark: SparkSession, base: str) -> DataFrame:
     counts in the null step."""
     plan = plan_cleaning(read_current_data(spark, base))
     nulls = prof.null_counts(plan.distinct_rows, DATA_COLUMNS)
-    limits = plan.limits.select(
-        *SLICE, (F.col("distinct_rows") - F.col("after_null_rows")).alias("null_rows"),
-        *[F.col(f"has_{c}") for c in OPTIONAL])
+    # Small per-slice tables: accounts, optional-column flags, rows after the null step.
+    limits = (slice_accounts(plan.distinct_rows).join(plan.flags, SLICE)
+              .join(plan.limits.select(*SLICE, "after_null_rows"), SLICE, "left")
+              .select(*SLICE, (F.col("distinct_rows") - F.coalesce(F.col("after_null_rows"), F.lit(0)))
+                      .alias("null_rows"), *[F.col(f"has_{c}") for c in OPTIONAL]))
     counted = F.lit(True)
     for c in OPTIONAL:
         counted = F.when(F.col("column_name") == c, F.col(f"has_{c}")).otherwise(counted)
@@ -79,7 +81,7 @@ def sigma_thresholds(spark: SparkSession, base: str) -> DataFrame:
     """Per slice of the period and measure: rows after the null step,
     population sigma, the 3-sigma limit and the rows above it."""
     plan = plan_cleaning(read_current_data(spark, base))
-    above = plan.after_null.groupBy(*SLICE).agg(
+    above = plan.limited.groupBy(*SLICE).agg(
         *[F.count_if(F.col(m).cast("double") > F.col(f"limit_{m}")).alias(f"{m}__above")
           for m in MEASURES])
     lim = plan.limits.where(F.col("after_null_rows") > 0).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD, INTENDED, LITERAL, Period
-from tilescope.operators.cleaning import clean, plan_cleaning
+from tilescope.operators.cleaning import clean, plan_cleaning, slice_accounts
 from tilescope.plans.sql import DATA_COLUMNS_SQL, IN_PERIOD_SQL, TRUSTED_CTES, TRUSTED_LITERAL_CTES
 from tilescope.schema import DATA_COLUMNS, MEASURES, TILE_SCHEMA
 from tilescope.session import work_dir
@@ -58,7 +58,11 @@ def cleaning_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     plan = plan_cleaning(read_current_data(spark, base))
     kept = plan.flagged.groupBy("type", "year", "quarter").agg(
         F.count_if(F.col("_kept")).alias("trusted_rows"))
-    return (plan.limits.join(kept, ["type", "year", "quarter"], "left")
+    accounts = (slice_accounts(plan.distinct_rows)
+                .join(plan.limits.select("type", "year", "quarter", "after_null_rows"),
+                      ["type", "year", "quarter"], "left")
+                .withColumn("after_null_rows", F.coalesce(F.col("after_null_rows"), F.lit(0))))
+    return (accounts.join(kept, ["type", "year", "quarter"], "left")
             .select("type", "year", "quarter",
                     F.col("raw_rows").cast("long").alias("raw_rows"),
                     (F.col("raw_rows") - F.col("distinct_rows")).cast("long").alias("duplicate_surplus"),
