@@ -270,7 +270,7 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
     counts = spark.createDataFrame([(*s, n) for s, n in passes.items()] or [("", 0, 0, 0)],
                                    "type string, year int, quarter int, passes int")
     return (cur.select(*DATA_COLUMNS).join(F.broadcast(counts), SLICE, "left")
-            .withColumn("passes", F.coalesce(F.col("passes"), F.lit(0)).cast("int")))
+            .select(*DATA_COLUMNS, F.coalesce(F.col("passes"), F.lit(0)).cast("int").alias("passes")))
 
 
 def iterated_outlier_filter(spark: SparkSession, base: str) -> DataFrame:

@@ -93,7 +93,8 @@ def sigma_thresholds(spark: SparkSession, base: str) -> DataFrame:
         parts += [f"'{m}'", f"`{m}__sigma`", f"`{m}__sigma_limit`", f"`{m}__above`"]
     return (lim.join(above, SLICE)
             .selectExpr(*SLICE, "CAST(after_null_rows AS BIGINT) AS rows",
-                        f"stack({len(MEASURES)}, {', '.join(parts)}) AS (measure, sigma, sigma_limit, above)"))
+                        f"stack({len(MEASURES)}, {', '.join(parts)}) AS (measure, sigma, sigma_limit, above)")
+            .select(*SLICE, "measure", "rows", "sigma", "sigma_limit", "above"))
 
 
 SIGMA_THRESHOLDS_SQL = f"""WITH {TRUSTED_CTES},

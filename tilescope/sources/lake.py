@@ -93,7 +93,9 @@ def write_table(df: DataFrame, path: str) -> None:
 def read_layer(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """A slice-partitioned layer with a declared schema, slice columns typed
     as declared. Filters on the slice columns prune folders at planning time."""
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
+    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    # Partition columns come back last; restore the declared order.
+    return df.select(*schema.fieldNames())
 
 
 def slice_counts(rows: DataFrame) -> DataFrame:
