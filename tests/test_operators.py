@@ -221,3 +221,19 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     from tilescope.session import checkpoint_root
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert os.path.isdir(checkpoint_root(spark))
+
+
+def test_components_follow_long_snakes_and_keep_groups_apart(spark):
+    from tilescope.operators.components import component_labels
+
+    # A 40-node path numbered out of order, a separate pair, a lone node, and
+    # the same ids in a second group with no edges.
+    order = [(i * 17) % 41 + 100 for i in range(40)]
+    edges = [(1, a, b) for a, b in zip(order, order[1:])] + [(1, 7, 9)]
+    nodes = [(1, n) for n in order] + [(1, 7), (1, 9), (1, 3)] + [(2, n) for n in order[:5]]
+    lab = component_labels(spark.createDataFrame(nodes, "g int, node long"),
+                           spark.createDataFrame(edges, "g int, a long, b long"), ["g"])
+    got = {(r.g, r.node): r.label for r in lab.collect()}
+    assert all(got[(1, n)] == min(order) for n in order)
+    assert got[(1, 7)] == 7 and got[(1, 9)] == 7 and got[(1, 3)] == 3
+    assert all(got[(2, n)] == n for n in order[:5])

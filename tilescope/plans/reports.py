@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD, NETWORK_TYPES
 from tilescope.functions.stats import ratio, weighted_mean
+from tilescope.functions.geo import is_zoom16_key, quadkey_x, quadkey_y
+from tilescope.operators.components import component_labels
 from tilescope.operators.quantiles import nearest_rank
 from tilescope.plans.delivery import clipped_rows
 from tilescope.plans.sql import CLIPPED_CTES
@@ -262,3 +264,63 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id_Tipo, id_Periodo
 SELECT id_Tipo, id_Periodo, CAST(rank AS INT) AS rank, quadrante, testes, media_download, media_upload,
        media_latencia
 FROM r WHERE rank <= 10"""
+
+
+def slow_tiles(clipped: DataFrame, min_down_kbps: int = 25000) -> DataFrame:
+    """Per network type and quarter, zoom-16 tiles whose test-weighted
+    download is below ``min_down_kbps``, with their grid column and row."""
+    per_tile = (clipped.where(F.length("quadrante") == 16)
+                .groupBy(*SLICE_KEYS, "quadrante")
+                .agg(weighted_mean("media_download", "testes").alias("download")))
+    return (per_tile.where(F.col("download") < min_down_kbps)
+            .select(*SLICE_KEYS, "quadrante", quadkey_x("quadrante").alias("x"),
+                    quadkey_y("quadrante").alias("y")))
+
+
+def slow_regions(slow: DataFrame) -> DataFrame:
+    """Connected regions of edge-adjacent slow tiles: each tile with the
+    smallest key of its region and the region's size. Neighbours are found
+    with equi-joins on the shifted grid position, so no pairs are compared
+    beyond actual neighbours."""
+    nodes = slow.select(*SLICE_KEYS, F.conv("quadrante", 4, 10).cast("long").alias("node"), "x", "y")
+    right = nodes.select(*SLICE_KEYS, F.col("node").alias("b"), (F.col("x") - 1).alias("x"), "y")
+    below = nodes.select(*SLICE_KEYS, F.col("node").alias("b"), "x", (F.col("y") - 1).alias("y"))
+    left = nodes.select(*SLICE_KEYS, F.col("node").alias("a"), "x", "y")
+    edges = (left.join(right, [*SLICE_KEYS, "x", "y"]).select(*SLICE_KEYS, "a", "b")
+             .unionByName(left.join(below, [*SLICE_KEYS, "x", "y"]).select(*SLICE_KEYS, "a", "b")))
+    labels = component_labels(nodes, edges, SLICE_KEYS)
+    sizes = labels.groupBy(*SLICE_KEYS, "label").agg(F.count(F.lit(1)).alias("region_tiles"))
+    # A base-4 key of 16 digits orders like its value, so the smallest node
+    # is the smallest key; converting back restores the leading zeros.
+    return (labels.join(sizes, [*SLICE_KEYS, "label"])
+            .select(*SLICE_KEYS, F.lpad(F.conv(F.col("node").cast("string"), 10, 4), 16, "0").alias("quadrante"),
+                    F.lpad(F.conv(F.col("label").cast("string"), 10, 4), 16, "0").alias("region"),
+                    "region_tiles"))
+
+
+def slow_tile_regions(spark: SparkSession, base: str, min_down_kbps: int = 25000) -> DataFrame:
+    """Connected regions of slow delivered tiles per network type and quarter."""
+    slow = slow_tiles(clipped_rows(spark, base), min_down_kbps).where(is_zoom16_key("quadrante"))
+    return slow_regions(slow)
+
+
+SLOW_TILE_REGIONS_SQL = f"""WITH RECURSIVE {CLIPPED_CTES},
+t AS (SELECT id_Tipo, id_Periodo, quadrante FROM clipped WHERE length(quadrante) = 16
+        AND regexp_matches(quadrante, '^[0-3]{{16}}$')
+      GROUP BY ALL HAVING sum(media_download::DOUBLE * testes) / nullif(sum(testes), 0) < 25000),
+g AS (SELECT *, {'+'.join(f"(CAST(substr(quadrante, {i + 1}, 1) AS INT) % 2) * {1 << (15 - i)}" for i in range(16))} AS x,
+              {'+'.join(f"(CAST(substr(quadrante, {i + 1}, 1) AS INT) // 2) * {1 << (15 - i)}" for i in range(16))} AS y
+      FROM t),
+e AS (SELECT a.id_Tipo, a.id_Periodo, a.quadrante AS u, b.quadrante AS v FROM g a JOIN g b
+        ON a.id_Tipo = b.id_Tipo AND a.id_Periodo = b.id_Periodo
+       AND ((abs(a.x - b.x) = 1 AND a.y = b.y) OR (abs(a.y - b.y) = 1 AND a.x = b.x))),
+reach(id_Tipo, id_Periodo, u, v) AS (
+  SELECT id_Tipo, id_Periodo, quadrante, quadrante FROM t
+  UNION
+  SELECT r.id_Tipo, r.id_Periodo, r.u, e.v FROM reach r JOIN e
+    ON r.id_Tipo = e.id_Tipo AND r.id_Periodo = e.id_Periodo AND r.v = e.u
+),
+lab AS (SELECT id_Tipo, id_Periodo, u AS quadrante, min(v) AS region FROM reach GROUP BY ALL)
+SELECT id_Tipo, id_Periodo, quadrante, region,
+       count(*) OVER (PARTITION BY id_Tipo, id_Periodo, region) AS region_tiles
+FROM lab"""
