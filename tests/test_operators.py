@@ -237,3 +237,17 @@ def test_components_follow_long_snakes_and_keep_groups_apart(spark):
     assert all(got[(1, n)] == min(order) for n in order)
     assert got[(1, 7)] == 7 and got[(1, 9)] == 7 and got[(1, 3)] == 3
     assert all(got[(2, n)] == n for n in order[:5])
+
+
+def test_scan_paths_and_union_round_trip(spark, tmp_path):
+    from tilescope.schema import TILE_SCHEMA as S
+    from tilescope.sources.tables import scan_paths, union_frames
+
+    a = _tiles(spark, [("fixed", 2022, 1, 1)])
+    b = _tiles(spark, [("mobile", 2022, 2, 2)]).drop("avg_lat_up_ms")
+    a.write.parquet(str(tmp_path / "a" / "nested"))
+    b.write.parquet(str(tmp_path / "b"))
+    both = union_frames([scan_paths(spark, [str(tmp_path / "a")], S),
+                         scan_paths(spark, [str(tmp_path / "b")]).select(*b.columns)])
+    rows = sorted((r.type, r.devices, r.avg_lat_up_ms) for r in both.collect())
+    assert rows == [("fixed", 1, None), ("mobile", 2, None)]

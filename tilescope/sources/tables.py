@@ -65,3 +65,22 @@ def in_period_rows(rows: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFram
 def slices_of(rows: DataFrame) -> DataFrame:
     """Distinct slices of ``rows``."""
     return rows.select(*SLICE).distinct()
+
+
+def scan_paths(spark: SparkSession, paths: list[str], schema=None, recurse: bool = True) -> DataFrame:
+    """Reads an explicit list of Parquet files or folders. With ``recurse``
+    every file below a folder is read and folder names are not turned into
+    columns; pass a schema to read them with declared types."""
+    reader = spark.read.option("recursiveFileLookup", recurse)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Stacks separately loaded frames (e.g. one per network type or quarter)
+    by column name; a column missing from some frames reads as null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
