@@ -95,12 +95,14 @@ def run_delivery_job(spark: SparkSession, trusted: DataFrame, root: str,
     """Writes ``fato`` and the three dimensions under ``root``, replacing any
     earlier delivery there, and returns the four tables as read back.
 
-    Locations are numbered once and materialised with a reliable checkpoint,
-    so the fact and the location dimension take their ids from the same
+    The clipped rows, far fewer than the raw rows, are materialised once
+    with a reliable checkpoint, so the cleaning runs once for both the
+    numbering and the fact. Locations are numbered once and materialised
+    too, so the fact and the location dimension take their ids from the same
     numbering even if an executor is lost between the writes.
     """
-    clipped = clip_to_box(trusted, box, period, profile)
     ensure_checkpoint_dir(spark)
+    clipped = clip_to_box(trusted, box, period, profile).checkpoint(eager=True)
     keyed = keyed_locations(clipped).checkpoint(eager=True)
     write_table(fact_table(clipped, keyed), f"{root}/fato")
     write_table(dim_location(keyed), f"{root}/dim/dim_Localizacao")
