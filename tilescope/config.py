@@ -48,6 +48,6 @@ DEFAULT_BOX = Box()
 SIGMA_K = 3.0
 
 # Cleaning profiles: "intended" tests all five measures and reads the first
-# vertex; "literal" tests devices only and uses the original patterns.
+# vertex; "literal" tests devices only and uses the earlier delivery patterns.
 INTENDED = "intended"
 LITERAL = "literal"

@@ -20,7 +20,7 @@ from tilescope.schema import COORD
 # parenthesis; the decimal cast decides whether it is a number.
 FIRST_VERTEX_PATTERN = r"^[(][(] *([^ ,()]+) +([^ ,()]+)"
 
-# The original delivery patterns, kept for the literal profile: they need a
+# Patterns of the literal profile, as earlier deliveries read coordinates: they need a
 # decimal point and the latitude group carries no sign.
 LITERAL_LONGITUDE_PATTERN = r"[(,] ?(-?[0-9]+[.][0-9]+) "
 LITERAL_LATITUDE_PATTERN = r"[0-9] ([0-9]+[.][0-9]+)"

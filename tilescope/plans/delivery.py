@@ -50,7 +50,7 @@ def tile_coordinates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tile_coordinates_literal(spark: SparkSession, base: str) -> DataFrame:
-    """Tile coordinates read with the original delivery patterns."""
+    """Tile coordinates read with the literal-profile patterns."""
     return _tile_coordinates(spark, base, LITERAL)
 
 
