@@ -35,11 +35,14 @@ def clip_to_box(trusted: DataFrame, box: Box = DEFAULT_BOX, period: Period = DEF
     """Trusted rows whose first vertex lies in ``box``, with delivery names and
     the type and period keys. Repeats are kept."""
     located = with_coordinates(trusted, profile)
+    return to_delivery_columns(located.where(in_box(box=box)), period)
+
+
+def to_delivery_columns(located: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Located trusted rows with delivery names and the type and period keys."""
     renamed = [F.col(old).alias(new) for old, new in DELIVERY_NAMES]
-    return (located.where(in_box(box=box))
-            .select(F.col("quadkey").alias("quadrante"), "tile", "latitude", "longitude",
-                    *renamed, type_id().alias("id_Tipo"),
-                    period_id(period).alias("id_Periodo")))
+    return located.select(F.col("quadkey").alias("quadrante"), "tile", "latitude", "longitude",
+                          *renamed, type_id().alias("id_Tipo"), period_id(period).alias("id_Periodo"))
 
 
 def dense_ids(pairs: DataFrame, keys: list[str], name: str,

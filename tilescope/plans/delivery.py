@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_BOX, DEFAULT_PERIOD, INTENDED, LITERAL, Box, Period
-from tilescope.functions.geo import tile_latitude, tile_longitude
+from tilescope.functions.geo import in_box, tile_latitude, tile_longitude
 from tilescope.functions.stats import weighted_mean
 from tilescope.operators.star import (
     Star,
@@ -19,6 +19,8 @@ from tilescope.operators.star import (
     fact_table,
     keyed_locations,
     star_join,
+    to_delivery_columns,
+    with_coordinates,
 )
 from tilescope.plans.sql import (
     CLIPPED_CTES,
@@ -28,7 +30,9 @@ from tilescope.plans.sql import (
     first_vertex_sql,
     literal_coordinate_sql,
 )
-from tilescope.plans.trusted import trusted_rows
+from tilescope.operators.cleaning import plan_cleaning, within_limits
+from tilescope.plans.trusted import PROFILE_MEASURES, trusted_rows
+from tilescope.sources.tables import read_current_data
 from tilescope.schema import FACT_COLUMNS
 from tilescope.session import ensure_checkpoint_dir, work_dir
 from tilescope.sources.lake import write_table
@@ -62,10 +66,27 @@ TILE_COORDINATES_LITERAL_SQL = f"""SELECT tile, {literal_coordinate_sql('lon')}
 FROM (SELECT DISTINCT tile FROM perf_tiles WHERE tile IS NOT NULL)"""
 
 
+def clean_and_clip(current: DataFrame, profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
+                   box: Box = DEFAULT_BOX) -> DataFrame:
+    """Trusted rows of ``current`` (current data rows) inside the region box,
+    with delivery names.
+
+    The outlier test and the box test form one condition that reads the
+    per-slice limits, so the box filter stays above the limits join instead
+    of being pushed into the de-duplication; the sigmas and the rows then
+    share one de-duplicating shuffle.
+    """
+    plan = plan_cleaning(current, PROFILE_MEASURES[profile], period=period)
+    located = with_coordinates(plan.limited, profile)
+    keep = F.when(within_limits(list(plan.measures)), in_box(box=box)).otherwise(F.lit(False))
+    return to_delivery_columns(located.where(keep), period)
+
+
 def clipped_rows(spark: SparkSession, base: str, profile: str = INTENDED,
                  period: Period = DEFAULT_PERIOD, box: Box = DEFAULT_BOX) -> DataFrame:
-    """Lazy trusted rows inside the region box, with delivery names."""
-    return clip_to_box(trusted_rows(spark, base, profile, period), box, period, profile)
+    """Lazy trusted rows of ``perf_tiles`` under ``base`` inside the region
+    box, with delivery names."""
+    return clean_and_clip(read_current_data(spark, base), profile, period, box)
 
 
 def clip_to_region_box(spark: SparkSession, base: str) -> DataFrame:
@@ -101,8 +122,15 @@ def run_delivery_job(spark: SparkSession, trusted: DataFrame, root: str,
     too, so the fact and the location dimension take their ids from the same
     numbering even if an executor is lost between the writes.
     """
+    return publish_star(spark, clip_to_box(trusted, box, period, profile), root, period)
+
+
+def publish_star(spark: SparkSession, clipped: DataFrame, root: str,
+                 period: Period = DEFAULT_PERIOD) -> Star:
+    """Writes the star schema of ``clipped`` rows under ``root``; see
+    run_delivery_job."""
     ensure_checkpoint_dir(spark)
-    clipped = clip_to_box(trusted, box, period, profile).checkpoint(eager=True)
+    clipped = clipped.checkpoint(eager=True)
     keyed = keyed_locations(clipped).checkpoint(eager=True)
     write_table(fact_table(clipped, keyed), f"{root}/fato")
     write_table(dim_location(keyed), f"{root}/dim/dim_Localizacao")
@@ -122,14 +150,13 @@ def read_star(spark: SparkSession, root: str, locations: DataFrame | None = None
 def deliver_star_schema(spark: SparkSession, base: str) -> DataFrame:
     """Cleans, clips, keys and writes the star schema; returns the fact table
     as read back."""
-    star = run_delivery_job(spark, trusted_rows(spark, base), work_dir(spark, "delivery"))
+    star = publish_star(spark, clipped_rows(spark, base), work_dir(spark, "delivery"))
     return star.fact.select(*FACT_COLUMNS)
 
 
 def deliver_star_schema_literal(spark: SparkSession, base: str) -> DataFrame:
     """The star schema from literal cleaning and literal coordinates."""
-    star = run_delivery_job(spark, trusted_rows(spark, base, LITERAL),
-                            work_dir(spark, "delivery_literal"), LITERAL)
+    star = publish_star(spark, clipped_rows(spark, base, LITERAL), work_dir(spark, "delivery_literal"))
     return star.fact.select(*FACT_COLUMNS)
 
 
@@ -247,7 +274,7 @@ def delivery_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     coordinate, rows in the box, fact rows, locations, distinct tiles and the
     largest location id."""
     trusted = trusted_rows(spark, base)
-    clipped = clip_to_box(trusted)
+    clipped = clipped_rows(spark, base)
     keyed = keyed_locations(clipped)
     fact = fact_table(clipped, keyed)
     count_all = F.count(F.lit(1))

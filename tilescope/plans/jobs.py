@@ -21,14 +21,13 @@ from tilescope.operators.cleaning import (
 from tilescope.operators.quality import evaluate_layer, load_rules, slice_predicate, with_outcome
 from tilescope.operators.star import (
     LOCATION_KEYS,
-    clip_to_box,
     dense_ids,
     keyed_locations,
 )
-from tilescope.plans.delivery import run_delivery_job
+from tilescope.plans.delivery import clean_and_clip, clipped_rows, publish_star, run_delivery_job
 from tilescope.plans.landing import run_landing_job
 from tilescope.plans.quality import publish_results
-from tilescope.plans.trusted import PROFILE_MEASURES, trusted_rows
+from tilescope.plans.trusted import PROFILE_MEASURES
 from tilescope.plans.sql import (
     CLIPPED_CTES,
     DATA_COLUMNS_SQL,
@@ -124,11 +123,11 @@ def incremental_location_ids(spark: SparkSession, base: str,
     """The location dimension built from landings up to ``cutoff``, extended
     with the locations of all landings, without renumbering."""
     landed = read_table(spark, base, "perf_tiles")
-    earlier = keyed_locations(clip_to_box(clean(current_data_rows(
-        landed.where(F.col("landed_at") <= F.lit(cutoff))))))
+    earlier = keyed_locations(clean_and_clip(current_data_rows(
+        landed.where(F.col("landed_at") <= F.lit(cutoff)))))
     ensure_checkpoint_dir(spark)
     earlier = earlier.checkpoint(eager=True)
-    now = keyed_locations(clip_to_box(clean(current_data_rows(landed))))
+    now = keyed_locations(clean_and_clip(current_data_rows(landed)))
     return extend_locations(earlier, now)
 
 
@@ -154,7 +153,7 @@ def register_delivery_tables(spark: SparkSession, base: str,
                              database: str = "tilescope_delivery") -> DataFrame:
     """Delivers the star schema and registers its four tables by name."""
     root = work_dir(spark, "delivery_registered")
-    run_delivery_job(spark, trusted_rows(spark, base), root)
+    publish_star(spark, clipped_rows(spark, base), root)
     return register_tables(spark, root, database)
 
 
