@@ -81,3 +81,17 @@ def test_forecast_matches_a_least_squares_line(spark, data_dir):
             want = float(s.d.iloc[0])
         assert abs(r.forecast_download - want) <= 1e-6 * max(1.0, abs(want))
     assert isinstance(got, pd.DataFrame) and len(got) == len(per.groupby(["id_Tipo", "quadrante", "tile"]))
+
+
+def test_distinct_key_estimates_within_five_percent(spark, data_dir):
+    from tests.compare import duckdb_rows
+    from tilescope.plans.approx import APPROX_DISTINCT_TILES_SQL, approx_distinct_tiles
+
+    base = f"{data_dir}/sf0.01"
+    got = approx_distinct_tiles(spark, base).toPandas()
+    exact = duckdb_rows(base, APPROX_DISTINCT_TILES_SQL)
+    m = got.merge(exact, on=["type", "year", "quarter"], suffixes=("", "_exact"))
+    assert len(m) == len(exact) == len(got)
+    assert (m.rows == m.rows_exact).all()
+    assert ((m.distinct_quadkeys_est - m.distinct_quadkeys_est_exact).abs()
+            <= 0.05 * m.distinct_quadkeys_est_exact).all()

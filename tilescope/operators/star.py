@@ -14,10 +14,6 @@ from tilescope.schema import DELIVERY_NAMES, FACT_COLUMNS
 
 LOCATION_KEYS = ["quadrante", "tile"]
 
-CLIPPED_COLUMNS = ["quadrante", "tile", "latitude", "longitude", "media_download",
-                   "media_upload", "media_latencia", "testes", "dispositivos_testes",
-                   "id_Tipo", "id_Periodo"]
-
 # Length of the key prefix that buckets locations for numbering. Prefixes
 # preserve code-point order, and a zoom-16 key has at most 4^8 prefixes of
 # this length, which bounds both the per-bucket sort and the offsets table.

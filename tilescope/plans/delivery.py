@@ -38,9 +38,6 @@ from tilescope.session import ensure_checkpoint_dir, work_dir
 from tilescope.sources.lake import write_table
 from tilescope.sources.tables import read_table
 
-STAR_TABLES = ["fato", "dim/dim_Localizacao", "dim/dim_Periodo", "dim/dim_Tipo"]
-
-
 def _tile_coordinates(spark: SparkSession, base: str, profile: str) -> DataFrame:
     tiles = (read_table(spark, base, "perf_tiles").select("tile")
              .where(F.col("tile").isNotNull()).distinct())

@@ -38,8 +38,6 @@ DATA_COLUMNS = ["quadkey", "tile", "avg_d_kbps", "avg_u_kbps", "avg_lat_ms",
                 "avg_lat_down_ms", "avg_lat_up_ms", "tests", "devices",
                 "type", "year", "quarter"]
 
-LANDING_COLUMNS = ["source_file", "landed_at"]
-
 COORD = DecimalType(13, 10)
 
 TILE_SCHEMA = StructType([
@@ -116,12 +114,3 @@ DELIVERY_NAMES = [
     ("tests", "testes"),
     ("devices", "dispositivos_testes"),
 ]
-
-QUALITY_RESULT_SCHEMA = StructType([
-    StructField("rule_id", LongType()),
-    StructField("ruleset", StringType()),
-    StructField("rule_type", StringType()),
-    StructField("column_name", StringType()),
-    StructField("metric", DoubleType()),
-    StructField("passed", BooleanType()),
-])

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilescope.config import DEFAULT_PERIOD, Period
-from tilescope.functions.periods import in_period
-from tilescope.schema import DATA_COLUMNS, SLICE, TABLE_SCHEMAS
+from tilescope.schema import DATA_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -58,15 +56,6 @@ def read_current_data(spark: SparkSession, base: str) -> DataFrame:
     return current_data_rows(read_table(spark, base, "perf_tiles"))
 
 
-def in_period_rows(rows: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    return rows.where(in_period(period))
-
-
-def slices_of(rows: DataFrame) -> DataFrame:
-    """Distinct slices of ``rows``."""
-    return rows.select(*SLICE).distinct()
-
-
 def scan_paths(spark: SparkSession, paths: list[str], schema=None, recurse: bool = True) -> DataFrame:
     """Reads an explicit list of Parquet files or folders. With ``recurse``
     every file below a folder is read and folder names are not turned into
