@@ -10,7 +10,7 @@ from tilescope.config import DEFAULT_PERIOD
 from tilescope.functions.periods import in_period, quarter_start_date
 from tilescope.functions.stats import ratio, weighted_mean
 from tilescope.operators import profiling as prof
-from tilescope.operators.cleaning import collapse_copies, plan_cleaning, slice_accounts
+from tilescope.operators.cleaning import collapse_copies, plan_cleaning, slice_accounts, within_limits
 from tilescope.plans.sql import (
     CURRENT_ROWS_CTE,
     DATA_COLUMNS_SQL,
@@ -246,8 +246,11 @@ FROM trusted GROUP BY ALL"""
 def latency_under_load_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per slice, over trusted rows with both load latencies: idle, download
     and upload latency weighted by tests."""
-    rows = trusted_rows(spark, base).where(
-        F.col("avg_lat_down_ms").isNotNull() & F.col("avg_lat_up_ms").isNotNull())
+    plan = plan_cleaning(read_current_data(spark, base))
+    # One condition with the outlier test, so the filter stays above the
+    # limits join and the de-duplicating shuffle is shared with the sigmas.
+    loaded = F.col("avg_lat_down_ms").isNotNull() & F.col("avg_lat_up_ms").isNotNull()
+    rows = plan.limited.where(F.when(within_limits(list(plan.measures)), loaded).otherwise(F.lit(False)))
     return rows.groupBy(*SLICE).agg(
         F.count(F.lit(1)).alias("tiles"), F.sum("tests").alias("tests"),
         weighted_mean("avg_lat_ms", "tests").alias("idle_ms"),
