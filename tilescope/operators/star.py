@@ -80,12 +80,24 @@ def dim_location(keyed: DataFrame) -> DataFrame:
     return keyed.select("quadrante", "latitude", "longitude", "id_Localizacao")
 
 
+def tile_digest(tile: str = "tile") -> F.Column:
+    """SHA-256 of the length-prefixed tile text: 32 bytes however long the
+    polygon, and no two texts share a prefix form."""
+    t = F.col(tile)
+    return F.sha2(F.concat(F.length(t).cast("string"), F.lit(":"), t), 256)
+
+
 def fact_table(clipped: DataFrame, keyed: DataFrame) -> DataFrame:
-    """One fact row per clipped row, with its location id. A many-to-one left
-    join on the full location key; a hot key on the fact side is split by
-    adaptive skew handling."""
-    ids = keyed.select(*LOCATION_KEYS, "id_Localizacao")
-    return clipped.join(ids, LOCATION_KEYS, "left").select(*FACT_COLUMNS)
+    """One fact row per clipped row, with its location id.
+
+    A many-to-one left join on the tile key and a digest of the tile text,
+    so the fact side shuffles a fixed 64-character digest instead of the
+    polygon text, which can run to tens of kilobytes. A hot key on the fact
+    side is split by adaptive skew handling.
+    """
+    ids = keyed.select("quadrante", tile_digest().alias("_tile_digest"), "id_Localizacao")
+    return (clipped.withColumn("_tile_digest", tile_digest())
+            .join(ids, ["quadrante", "_tile_digest"], "left").select(*FACT_COLUMNS))
 
 
 def dim_type(spark: SparkSession) -> DataFrame:
