@@ -134,3 +134,36 @@ def approx_area_median_download(spark: SparkSession, base: str,
     return matched.groupBy("area_id", *SLICE_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("media_download", 0.5, accuracy).alias("median_download_est"))
+
+
+def fixed_mobile_gap(summary: DataFrame) -> DataFrame:
+    """Per area and quarter measured on both networks: fixed and mobile
+    test-weighted download, their difference and ratio. One pass over the
+    area summary, pivoting the two network types side by side."""
+    wide = summary.groupBy("area_id", "area_name", "state_code", "id_Periodo").agg(
+        F.max(F.when(F.col("id_Tipo") == 1, F.col("download_kbps"))).alias("fixed_download"),
+        F.max(F.when(F.col("id_Tipo") == 2, F.col("download_kbps"))).alias("mobile_download"),
+        F.sum(F.when(F.col("id_Tipo") == 1, F.col("tests"))).alias("fixed_tests"),
+        F.sum(F.when(F.col("id_Tipo") == 2, F.col("tests"))).alias("mobile_tests"))
+    return (wide.where(F.col("fixed_download").isNotNull() & F.col("mobile_download").isNotNull())
+            .select("area_id", "area_name", "state_code", "id_Periodo", "fixed_download",
+                    "mobile_download", (F.col("fixed_download") - F.col("mobile_download")).alias("gap"),
+                    F.try_divide(F.col("fixed_download"), F.col("mobile_download")).alias("ratio"),
+                    "fixed_tests", "mobile_tests"))
+
+
+def area_fixed_mobile_gap(spark: SparkSession, base: str) -> DataFrame:
+    """How much faster fixed download is than mobile, per map area and
+    quarter, where both networks were measured."""
+    return fixed_mobile_gap(area_performance_summary(spark, base))
+
+
+AREA_FIXED_MOBILE_GAP_SQL = f"""WITH {CLIPPED_CTES}, {_MATCHED_SQL},
+s AS (SELECT area_id, area_name, state_code, id_Tipo, id_Periodo, CAST(sum(testes) AS BIGINT) AS tests,
+        sum(media_download::DOUBLE * testes) / nullif(sum(testes), 0) AS download_kbps
+      FROM matched GROUP BY ALL)
+SELECT f.area_id, f.area_name, f.state_code, f.id_Periodo, f.download_kbps AS fixed_download,
+       m.download_kbps AS mobile_download, f.download_kbps - m.download_kbps AS gap,
+       f.download_kbps / nullif(m.download_kbps, 0) AS ratio, f.tests AS fixed_tests, m.tests AS mobile_tests
+FROM s f JOIN s m ON f.area_id = m.area_id AND f.id_Periodo = m.id_Periodo
+WHERE f.id_Tipo = 1 AND m.id_Tipo = 2 AND f.download_kbps IS NOT NULL AND m.download_kbps IS NOT NULL"""
