@@ -160,14 +160,16 @@ def register_delivery_tables(spark: SparkSession, base: str,
 STAGES = ["raw", "trusted", "quality", "fato", "dim_Localizacao", "dim_Periodo", "dim_Tipo"]
 
 
-def _done_stages(spark: SparkSession, root: str) -> set[str]:
+def done_stages(spark: SparkSession, root: str) -> set[str]:
+    """Stages of the refresh under ``root`` already marked done."""
     try:
         return {r[0] for r in spark.read.parquet(f"{root}/_stages").select("stage").collect()}
     except AnalysisException:
         return set()
 
 
-def _mark_done(spark: SparkSession, root: str, stage: str) -> None:
+def mark_stage_done(spark: SparkSession, root: str, stage: str) -> None:
+    """Records that ``stage`` of the refresh under ``root`` finished."""
     (spark.createDataFrame([(stage,)], "stage string").withColumn("done_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{root}/_stages"))
 
@@ -181,24 +183,24 @@ def run_refresh(spark: SparkSession, base: str, root: str, run_id: str = "refres
     same tables as an uninterrupted one. Quality failures are reported and
     never stop the run. Returns one row per stage with its row count.
     """
-    done = _done_stages(spark, root)
+    done = done_stages(spark, root)
     raw_root, trusted_root = f"{root}/raw", f"{root}/trusted"
     results_root, star_root = f"{root}/quality_results", f"{root}/delivery"
     if "raw" not in done:
         run_landing_job(spark, read_table(spark, base, "perf_tiles"), raw_root)
-        _mark_done(spark, root, "raw")
+        mark_stage_done(spark, root, "raw")
     raw = read_layer(spark, raw_root, LANDED_TILE_SCHEMA)
     if "trusted" not in done:
         resume_trusted(spark, raw.select(*DATA_COLUMNS), trusted_root)
-        _mark_done(spark, root, "trusted")
+        mark_stage_done(spark, root, "trusted")
     trusted = read_layer(spark, trusted_root, TILE_SCHEMA).where(in_period()).select(*DATA_COLUMNS)
     if "quality" not in done:
         results = evaluate_suite(spark, base, raw, trusted)
         publish_results(results, results_root, run_id)
-        _mark_done(spark, root, "quality")
+        mark_stage_done(spark, root, "quality")
     if "delivery" not in done:
         run_delivery_job(spark, trusted, star_root)
-        _mark_done(spark, root, "delivery")
+        mark_stage_done(spark, root, "delivery")
     read = spark.read.parquet
     parts = {
         "raw": raw, "trusted": trusted,
