@@ -106,7 +106,7 @@ def test_copies_collapse_nulls_drop_and_optional_columns(spark):
     # k1 in quarter 1 has null load latencies while other rows of its slice
     # fill them; in quarter 2 nobody fills them, so they do not count there.
     assert passed_null == {("k4", 1), ("k5", 1), ("k1", 2)}
-    acc = {r.quarter: r for r in slice_accounts(plan.distinct_rows).collect()}
+    acc = {r.quarter: r for r in slice_accounts(plan).collect()}
     lim = {r.quarter: r for r in plan.limits.collect()}
     flags = {r.quarter: r for r in plan.flags.collect()}
     assert acc[1].raw_rows == 7 and acc[1].distinct_rows == 5 and lim[1].after_null_rows == 2

@@ -11,9 +11,8 @@ The steps, in order, for every slice at once:
 
 Everything is one lazy plan. Step 2 is a hash aggregate on all columns with a
 map-side partial step, so exact copies of a hot row collapse before the
-shuffle; the required-column part of step 3 is pushed below it into the scan.
-Which optional columns count comes from a tiny per-slice aggregate of the
-raw rows. The sigmas of step 4 are one grouped aggregate over the rows after
+shuffle. Which optional columns count comes from a tiny per-slice aggregate
+of the raw rows, and step 3 is applied to the distinct rows. The sigmas of step 4 are one grouped aggregate over the rows after
 step 3; the result has one row per slice, is broadcast back and applied as a
 filter, so no window ever runs over a whole slice.
 """
@@ -47,10 +46,12 @@ def _all_present(cols: list[str]) -> Column:
 
 
 def optional_flags(rows: DataFrame) -> DataFrame:
-    """Per slice, whether each optional column holds any value. Presence does
-    not depend on copies, so this is a tiny aggregate over the rows as they
-    are, with a map-side combine."""
+    """Per slice: rows (copies included) and whether each optional column
+    holds any value. Presence does not depend on copies, so this is a tiny
+    aggregate over a few columns of the rows as they are, with a map-side
+    combine."""
     return rows.groupBy(*SLICE).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
         *[F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in OPTIONAL])
 
 
@@ -82,11 +83,12 @@ def within_limits(measures: list[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def slice_accounts(distinct_rows: DataFrame) -> DataFrame:
-    """Per slice: rows (copies included) and distinct rows, from distinct
-    rows carrying ``_copies``."""
-    return distinct_rows.groupBy(*SLICE).agg(
-        F.sum(COPIES).cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+def slice_accounts(plan: "Cleaning") -> DataFrame:
+    """Per slice: rows (copies included) and distinct rows. The distinct
+    count reads the same de-duplicated rows as the cleaning itself."""
+    distinct = plan.distinct_rows.select(*DATA_COLUMNS).groupBy(*SLICE).agg(
+        F.count(F.lit(1)).alias("distinct_rows"))
+    return plan.flags.select(*SLICE, "raw_rows").join(distinct, SLICE)
 
 
 @dataclass(frozen=True)
@@ -121,7 +123,7 @@ def plan_cleaning(rows: DataFrame, measures: list[str] = MEASURES, k: float = SI
     """Build the cleaning plan over ``rows`` (data columns; landing columns are
     ignored). ``period=None`` keeps every slice.
 
-    The sigmas and the final filter read the same null-filtered distinct
+    The accounts, the sigmas and the final filter read the same distinct
     rows, so the de-duplicating shuffle is planned once and reused.
     """
     if period is not None:
@@ -129,8 +131,12 @@ def plan_cleaning(rows: DataFrame, measures: list[str] = MEASURES, k: float = SI
     rows = rows.select(*DATA_COLUMNS)
     distinct_rows = collapse_copies(rows)
     flags = optional_flags(rows)
+    # One condition that reads the slice's flags, so the optimizer keeps it
+    # above the flags join: the accounts, the sigmas and the kept rows then
+    # all read the same de-duplicated rows.
+    passes = F.when(F.col(f"has_{OPTIONAL[0]}").isNotNull(), null_step_condition()).otherwise(F.lit(False))
     after_null = (distinct_rows.join(F.broadcast(flags), SLICE)
-                  .where(null_step_condition()).select(*DATA_COLUMNS))
+                  .where(passes).select(*DATA_COLUMNS))
     limits = sigma_limits(after_null, measures, k)
     return Cleaning(distinct_rows, flags, after_null, limits, tuple(measures))
 

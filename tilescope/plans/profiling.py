@@ -42,7 +42,7 @@ def null_row_report(spark: SparkSession, base: str) -> DataFrame:
     plan = plan_cleaning(read_current_data(spark, base))
     nulls = prof.null_counts(plan.distinct_rows, DATA_COLUMNS)
     # Small per-slice tables: accounts, optional-column flags, rows after the null step.
-    limits = (slice_accounts(plan.distinct_rows).join(plan.flags, SLICE)
+    limits = (slice_accounts(plan).join(plan.flags.drop("raw_rows"), SLICE)
               .join(plan.limits.select(*SLICE, "after_null_rows"), SLICE, "left")
               .select(*SLICE, (F.col("distinct_rows") - F.coalesce(F.col("after_null_rows"), F.lit(0)))
                       .alias("null_rows"), *[F.col(f"has_{c}") for c in OPTIONAL]))

@@ -58,7 +58,7 @@ def cleaning_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     plan = plan_cleaning(read_current_data(spark, base))
     kept = plan.flagged.groupBy("type", "year", "quarter").agg(
         F.count_if(F.col("_kept")).alias("trusted_rows"))
-    accounts = (slice_accounts(plan.distinct_rows)
+    accounts = (slice_accounts(plan)
                 .join(plan.limits.select("type", "year", "quarter", "after_null_rows"),
                       ["type", "year", "quarter"], "left")
                 .withColumn("after_null_rows", F.coalesce(F.col("after_null_rows"), F.lit(0))))
