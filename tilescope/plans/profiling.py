@@ -198,13 +198,14 @@ def hot_keys(rows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` keys with most rows: rows, slices, largest rows in one slice
     and share of all rows. Counts are pre-aggregated per (key, slice) with a
     map-side combine, so a hot key costs one partial row per task."""
-    per_slice = (rows.where(F.col("quadkey").isNotNull())
-                 .groupBy("quadkey", *SLICE).agg(F.count(F.lit(1)).alias("n")))
-    per_key = per_slice.groupBy("quadkey").agg(
+    # Null keys stay in the per-slice counts so the total of all rows comes
+    # from the same aggregate instead of a second pass over the rows.
+    per_slice = rows.groupBy("quadkey", *SLICE).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_slice.where(F.col("quadkey").isNotNull()).groupBy("quadkey").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("slices"),
         F.max("n").alias("max_per_slice"))
     top = per_key.orderBy(F.col("rows").desc(), F.col("quadkey").asc()).limit(k)
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = per_slice.agg(F.sum("n")).scalar()
     # The window runs over the k rows left after the limit.
     rank = Window.orderBy(F.col("rows").desc(), F.col("quadkey").asc())
     return top.select(F.row_number().over(rank).cast("int").alias("rank"), "quadkey",
