@@ -18,8 +18,8 @@ from tilescope.operators.quantiles import nearest_rank, uniform_bucket
 
 
 def misra_gries(keys: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries of ``column`` (nulls skipped),
-    summed per key.
+    """Per-partition Misra-Gries summaries of ``column``, summed per key; the
+    row with a null key holds the number of rows read, nulls included.
 
     Each partition keeps at most ``k`` counters; a counter undercounts its
     key by at most n_p / (k + 1) and never overcounts, so after summing, every
@@ -29,14 +29,18 @@ def misra_gries(keys: DataFrame, column: str, k: int) -> DataFrame:
     """
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += len(batch)
             vc = batch[column].dropna().value_counts()
             counts = counts.add(vc, fill_value=0).astype("int64")
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts - cut
                 counts = counts[counts > 0]
-        yield pd.DataFrame({column: counts.index.astype(str), "_est": counts.values.astype("int64")})
+        # The task's row count, nulls included, rides along under a null key.
+        yield pd.DataFrame({column: list(counts.index.astype(str)) + [None],
+                            "_est": list(counts.values.astype("int64")) + [seen]})
 
     partial = keys.select(column).mapInPandas(summarise, f"{column} string, _est long")
     return partial.groupBy(column).agg(F.sum("_est").alias("estimate"))
@@ -51,10 +55,11 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01,
     ``min_share`` is missed and none below it by more than twice the error is
     reported."""
     k = int(1.0 / max_share_error)
-    total = rows.agg(F.count(F.lit(1))).scalar()
     est = misra_gries(rows, column, k)
+    # The same pass counted the rows; no second scan for the total.
+    total = est.where(F.col(column).isNull()).agg(F.max("estimate")).scalar()
     share = F.try_divide(F.col("estimate").cast("double"), total.cast("double"))
-    return (est.withColumn("share_est", share)
+    return (est.where(F.col(column).isNotNull()).withColumn("share_est", share)
             .where(F.col("share_est") >= min_share - max_share_error)
             .select(column, "share_est"))
 
