@@ -59,9 +59,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int, site: str = "source",
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.posexplode(F.transform(F.split("text", "\n"), _line_key)).alias("position", "line")).where("line is not null")
-    common = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
+    # Written before they are joined: both sides of a join then come straight from
+    # a shuffle, and Spark can split the partition of a very common line.
+    common = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line").checkpoint()
     occurrences = lines.join(common, "line").checkpoint()
-    found = boilerplate_lines(occurrences, min_sites)
+    found = boilerplate_lines(occurrences, min_sites).checkpoint()
     surplus = (occurrences.join(found, "line")
                .where(F.struct("doc_id", "position") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set(F.struct("position", "line")).alias("_surplus")))
