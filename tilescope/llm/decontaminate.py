@@ -33,6 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilescope.llm.sizes import measured
+
 EDIT_SHARE = 0.08
 GRAM = 8
 MIN_BYTES = 2 * GRAM
@@ -207,4 +209,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Columns are
     unchanged; rows without an id stay, since no finding can name them."""
     leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(measured(leaked), "doc_id", "left_anti").select(docs.columns)

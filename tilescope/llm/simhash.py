@@ -40,6 +40,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilescope.llm.sizes import measured
 from tilescope.operators.components import component_labels
 from tilescope.session import ensure_checkpoint_dir
 
@@ -143,4 +144,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int) -> DataFrame:
     stands for. Columns are unchanged. Rows without an id stay, since no group
     can name them, and rows that repeat a kept id are that same document and stay."""
     dropped = near_duplicate_groups(docs, shingle).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(measured(dropped), "doc_id", "left_anti").select(docs.columns)

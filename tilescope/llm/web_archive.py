@@ -30,14 +30,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilescope.session import ensure_checkpoint_dir
+from tilescope.llm.sizes import measured
 
 SEPARATOR = "\r\n\r\n"
 RECORDS_PER_FILE = 10_000
 #: Captures that one merging task should hold.
 RANGE_ROWS = 200_000
-#: Repeated payloads up to which their list goes to every task (about 60 bytes each).
-BROADCAST_PAYLOADS = 500_000
 CAPTURE = ("page_id long, url string, url_key string, captured_at string, record_type string, refers_to long, "
            "payload_bytes long, payload_digest string, archive string, offset long, run long")
 
@@ -52,17 +50,14 @@ def _base32_sha1(payload: Column) -> Column:
 def _full_copies(pages: DataFrame) -> DataFrame:
     """(digest, keeper) of every payload that occurs more than once."""
     return (pages.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
-            .where("n > 1 and keeper is not null").select("digest", "keeper").checkpoint())
+            .where("n > 1 and keeper is not null").select("digest", "keeper"))
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
     """Writes ``pages`` (page_id, url, html) as WARC files into the new folder ``path``."""
-    ensure_checkpoint_dir(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", _base32_sha1(F.col("html")))
-    copies = _full_copies(pages.select("page_id", "digest"))
-    if copies.count() <= BROADCAST_PAYLOADS:
-        copies = F.broadcast(copies)
+    copies = measured(_full_copies(pages.select("page_id", "digest")))
     revisit = F.col("keeper").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("keeper"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html").cast("string"), F.lit(SEPARATOR))
