@@ -45,6 +45,8 @@ MARKS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising"
          "promo", "promoted", "related", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
          "sponsored", "subscribe", "toolbar", "topbar", "widget"}
 SMOOTHING = 1.0
+#: A tag that the end of the page cuts off.
+_CUT_TAG = re.compile(r"</?[A-Za-z!][^>]*\Z")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -60,14 +62,16 @@ class _Lines(HTMLParser):
         self.pieces: list[str] = []
         self.count = 0
         self.heading = False
-        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, container, whether a heading
+        self.in_link, self.linked = False, 0
+        self.lines: list[tuple[str, int, int, bool, bool]] = []  # text, tags, container, headline, mostly links
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         self.pieces.clear()
         if text:
-            self.lines.append((text, self.count, self.open[-1], self.heading))
+            self.lines.append((text, self.count, self.open[-1], self.heading, 2 * self.linked > len(text)))
             self.count = 0
+        self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -75,6 +79,8 @@ class _Lines(HTMLParser):
             self.heading = tag == "h1"
         elif tag == "br":
             self.pieces.append(" ")
+        elif tag == "a":
+            self.in_link = True
         self.count += 1
         if tag == "h1" or tag in ("article", "main"):
             for container in self.open:
@@ -112,7 +118,9 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
-            self.heading = False
+            self.heading = self.in_link = False
+        elif tag == "a":
+            self.in_link = False
         self.count += 1
         if tag in CONTAINERS:
             for depth in range(len(self.open) - 1, 0, -1):
@@ -124,6 +132,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.pieces.append(data)
+            self.linked += self.in_link * len(data)
 
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -150,6 +159,7 @@ def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
     parser = _Lines()
     parser.feed(html or "")
+    parser.rawdata = _CUT_TAG.sub("", parser.rawdata)
     parser.close()
     parser._end_line()
     outside: list[bool] = []
@@ -161,17 +171,21 @@ def main_text(html: str | None) -> str:
     lines = [line for line in parser.lines if not outside[line[2]]]
     if not lines:
         return ""
-    ratios = _smoothed(np.array([len(text) / (1 + tags) for text, tags, _, _ in lines]))
-    running = np.flatnonzero(ratios >= _threshold(ratios))
+    ratios = np.array([len(line[0]) / (1 + line[1]) for line in lines])
+    smooth = _smoothed(ratios)
+    border = _threshold(smooth)
+    running = np.flatnonzero(smooth >= border)
     within = [next((c for c in paths[line[2]] if parser.tags[c] in ("article", "main")), None) for line in lines]
     regions = {within[i] for i in running} - {None}
     if not regions and any(w is not None for w in within):
         regions = set(within) - {None}
     if not regions:  # no marked article: the smallest container of all running text
-        shared = paths[lines[running[0]][2]]
-        for i in running:
+        dense = [i for i in running if ratios[i] >= border] or running
+        shared = paths[lines[dense[0]][2]]
+        for i in dense:
             shared = tuple(a for a, b in zip(shared, paths[lines[i][2]]) if a == b)
         regions = {shared[-1]}
+        lines = [line for i, line in enumerate(lines) if i in dense or not line[4]]  # lines of links are menus here
     inside = [any(c in regions for c in paths[line[2]]) for line in lines]
     first = inside.index(True)
     if first and lines[first - 1][3]:  # a headline just above the region belongs to it
