@@ -3,9 +3,12 @@ nested-loop joins, and top-k reports limit before the shuffle."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tilescope.plans import areas, delivery, landing, quality, reports, trusted
+from tilescope.sources.tables import read_current
 
 
 def _plan(df) -> str:
@@ -47,3 +50,15 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(landing.source_manifest(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<object_key:string,size_bytes:bigint,last_modified:timestamp>" in plan
+
+
+def test_finding_current_rows_never_shuffles_polygons(spark, data_dir):
+    """The list of latest landings is broadcast whatever Spark estimates."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        plan = _plan(read_current(spark, f"{data_dir}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert not re.search(r"Exchange (hash|range|Single|RoundRobin)", plan)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tilescope.schema import DATA_COLUMNS, TABLE_SCHEMAS
 
+#: Source files whose latest landings may go to every task.
+BROADCAST_FILES = 100_000
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -34,12 +37,19 @@ def latest_landings(landed: DataFrame) -> DataFrame:
 def current_rows(landed: DataFrame) -> DataFrame:
     """Rows of the latest landing of their file, copies inside it kept.
 
-    A left-semi join against one row per file. The file table is small next
-    to the rows; adaptive execution broadcasts it once its measured size is
-    under the broadcast limit and otherwise splits skewed files in a
-    sort-merge join, so no size is assumed here.
+    A left-semi join against one row per file. That list is made first and its
+    size checked: up to ``BROADCAST_FILES`` files it is broadcast, so the rows
+    and their polygon texts are never shuffled for this step. Spark's own
+    estimate starts from the size of all rows and would shuffle them. A longer
+    list is joined by a shuffle.
     """
-    return landed.join(latest_landings(landed), ["source_file", "landed_at"], "left_semi")
+    latest = latest_landings(landed)
+    # Microseconds, since timestamps on the driver depend on its time zone.
+    files = latest.select("source_file", F.unix_micros("landed_at")).limit(BROADCAST_FILES + 1).collect()
+    if len(files) <= BROADCAST_FILES:
+        listed = landed.sparkSession.createDataFrame([tuple(f) for f in files], "source_file string, micros long")
+        latest = F.broadcast(listed.select("source_file", F.timestamp_micros("micros").alias("landed_at")))
+    return landed.join(latest, ["source_file", "landed_at"], "left_semi")
 
 
 def current_data_rows(landed: DataFrame) -> DataFrame:
