@@ -9,71 +9,88 @@ the job are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from tilescope.operators.quality import slice_predicate
 from tilescope.schema import SLICE
-from tilescope.session import ensure_checkpoint_dir
 
 
 def slice_path(root: str, type_: str, year: int, quarter: int) -> str:
     return f"{root.rstrip('/')}/type={type_}/year={year}/quarter={quarter}"
 
 
-def write_slices(rows: DataFrame, root: str, replace: list[tuple] | None = None) -> None:
+def write_slices(rows: DataFrame, root: str, replace: list[tuple] | None = None,
+                 marks: dict[tuple, int] | None = None) -> None:
     """Writes ``rows`` partitioned by slice, replacing the slices it holds.
 
-    ``replace`` lists slices the caller processed; any of them that has no
-    rows is overwritten with an empty file, so it reads as empty instead of
-    keeping its old rows. Other slices under ``root`` stay unchanged. To
-    learn which slices came out empty without computing ``rows`` twice, the
-    rows are first materialised with a reliable checkpoint in the session's
-    shared checkpoint folder.
+    ``replace`` lists the slices the caller processed, which are all that
+    ``rows`` holds; any of them that has no rows is overwritten with an empty
+    file, so it reads as empty instead of keeping its old rows. Other slices
+    under ``root`` stay unchanged. The rows are written once and counted per
+    slice as they pass.
+
+    Before anything is replaced, the slices' commit entries are withdrawn, so a
+    job that stops halfway leaves every one of them recognisably unfinished.
+    ``marks`` identify the input that each slice was made from.
     """
-    if replace:
-        ensure_checkpoint_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+    slices = [tuple(s) for s in replace or []]
+    if slices:
+        spark = rows.sparkSession
+        record_commits(spark, root, [(*s, WITHDRAWN, None) for s in slices])
+        passing = Observation()
+        rows = rows.observe(passing, *[F.count_if(slice_predicate([s])).alias(f"n{i}") for i, s in enumerate(slices)])
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SLICE).parquet(root))
-    if replace:
-        counts = {tuple(r[:3]): r[3] for r in slice_counts(rows).collect()}
-        empty = [s for s in replace if tuple(s) not in counts]
-        write_empty_slices(rows.sparkSession, root, rows.schema, empty)
-        record_commits(rows.sparkSession, root,
-                       [(*s, counts.get(tuple(s), 0)) for s in {*map(tuple, replace), *counts}])
+    if slices:
+        counts = {s: passing.get[f"n{i}"] for i, s in enumerate(slices)}
+        write_empty_slices(spark, root, rows.schema, [s for s in slices if not counts[s]])
+        record_commits(spark, root, [(*s, n, (marks or {}).get(s)) for s, n in counts.items()])
 
 
 # Per-slice commit log kept beside a layer; the leading underscore hides it
 # from readers of the layer itself.
 COMMITS = "_commits"
+#: Row count of an entry that withdraws the slice's earlier ones.
+WITHDRAWN = -1
 
 
 def record_commits(spark: SparkSession, root: str, slices: list[tuple]) -> None:
-    """Appends (slice, rows) entries for slices whose write has completed."""
-    if not slices:
-        return
-    (spark.createDataFrame(sorted(slices), "type string, year int, quarter int, rows long")
+    """Appends (slice, rows, input mark) entries."""
+    (spark.createDataFrame(slices, "type string, year int, quarter int, rows long, input long")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}"))
 
 
-def incomplete_slices(spark: SparkSession, root: str, schema: StructType,
-                      slices: list[tuple]) -> list[tuple]:
+def input_marks(rows: DataFrame) -> dict[tuple, int]:
+    """One number per slice that changes with its rows, copies included."""
+    mark = F.sum(F.shiftrightunsigned(F.xxhash64(*rows.columns), 40))
+    return {tuple(r[:3]): r[3] for r in rows.groupBy(*SLICE).agg(mark).collect()}
+
+
+def incomplete_slices(spark: SparkSession, root: str, schema: StructType, slices: list[tuple],
+                      marks: dict[tuple, int] | None = None) -> list[tuple]:
     """Slices of ``slices`` whose rows under ``root`` do not match their last
-    commit entry: never committed, half written, or changed since."""
+    commit entry: never committed, half written, or changed since. With
+    ``marks``, also those made from other input."""
     try:
         commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
         last = {tuple(r[:3]): r[3] for r in commits.groupBy(*SLICE)
-                .agg(F.max_by("rows", "committed_at")).collect()}
+                .agg(F.max_by(F.struct("rows", "input"), "committed_at")).collect()}
     except AnalysisException:
         last = {}
     try:
         on_disk = {tuple(r[:3]): r[3] for r in slice_counts(read_layer(spark, root, schema)).collect()}
     except AnalysisException:
         on_disk = {}
-    return [s for s in slices if tuple(s) not in last or last[tuple(s)] != on_disk.get(tuple(s), 0)]
+
+    def complete(s: tuple) -> bool:
+        return s in last and last[s]["rows"] == on_disk.get(s, 0) and (
+            marks is None or last[s]["input"] == marks.get(s))
+
+    return [s for s in slices if not complete(tuple(s))]
 
 
 def write_empty_slices(spark: SparkSession, root: str, schema: StructType,
