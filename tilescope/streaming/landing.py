@@ -1,14 +1,13 @@
 """Landing as a stream, and the layers kept current from it.
 
-Landings arrive as Parquet files in a drop folder, oldest first. Every
+Landings arrive as Parquet files in a drop folder, each landing in one file. Every
 streaming query here reads that folder with a declared schema, records its
 progress in a checkpoint folder, and applies each micro-batch with
 ``foreachBatch``:
 
 - the raw layer is upserted per source file: it is partitioned by slice and
   source file, so a newer landing of a file overwrites exactly that file's
-  partition, and an older landing arriving late changes nothing. A small
-  landing index (one row per file) tells which landing each file holds.
+  partition, and an older landing arriving late changes nothing.
 - derived tables (slice counts, the trusted layer, rule outcomes) are then
   recomputed for the slices the batch touched, from the maintained raw layer,
   and swapped in per slice.
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD
 from tilescope.operators.cleaning import clean
+from tilescope.operators.sizes import measured
 from tilescope.operators.quality import evaluate_layer, load_rules, slice_predicate, with_outcome
 from tilescope.schema import DATA_COLUMNS, LANDED_TILE_SCHEMA, SLICE, TILE_SCHEMA
 from tilescope.session import ensure_checkpoint_dir
@@ -37,7 +37,7 @@ RAW_PARTITIONS = [*SLICE, "source_file"]
 PERIOD_SLICES = [(t, y, q) for t in ("fixed", "mobile") for y, q in DEFAULT_PERIOD.quarters()]
 
 
-def landing_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int = 1000) -> DataFrame:
     """Landed tile rows read as a stream from ``drop_dir``, oldest file first."""
     return (spark.readStream.schema(LANDED_TILE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger)
@@ -64,38 +64,32 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def upsert_landings(batch: DataFrame, root: str) -> list[tuple]:
     """Applies one micro-batch of landed rows to the raw layer under
-    ``root``/raw; returns the slices whose current rows changed.
+    ``root``/raw; returns the slices that received rows.
 
-    Only files whose newest landing in the batch is newer than the landing
-    the layer holds win. Their partitions are overwritten whole; other files
-    are untouched.
+    Only files whose newest landing in the batch is at least as new as the one
+    the layer holds win; the layer itself tells which that is. Their partitions
+    are overwritten whole; other files are untouched. A batch replayed after a
+    stop finds its own landings there, wins again and returns the same slices,
+    so tables derived from them are brought up to date.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     newest = current_rows(batch).checkpoint(eager=True)
     incoming = newest.groupBy("source_file", *SLICE).agg(F.max("landed_at").alias("landed_at"))
-    index_path = f"{root}/landing_index"
-    index = _read_or_none(spark, index_path)
-    if index is not None:
-        held = index.select("source_file", F.col("landed_at").alias("_held"))
+    try:
+        held = (raw_layer(spark, root).join(measured(incoming.select("source_file").distinct()), "source_file")
+                .groupBy("source_file").agg(F.max("landed_at").alias("_held")))
         incoming = (incoming.join(held, "source_file", "left")
-                    .where(F.col("_held").isNull() | (F.col("landed_at") > F.col("_held")))
-                    .drop("_held"))
-    winners = incoming.collect()
-    if not winners:
-        return []
-    win = spark.createDataFrame([tuple(r) for r in winners], incoming.schema)
-    rows = newest.join(F.broadcast(win.select("source_file", "landed_at")), ["source_file", "landed_at"],
-                       "left_semi")
-    (rows.select(*LANDED_TILE_SCHEMA.fieldNames()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*RAW_PARTITIONS).parquet(f"{root}/raw"))
-    # The index is one row per file; rewrite it after the data it points to.
-    merged = win.select("source_file", *SLICE, "landed_at")
-    if index is not None:
-        merged = index.join(win.select("source_file"), "source_file", "left_anti").unionByName(merged)
-    merged = merged.checkpoint(eager=True)
-    merged.coalesce(1).write.mode("overwrite").parquet(index_path)
-    return sorted({(r["type"], r["year"], r["quarter"]) for r in winners})
+                    .where(F.col("_held").isNull() | (F.col("landed_at") >= F.col("_held"))))
+    except AnalysisException:  # the first batch: there is no layer yet
+        pass
+    winners = measured(incoming.select("source_file", *SLICE, "landed_at"))
+    touched = sorted(tuple(r) for r in winners.select(*SLICE).distinct().collect())
+    if touched:
+        rows = newest.join(winners.select("source_file", "landed_at"), ["source_file", "landed_at"], "left_semi")
+        (rows.select(*LANDED_TILE_SCHEMA.fieldNames()).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*RAW_PARTITIONS).parquet(f"{root}/raw"))
+    return touched
 
 
 def raw_layer(spark: SparkSession, root: str) -> DataFrame:
