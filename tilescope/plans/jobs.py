@@ -18,7 +18,7 @@ from tilescope.operators.cleaning import (
     sigma_limits,
     within_limits,
 )
-from tilescope.operators.quality import evaluate_layer, load_rules, slice_predicate, with_outcome
+from tilescope.operators.quality import slice_predicate
 from tilescope.operators.star import (
     LOCATION_KEYS,
     dense_ids,
@@ -26,7 +26,7 @@ from tilescope.operators.star import (
 )
 from tilescope.plans.delivery import clean_and_clip, clipped_rows, publish_star, run_delivery_job
 from tilescope.plans.landing import run_landing_job
-from tilescope.plans.quality import publish_results
+from tilescope.plans.quality import RESULT_COLUMNS, evaluate_rules, publish_results, published_results
 from tilescope.plans.trusted import PROFILE_MEASURES
 from tilescope.plans.sql import (
     CLIPPED_CTES,
@@ -38,8 +38,8 @@ from tilescope.plans.sql import (
 )
 from tilescope.schema import DATA_COLUMNS, LANDED_TILE_SCHEMA, MEASURES, SLICE, TILE_SCHEMA
 from tilescope.session import ensure_checkpoint_dir, work_dir
-from tilescope.sources.lake import incomplete_slices, read_layer, write_slices
-from tilescope.sources.tables import current_data_rows, read_table
+from tilescope.sources.lake import incomplete_slices, input_marks, read_layer, write_slices
+from tilescope.sources.tables import current_data_rows, latest_landings, read_table
 
 PERIOD_SLICES = [(t, y, q) for t in ("fixed", "mobile") for y, q in DEFAULT_PERIOD.quarters()]
 
@@ -88,13 +88,14 @@ def refresh_trusted_slices(spark: SparkSession, base: str,
 def resume_trusted(spark: SparkSession, raw: DataFrame, trusted_root: str,
                    slices: list[tuple] = PERIOD_SLICES) -> DataFrame:
     """Finishes an interrupted trusted run: slices whose rows do not match
-    their commit entry (missing, half written) are cleaned again and swapped
-    in whole; committed slices are left as they are. Returns the trusted
+    their commit entry (missing, half written), or whose raw rows changed since,
+    are cleaned again and swapped in whole; other committed slices are left as they are. Returns the trusted
     layer as read back. The outcome does not depend on where the earlier run
     stopped, and running it again changes nothing."""
-    todo = incomplete_slices(spark, trusted_root, TILE_SCHEMA, slices)
+    marks = input_marks(raw.where(slice_predicate(slices)))
+    todo = incomplete_slices(spark, trusted_root, TILE_SCHEMA, slices, marks)
     if todo:
-        write_slices(clean_slices(raw, todo), trusted_root, replace=todo)
+        write_slices(clean_slices(raw, todo), trusted_root, replace=todo, marks=marks)
     return read_layer(spark, trusted_root, TILE_SCHEMA).where(slice_predicate(slices)).select(*DATA_COLUMNS)
 
 
@@ -160,17 +161,25 @@ def register_delivery_tables(spark: SparkSession, base: str,
 STAGES = ["raw", "trusted", "quality", "fato", "dim_Localizacao", "dim_Periodo", "dim_Tipo"]
 
 
-def done_stages(spark: SparkSession, root: str) -> set[str]:
-    """Stages of the refresh under ``root`` already marked done."""
+def input_state(landed: DataFrame, rules: DataFrame) -> str:
+    """Identifies what a refresh reads: every file's latest landing and the rules."""
+    files = latest_landings(landed).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("source_file", "landed_at"))).first()
+    declared = rules.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rules.columns))).first()
+    return ":".join(map(str, [*files, *declared]))
+
+
+def done_stages(spark: SparkSession, root: str, run: str) -> set[str]:
+    """Stages of the refresh under ``root`` already marked done for ``run``."""
     try:
-        return {r[0] for r in spark.read.parquet(f"{root}/_stages").select("stage").collect()}
+        marks = spark.read.schema("stage string, run string, done_at timestamp").parquet(f"{root}/_stages")
+        return {r[0] for r in marks.where(F.col("run") == run).select("stage").collect()}
     except AnalysisException:
         return set()
 
 
-def mark_stage_done(spark: SparkSession, root: str, stage: str) -> None:
-    """Records that ``stage`` of the refresh under ``root`` finished."""
-    (spark.createDataFrame([(stage,)], "stage string").withColumn("done_at", F.current_timestamp())
+def mark_stage_done(spark: SparkSession, root: str, stage: str, run: str) -> None:
+    """Records that ``stage`` of the refresh under ``root`` finished for ``run``."""
+    (spark.createDataFrame([(stage, run)], "stage string, run string").withColumn("done_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{root}/_stages"))
 
 
@@ -178,33 +187,35 @@ def run_refresh(spark: SparkSession, base: str, root: str, run_id: str = "refres
     """Landing, cleaning, validation and delivery in order under ``root``.
 
     Each stage writes its output with overwrite semantics and is then marked
-    done; a rerun with the same ``root`` skips stages already done and
-    repeats the interrupted one, so a run stopped at any stage ends with the
-    same tables as an uninterrupted one. Quality failures are reported and
-    never stop the run. Returns one row per stage with its row count.
+    done for this run id and this state of the input. A rerun on the same input
+    skips stages already done and repeats the interrupted one, so a run stopped
+    at any stage ends with the same tables as an uninterrupted one; new landings
+    or another run id make every stage run again. Quality failures are reported
+    and never stop the run. Returns one row per stage with its row count.
     """
-    done = done_stages(spark, root)
+    landed, rules = read_table(spark, base, "perf_tiles"), read_table(spark, base, "quality_rules")
+    run = f"{run_id}:{input_state(landed, rules)}"
+    done = done_stages(spark, root, run)
     raw_root, trusted_root = f"{root}/raw", f"{root}/trusted"
     results_root, star_root = f"{root}/quality_results", f"{root}/delivery"
     if "raw" not in done:
-        run_landing_job(spark, read_table(spark, base, "perf_tiles"), raw_root)
-        mark_stage_done(spark, root, "raw")
+        run_landing_job(spark, landed, raw_root)
+        mark_stage_done(spark, root, "raw", run)
     raw = read_layer(spark, raw_root, LANDED_TILE_SCHEMA)
     if "trusted" not in done:
         resume_trusted(spark, raw.select(*DATA_COLUMNS), trusted_root)
-        mark_stage_done(spark, root, "trusted")
+        mark_stage_done(spark, root, "trusted", run)
     trusted = read_layer(spark, trusted_root, TILE_SCHEMA).where(in_period()).select(*DATA_COLUMNS)
     if "quality" not in done:
-        results = evaluate_suite(spark, base, raw, trusted)
+        results = evaluate_rules(rules, {"raw": raw, "trusted": trusted}).select(*RESULT_COLUMNS)
         publish_results(results, results_root, run_id)
-        mark_stage_done(spark, root, "quality")
+        mark_stage_done(spark, root, "quality", run)
     if "delivery" not in done:
         run_delivery_job(spark, trusted, star_root)
-        mark_stage_done(spark, root, "delivery")
+        mark_stage_done(spark, root, "delivery", run)
     read = spark.read.parquet
     parts = {
-        "raw": raw, "trusted": trusted,
-        "quality": read(results_root).where(F.col("run_id") == run_id),
+        "raw": raw, "trusted": trusted, "quality": published_results(spark, results_root, run_id),
         "fato": read(f"{star_root}/fato"), "dim_Localizacao": read(f"{star_root}/dim/dim_Localizacao"),
         "dim_Periodo": read(f"{star_root}/dim/dim_Periodo"), "dim_Tipo": read(f"{star_root}/dim/dim_Tipo"),
     }
@@ -216,26 +227,6 @@ def run_refresh(spark: SparkSession, base: str, root: str, run_id: str = "refres
     return out
 
 
-def evaluate_suite(spark: SparkSession, base: str, raw: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The declared rules on their target slices of the given layers."""
-    rules_df = read_table(spark, base, "quality_rules").where(F.col("enabled"))
-    rules = load_rules(rules_df)
-    layers = {"raw": raw, "trusted": trusted}
-    parts = []
-    for layer in sorted({r.layer for r in rules}):
-        mine = [r for r in rules if r.layer == layer]
-        targets = sorted({tuple(r) for r in rules_df.where(F.col("layer") == layer)
-                          .select("target_type", "target_year", "target_quarter").distinct().collect()})
-        parts.append(evaluate_layer(layers[layer], mine, targets))
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
-    out = with_outcome(metrics, rules_df)
-    return (out.where((F.col("type") == F.col("target_type")) & (F.col("year") == F.col("target_year"))
-                      & (F.col("quarter") == F.col("target_quarter")))
-            .select("rule_id", "ruleset", "rule_type", "column_name", "metric", "passed"))
-
-
 def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
     """One scheduled run of landing, cleaning, validation and delivery."""
     return run_refresh(spark, base, work_dir(spark, "end_to_end"))

@@ -3,6 +3,8 @@ publishing outcomes, monitoring summaries, quarantine and key checks."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tilescope.schema import DATA_COLUMNS, SLICE
 from tilescope.session import work_dir
 from tilescope.sources.tables import read_current, read_table
 
+PUBLISHED = ("rule_id long, rule_type string, column_name string, metric double, passed boolean, run_id string, "
+             "ruleset string")
 RESULT_COLUMNS = ["rule_id", "ruleset", "rule_type", "column_name", "metric", "passed"]
 
 PERIOD_SLICES = [(t, y, q) for t in ("fixed", "mobile") for y, q in DEFAULT_PERIOD.quarters()]
@@ -36,13 +40,12 @@ def layer_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {"raw": raw, "trusted": clean(raw.select(*DATA_COLUMNS))}
 
 
-def evaluate_rules(spark: SparkSession, base: str, all_period_slices: bool = False) -> DataFrame:
-    """Metrics and outcomes of the enabled rules: on each rule's own target
-    slice, or on every slice of the period. One aggregate per layer."""
-    rules_df = read_table(spark, base, "quality_rules")
+def evaluate_rules(rules_df: DataFrame, layers: dict[str, DataFrame], all_period_slices: bool = False) -> DataFrame:
+    """Metrics and outcomes of the enabled rules of ``rules_df`` on ``layers``:
+    on each rule's own target slice, or on every slice of the period. One
+    aggregate per layer; without enabled rules the result is empty."""
     rules = load_rules(rules_df)
-    layers = layer_rows(spark, base)
-    parts = []
+    parts = [evaluate_layer(layers["raw"], [], [])]
     for layer in sorted({r.layer for r in rules}):
         mine = [r for r in rules if r.layer == layer]
         if all_period_slices:
@@ -65,22 +68,29 @@ def evaluate_rules(spark: SparkSession, base: str, all_period_slices: bool = Fal
 
 def validate_quality_suite(spark: SparkSession, base: str) -> DataFrame:
     """Each enabled rule on its target slice of its layer: metric and outcome."""
-    return evaluate_rules(spark, base).select(*RESULT_COLUMNS)
+    rules = read_table(spark, base, "quality_rules")
+    return evaluate_rules(rules, layer_rows(spark, base)).select(*RESULT_COLUMNS)
 
 
 def validate_all_slices(spark: SparkSession, base: str) -> DataFrame:
     """Each enabled rule on every slice of the period, empty slices included."""
-    return evaluate_rules(spark, base, all_period_slices=True).select(*SLICE, *RESULT_COLUMNS)
+    rules = read_table(spark, base, "quality_rules")
+    return evaluate_rules(rules, layer_rows(spark, base), all_period_slices=True).select(*SLICE, *RESULT_COLUMNS)
 
 
 def publish_results(results: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Stores a run's outcomes under ``root``, partitioned by rule set and run.
-    Publishing the same run again replaces its partitions; other runs stay."""
-    (results.withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ruleset", "run_id").parquet(root))
-    return (results.sparkSession.read.parquet(root).where(F.col("run_id") == run_id)
-            .select("run_id", "ruleset", "rule_id", "rule_type", "column_name", "metric", "passed"))
+    """Stores a run's outcomes under ``root``, partitioned by run and rule set.
+    Publishing the same run again replaces it whole, rule sets that are gone
+    included; other runs stay."""
+    (results.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("ruleset").parquet(f"{root}/run_id={quote(run_id, safe='')}"))
+    return published_results(results.sparkSession, root, run_id)
+
+
+def published_results(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The stored outcomes of one run. Run ids stay text, whatever they look like."""
+    return spark.read.schema(PUBLISHED).parquet(root).where(F.col("run_id") == run_id).select(
+        "run_id", "ruleset", "rule_id", "rule_type", "column_name", "metric", "passed")
 
 
 def publish_quality_results(spark: SparkSession, base: str, run_id: str = "run-0001") -> DataFrame:
@@ -199,8 +209,10 @@ def quarantine(current: DataFrame) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, base: str) -> DataFrame:
     """Writes the quarantine table of bad raw rows and returns it as read back."""
     root = work_dir(spark, "quarantine")
-    quarantine(read_current(spark, base)).write.mode("overwrite").partitionBy(*SLICE).parquet(root)
-    return spark.read.parquet(root).select(*QUARANTINE_COLUMNS)
+    bad = quarantine(read_current(spark, base))
+    bad.write.mode("overwrite").partitionBy(*SLICE).parquet(root)
+    # With the schema given, a table without bad rows reads as empty.
+    return spark.read.schema(bad.schema).parquet(root).select(*QUARANTINE_COLUMNS)
 
 
 QUARANTINE_BAD_ROWS_SQL = f"""WITH {CURRENT_ROWS_CTE},
