@@ -52,11 +52,12 @@ def test_anomaly_scores_match_a_direct_computation(spark, data_dir):
     for (ty, y, q), s in t.groupby(["type", "year", "quarter"]):
         for _, r in s.iterrows():
             peers = s[s.parent == r.parent]
-            group = peers if len(peers) >= 10 else s
+            w = len(peers) / (len(peers) + 10)
             zs = []
             for c, _ in cols:
-                sd = group["l_" + c].std(ddof=0)
-                zs.append(0.0 if sd == 0 else (r["l_" + c] - group["l_" + c].mean()) / sd)
+                sd = w * peers["l_" + c].std(ddof=0) + (1 - w) * s["l_" + c].std(ddof=0)
+                mean = w * peers["l_" + c].mean() + (1 - w) * s["l_" + c].mean()
+                zs.append(0.0 if sd == 0 else (r["l_" + c] - mean) / sd)
             want[(ty, y, q, r.quadkey, r.tile, r.avg_d_kbps, r.avg_u_kbps, r.avg_lat_ms)] = \
                 math.sqrt(sum(z * z for z in zs) / 3)
     assert len(got) == len(want)
