@@ -59,8 +59,9 @@ def nearest_rank(rows: DataFrame, by: list[str], values: list[str], ps: list[flo
                    F.col("p").cast(p_dec) * F.col("_total").cast("decimal(20,0)")).cast("long")))
                .where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_cum")))
                .select(*keys, b, "p", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_k_in")))
-    # Only rows of the target buckets take part from here on.
-    inside = vals.join(targets, keys + [b])
+    # Only rows of the target buckets take part from here on. There is one
+    # target per group, measure and p.
+    inside = vals.join(F.broadcast(targets), keys + [b])
     counts = inside.groupBy(*keys, "p", "_k_in", v).agg(F.count(F.lit(1)).alias("_n"))
     rank = Window.partitionBy(*keys, "p").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
     picked = (counts.withColumn("_cum", F.sum("_n").over(rank))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilescope.operators.quantiles import nearest_rank, uniform_bucket
+from tilescope.session import ensure_checkpoint_dir
 
 
 def misra_gries(keys: DataFrame, column: str, k: int) -> DataFrame:
@@ -55,8 +56,9 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01,
     ``min_share`` is missed and none below it by more than twice the error is
     reported."""
     k = int(1.0 / max_share_error)
-    est = misra_gries(rows, column, k)
-    # The same pass counted the rows; no second scan for the total.
+    # Written once: a few thousand counters, read for the total and for the shares.
+    ensure_checkpoint_dir(rows.sparkSession)
+    est = misra_gries(rows, column, k).checkpoint()
     total = est.where(F.col(column).isNull()).agg(F.max("estimate")).scalar()
     share = F.try_divide(F.col("estimate").cast("double"), total.cast("double"))
     return (est.where(F.col(column).isNotNull()).withColumn("share_est", share)

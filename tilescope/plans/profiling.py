@@ -201,7 +201,9 @@ def hot_keys(rows: DataFrame, k: int = 20) -> DataFrame:
     # Null keys stay in the per-slice counts so the total of all rows comes
     # from the same aggregate instead of a second pass over the rows.
     per_slice = rows.groupBy("quadkey", *SLICE).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_slice.where(F.col("quadkey").isNotNull()).groupBy("quadkey").agg(
+    # The condition reads the count, so it stays above the shared aggregate.
+    named = per_slice.where(F.when(F.col("n") > 0, F.col("quadkey").isNotNull()))
+    per_key = named.groupBy("quadkey").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("slices"),
         F.max("n").alias("max_per_slice"))
     top = per_key.orderBy(F.col("rows").desc(), F.col("quadkey").asc()).limit(k)
