@@ -251,3 +251,68 @@ def test_scan_paths_and_union_round_trip(spark, tmp_path):
                          scan_paths(spark, [str(tmp_path / "b")]).select(*b.columns)])
     rows = sorted((r.type, r.devices, r.avg_lat_up_ms) for r in both.collect())
     assert rows == [("fixed", 1, None), ("mobile", 2, None)]
+
+
+def test_a_stop_before_emptied_slices_are_cleared_is_noticed(spark, tmp_path, monkeypatch):
+    from tilescope.sources import lake
+
+    root, slices = str(tmp_path / "layer"), [("fixed", 2022, 1), ("fixed", 2022, 2)]
+    rows = _tiles(spark, [("fixed", 2022, 1, 1), ("fixed", 2022, 2, 1)])
+    write_slices(rows, root, replace=slices)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(lake, "write_empty_slices", None)
+        write_slices(rows.where("quarter = 1"), root, replace=slices)
+    assert incomplete_slices(spark, root, TILE_SCHEMA, slices) == slices
+
+
+def test_changed_input_with_as_many_rows_is_cleaned_again(spark, tmp_path):
+    from tilescope.plans.jobs import resume_trusted
+
+    root, slices = str(tmp_path / "layer"), [("fixed", 2022, 1)]
+    first = _tiles(spark, [("fixed", 2022, 1, 2), ("fixed", 2022, 1, 3)])
+    kept = resume_trusted(spark, first, root, slices).count()
+    changed = first.withColumn("quadkey", F.concat(F.lit("3"), F.substring("quadkey", 2, 15)))
+    again = resume_trusted(spark, changed, root, slices).collect()
+    assert len(again) == kept and all(r.quadkey.startswith("3") for r in again)
+
+
+def test_rules_on_text_columns_and_without_enabled_rules(spark, data_dir):
+    from tilescope.plans.quality import evaluate_rules
+    from tilescope.sources.tables import read_table
+
+    rows = _tiles(spark, [("fixed", 2022, 1, 1)]).withColumn("tile", F.lit("no number"))
+    rules = read_table(spark, f"{data_dir}/sf0.001", "quality_rules").where("rule_type = 'ColumnValues' and enabled").limit(1)
+    text = rules.withColumns({"column_name": F.lit("tile"), "target_type": F.lit("fixed"), "target_year": F.lit(2022),
+                              "target_quarter": F.lit(1)})
+    found = evaluate_rules(text, {"raw": rows, "trusted": rows}).collect()
+    assert [(r["metric"], r["passed"]) for r in found] == [(0.0, False)]
+    assert evaluate_rules(text.withColumn("enabled", F.lit(False)), {"raw": rows, "trusted": rows}).count() == 0
+
+
+def test_republished_run_is_replaced_whole_and_run_ids_stay_text(spark, tmp_path):
+    from tilescope.plans.quality import publish_results
+
+    results = spark.createDataFrame([(1, "key", "RowCount", None, 5.0, True), (2, "upload", "RowCount", None, 5.0, True)],
+                                    "rule_id long, ruleset string, rule_type string, column_name string, "
+                                    "metric double, passed boolean")
+    root = str(tmp_path / "results")
+    for run in ("0001", "2023-04-01", "a/b c"):
+        assert {r["run_id"] for r in publish_results(results, root, run).collect()} == {run}
+    assert [r["ruleset"] for r in publish_results(results.where("rule_id = 1"), root, "0001").collect()] == ["key"]
+    assert publish_results(results, root, "2023-04-01").count() == 2
+
+
+def test_quarantine_without_bad_rows_is_empty(spark, tmp_path):
+    from tilescope.plans import quality
+
+    tiles = _tiles(spark, [("fixed", 2022, 1, 1)]).where("false").withColumn("source_file", F.lit("f"))
+    bad = quality.quarantine(tiles)
+    bad.write.partitionBy("type", "year", "quarter").parquet(str(tmp_path / "bad"))
+    assert spark.read.schema(bad.schema).parquet(str(tmp_path / "bad")).count() == 0
+
+
+def test_a_key_with_a_trailing_line_break_is_no_key(spark):
+    from tilescope.functions.geo import is_zoom16_key
+
+    keys = spark.createDataFrame([("0123" * 4,), ("0123" * 4 + "\n",)], "quadkey string")
+    assert [r[0] for r in keys.select(is_zoom16_key()).collect()] == [True, False]

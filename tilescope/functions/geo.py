@@ -70,7 +70,7 @@ def in_box(lat: str = "latitude", lon: str = "longitude", box: Box = DEFAULT_BOX
 def is_zoom16_key(quadkey: str | Column = "quadkey") -> Column:
     """True for a key of exactly 16 digits 0 to 3."""
     q = F.col(quadkey) if isinstance(quadkey, str) else quadkey
-    return F.coalesce(q.rlike(r"^[0-3]{16}$"), F.lit(False))
+    return F.coalesce(q.rlike(r"^[0-3]{16}\z"), F.lit(False))
 
 
 def quadkey_x(quadkey: str | Column = "quadkey") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tilescope.schema import SLICE
 
 # A text that reads wholly as a decimal number, surrounding spaces ignored.
-DECIMAL_TEXT = r"^ *[-+]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+DECIMAL_TEXT = r"^ *[-+]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 
 
 def _stack(cols: list[str], fields: list[str], label: str) -> str:

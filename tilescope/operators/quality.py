@@ -77,7 +77,8 @@ def _metric_expr(rule: Rule, columns: list[str]) -> Column:
     if t == "Completeness":
         return F.try_divide(F.count(c).cast("double"), rows.cast("double"))
     if t == "ColumnValues":
-        ok = F.count_if(F.coalesce(compare(c, rule.comparator, rule.threshold, rule.threshold_high),
+        # A text that is no number fails the rule instead of stopping the suite.
+        ok = F.count_if(F.coalesce(compare(c.try_cast("double"), rule.comparator, rule.threshold, rule.threshold_high),
                                    F.lit(False)))
         return F.try_divide(ok.cast("double"), F.count(c).cast("double"))
     if t == "IsUnique":

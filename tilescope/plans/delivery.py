@@ -280,8 +280,8 @@ def delivery_stage_counts(spark: SparkSession, base: str) -> DataFrame:
                     F.count_if(tile_longitude("tile").isNull()).alias("null_longitude"),
                     F.count_if(tile_latitude("tile").isNull()).alias("null_latitude")),
         clipped.agg(count_all.alias("in_box"), F.count_distinct("tile").alias("distinct_tiles")),
-        fact.agg(count_all.alias("fact_rows")),
-        keyed.agg(count_all.alias("locations"), F.max("id_Localizacao").alias("max_location_id")),
+        fact.agg(count_all.alias("fact_rows"), F.max("id_Localizacao").alias("max_location_id")),
+        keyed.agg(count_all.alias("locations")),
     ]
     # One plan: the four one-row aggregates share the cleaning's exchanges,
     # and a union of null-padded rows folded with max sets them side by side.

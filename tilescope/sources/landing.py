@@ -15,7 +15,7 @@ from tilescope.schema import DATA_COLUMNS
 
 # A tile data file key: network type, four-digit year, quarter 1-4 and a
 # Parquet file name, with nothing before or after.
-TILE_FILE_KEY = r"^performance/type=(fixed|mobile)/year=([0-9]{4})/quarter=([1-4])/[^/]+[.]parquet$"
+TILE_FILE_KEY = r"^performance/type=(fixed|mobile)/year=([0-9]{4})/quarter=([1-4])/[^/]+[.]parquet\z"
 
 
 def tile_file_manifest(listing: DataFrame, raw_prefix: str = "raw/") -> DataFrame:
