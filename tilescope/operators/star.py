@@ -95,9 +95,13 @@ def fact_table(clipped: DataFrame, keyed: DataFrame) -> DataFrame:
     polygon text, which can run to tens of kilobytes. A hot key on the fact
     side is split by adaptive skew handling.
     """
-    ids = keyed.select("quadrante", tile_digest().alias("_tile_digest"), "id_Localizacao")
-    return (clipped.withColumn("_tile_digest", tile_digest())
-            .join(ids, ["quadrante", "_tile_digest"], "left").select(*FACT_COLUMNS))
+    return with_location_ids(clipped, keyed.select("quadrante", tile_digest().alias("tile_digest"), "id_Localizacao"))
+
+
+def with_location_ids(clipped: DataFrame, ids: DataFrame) -> DataFrame:
+    """Fact rows of ``clipped`` given ``ids`` (quadrante, tile_digest, id_Localizacao)."""
+    return (clipped.withColumn("tile_digest", tile_digest())
+            .join(ids, ["quadrante", "tile_digest"], "left").select(*FACT_COLUMNS))
 
 
 def dim_type(spark: SparkSession) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilescope.config import DEFAULT_PERIOD, NETWORK_TYPES
+from tilescope.functions.stats import ratio
 from tilescope.operators.areas import match_areas
 from tilescope.plans.delivery import clipped_rows
 from tilescope.plans.sql import CLIPPED_CTES
@@ -167,3 +169,46 @@ SELECT f.area_id, f.area_name, f.state_code, f.id_Periodo, f.download_kbps AS fi
        f.download_kbps / nullif(m.download_kbps, 0) AS ratio, f.tests AS fixed_tests, m.tests AS mobile_tests
 FROM s f JOIN s m ON f.area_id = m.area_id AND f.id_Periodo = m.id_Periodo
 WHERE f.id_Tipo = 1 AND m.id_Tipo = 2 AND f.download_kbps IS NOT NULL AND m.download_kbps IS NOT NULL"""
+
+
+def residents_by_speed(summary: DataFrame, areas: DataFrame, min_down_kbps: int = 25000) -> DataFrame:
+    """Per state, network type and quarter: areas and residents in all, with a
+    download below ``min_down_kbps``, and without any measured download."""
+    slices = [(t, p) for t, _ in NETWORK_TYPES for p in range(1, len(DEFAULT_PERIOD.quarters()) + 1)]
+    grid = areas.select("area_id", "state_code", F.coalesce("population", F.lit(0)).alias("residents"), F.explode(F.array(
+        *[F.struct(F.lit(t).alias("id_Tipo"), F.lit(p).alias("id_Periodo")) for t, p in slices])).alias("slice"))
+    rows = grid.select("area_id", "state_code", "residents", "slice.*").join(
+        summary.select("area_id", *SLICE_KEYS, "download_kbps"), ["area_id", *SLICE_KEYS], "left")
+    slow = F.coalesce(F.col("download_kbps") < min_down_kbps, F.lit(False))
+    unmeasured = F.col("download_kbps").isNull()
+
+    def residents(which: F.Column) -> F.Column:
+        return F.sum(F.when(which, F.col("residents")).otherwise(0))
+
+    counted = rows.groupBy("state_code", *SLICE_KEYS).agg(
+        F.count(F.lit(1)).alias("areas"), F.sum("residents").alias("population"),
+        F.count_if(slow).alias("slow_areas"), residents(slow).alias("slow_population"),
+        F.count_if(unmeasured).alias("unmeasured_areas"), residents(unmeasured).alias("unmeasured_population"))
+    return counted.withColumn("slow_share", ratio(
+        F.col("slow_population"), F.col("population") - F.col("unmeasured_population")))
+
+
+def population_below_speed(spark: SparkSession, base: str) -> DataFrame:
+    """Residents of areas with a slow typical download, or without a measurement,
+    per state, network type and quarter."""
+    return residents_by_speed(area_performance_summary(spark, base), read_table(spark, base, "map_areas"))
+
+
+POPULATION_BELOW_SPEED_SQL = f"""WITH {CLIPPED_CTES}, {_MATCHED_SQL},
+s AS (SELECT area_id, id_Tipo, id_Periodo, sum(media_download::DOUBLE * testes) / nullif(sum(testes), 0) AS d
+      FROM matched GROUP BY ALL),
+g AS (SELECT a.state_code, t.t AS id_Tipo, p.p AS id_Periodo, coalesce(a.population, 0) AS n, s.d
+      FROM map_areas a CROSS JOIN (VALUES (1), (2)) t(t) CROSS JOIN (VALUES (1), (2), (3), (4), (5)) p(p)
+      LEFT JOIN s ON s.area_id = a.area_id AND s.id_Tipo = t.t AND s.id_Periodo = p.p),
+c AS (SELECT state_code, id_Tipo, id_Periodo, count(*) AS areas, CAST(sum(n) AS BIGINT) AS population,
+        count(*) FILTER (d < 25000) AS slow_areas,
+        CAST(coalesce(sum(n) FILTER (d < 25000), 0) AS BIGINT) AS slow_population,
+        count(*) FILTER (d IS NULL) AS unmeasured_areas,
+        CAST(coalesce(sum(n) FILTER (d IS NULL), 0) AS BIGINT) AS unmeasured_population
+      FROM g GROUP BY ALL)
+SELECT *, slow_population::DOUBLE / nullif(population - unmeasured_population, 0) AS slow_share FROM c"""

@@ -1,6 +1,5 @@
 """Restartable jobs over the layers: refreshing stale slices, resuming an
-interrupted trusted run, extending location ids, registering the delivery
-tables, the end-to-end refresh and the iterated outlier filter."""
+interrupted trusted run, registering the delivery tables, the end-to-end refresh and the iterated outlier filter."""
 
 from __future__ import annotations
 
@@ -19,12 +18,7 @@ from tilescope.operators.cleaning import (
     within_limits,
 )
 from tilescope.operators.quality import slice_predicate
-from tilescope.operators.star import (
-    LOCATION_KEYS,
-    dense_ids,
-    keyed_locations,
-)
-from tilescope.plans.delivery import clean_and_clip, clipped_rows, publish_star, run_delivery_job
+from tilescope.plans.delivery import clipped_rows, publish_star, run_delivery_job
 from tilescope.plans.landing import run_landing_job
 from tilescope.plans.quality import RESULT_COLUMNS, evaluate_rules, publish_results, published_results
 from tilescope.plans.trusted import PROFILE_MEASURES
@@ -33,8 +27,6 @@ from tilescope.plans.sql import (
     DATA_COLUMNS_SQL,
     IN_PERIOD_SQL,
     TRUSTED_CTES,
-    cleaning_ctes,
-    clipped_cte,
 )
 from tilescope.schema import DATA_COLUMNS, LANDED_TILE_SCHEMA, MEASURES, SLICE, TILE_SCHEMA
 from tilescope.session import ensure_checkpoint_dir, work_dir
@@ -44,7 +36,6 @@ from tilescope.sources.tables import current_data_rows, latest_landings, read_ta
 PERIOD_SLICES = [(t, y, q) for t in ("fixed", "mobile") for y, q in DEFAULT_PERIOD.quarters()]
 
 DEFAULT_SINCE = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
-DEFAULT_CUTOFF = dt.datetime(2023, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def clean_slices(raw: DataFrame, slices: list[tuple], profile: str = "intended",
@@ -99,39 +90,6 @@ def resume_trusted(spark: SparkSession, raw: DataFrame, trusted_root: str,
     return read_layer(spark, trusted_root, TILE_SCHEMA).where(slice_predicate(slices)).select(*DATA_COLUMNS)
 
 
-def extend_locations(existing: DataFrame, current_pairs: DataFrame) -> DataFrame:
-    """Merges the current (quadrante, tile) pairs into an existing location
-    dimension: known pairs keep their id, new pairs are numbered after the
-    largest existing id in (quadrante, tile) order, and pairs no longer
-    present stay with ``is_current`` false."""
-    old = existing.select(*LOCATION_KEYS, "latitude", "longitude", "id_Localizacao")
-    now = current_pairs.select(*LOCATION_KEYS, "latitude", "longitude").withColumn("_now", F.lit(True))
-    merged = old.join(now.select(*LOCATION_KEYS, "_now"), LOCATION_KEYS, "full")
-    kept = merged.where(F.col("id_Localizacao").isNotNull()).select(
-        *LOCATION_KEYS, "id_Localizacao", F.coalesce(F.col("_now"), F.lit(False)).alias("is_current"))
-    kept = kept.join(old.select(*LOCATION_KEYS, "latitude", "longitude"), LOCATION_KEYS)
-    new = now.join(old.select(*LOCATION_KEYS), LOCATION_KEYS, "left_anti")
-    base_id = existing.agg(F.coalesce(F.max("id_Localizacao"), F.lit(0).cast("long"))).scalar()
-    numbered = dense_ids(new, LOCATION_KEYS, "_new_id").select(
-        *LOCATION_KEYS, "latitude", "longitude", (F.col("_new_id") + base_id).alias("id_Localizacao"),
-        F.lit(True).alias("is_current"))
-    cols = [*LOCATION_KEYS, "latitude", "longitude", "id_Localizacao", "is_current"]
-    return kept.select(*cols).unionByName(numbered.select(*cols))
-
-
-def incremental_location_ids(spark: SparkSession, base: str,
-                             cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The location dimension built from landings up to ``cutoff``, extended
-    with the locations of all landings, without renumbering."""
-    landed = read_table(spark, base, "perf_tiles")
-    earlier = keyed_locations(clean_and_clip(current_data_rows(
-        landed.where(F.col("landed_at") <= F.lit(cutoff)))))
-    ensure_checkpoint_dir(spark)
-    earlier = earlier.checkpoint(eager=True)
-    now = keyed_locations(clean_and_clip(current_data_rows(landed)))
-    return extend_locations(earlier, now)
-
-
 def register_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Registers the four delivered tables under ``root`` in ``database``
     (replacing earlier entries) and returns each table's row count as read
@@ -290,28 +248,3 @@ UNION ALL SELECT 'fato', count(*) FROM clipped
 UNION ALL SELECT 'dim_Localizacao', count(*) FROM (SELECT DISTINCT quadrante, tile FROM clipped)
 UNION ALL SELECT 'dim_Periodo', 5
 UNION ALL SELECT 'dim_Tipo', 2"""
-
-
-def _incremental_sql() -> str:
-    early = cleaning_ctes(MEASURES, "trusted_early").replace("FROM perf_tiles", "FROM early_tiles")
-    early = early.replace("current_rows", "early_current").replace("distinct_rows", "early_distinct") \
-        .replace("optional_flags", "early_flags").replace("after_null", "early_after_null") \
-        .replace("sigma_limits", "early_limits")
-    return f"""WITH early_tiles AS (SELECT * FROM perf_tiles WHERE landed_at <= TIMESTAMPTZ '2023-05-01 00:00:00+00'),
-{early},
-{clipped_cte("trusted_early", name="clipped_early").replace("located AS", "located_early AS").replace("FROM located", "FROM located_early")},
-{CLIPPED_CTES},
-old AS (SELECT quadrante, tile, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
-          row_number() OVER (ORDER BY quadrante, tile) AS id FROM clipped_early GROUP BY quadrante, tile),
-cur AS (SELECT quadrante, tile, any_value(latitude) AS latitude, any_value(longitude) AS longitude
-        FROM clipped GROUP BY quadrante, tile),
-new AS (SELECT c.*, (SELECT coalesce(max(id), 0) FROM old) + row_number() OVER (ORDER BY c.quadrante, c.tile) AS id
-        FROM cur c WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.quadrante = c.quadrante AND o.tile = c.tile))
-SELECT o.quadrante, o.tile, o.latitude, o.longitude, CAST(o.id AS BIGINT) AS id_Localizacao,
-       EXISTS (SELECT 1 FROM cur c WHERE c.quadrante = o.quadrante AND c.tile = o.tile) AS is_current
-FROM old o
-UNION ALL
-SELECT quadrante, tile, latitude, longitude, CAST(id AS BIGINT), true FROM new"""
-
-
-INCREMENTAL_LOCATION_IDS_SQL = _incremental_sql()

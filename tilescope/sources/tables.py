@@ -34,8 +34,18 @@ def latest_landings(landed: DataFrame) -> DataFrame:
     return landed.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
 
 
+def first_landings(landed: DataFrame) -> DataFrame:
+    """(source_file, landed_at) of the first landing of every file."""
+    return landed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+
+
 def current_rows(landed: DataFrame) -> DataFrame:
-    """Rows of the latest landing of their file, copies inside it kept.
+    """Rows of the latest landing of their file, copies inside it kept."""
+    return rows_of_landings(landed, latest_landings(landed))
+
+
+def rows_of_landings(landed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of the ``chosen`` landings (source_file, landed_at), one for each file.
 
     A left-semi join against one row per file. That list is made first and its
     size checked: up to ``BROADCAST_FILES`` files it is broadcast, so the rows
@@ -43,13 +53,12 @@ def current_rows(landed: DataFrame) -> DataFrame:
     estimate starts from the size of all rows and would shuffle them. A longer
     list is joined by a shuffle.
     """
-    latest = latest_landings(landed)
     # Microseconds, since timestamps on the driver depend on its time zone.
-    files = latest.select("source_file", F.unix_micros("landed_at")).limit(BROADCAST_FILES + 1).collect()
+    files = chosen.select("source_file", F.unix_micros("landed_at")).limit(BROADCAST_FILES + 1).collect()
     if len(files) <= BROADCAST_FILES:
         listed = landed.sparkSession.createDataFrame([tuple(f) for f in files], "source_file string, micros long")
-        latest = F.broadcast(listed.select("source_file", F.timestamp_micros("micros").alias("landed_at")))
-    return landed.join(latest, ["source_file", "landed_at"], "left_semi")
+        chosen = F.broadcast(listed.select("source_file", F.timestamp_micros("micros").alias("landed_at")))
+    return landed.join(chosen, ["source_file", "landed_at"], "left_semi")
 
 
 def current_data_rows(landed: DataFrame) -> DataFrame:
