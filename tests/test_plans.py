@@ -62,3 +62,15 @@ def test_finding_current_rows_never_shuffles_polygons(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan
     assert not re.search(r"Exchange (hash|range|Single|RoundRobin)", plan)
+
+
+@pytest.mark.parametrize("query", [
+    delivery.compare_fixed_mobile_by_quarter, areas.area_performance_summary, areas.state_quarter_rollup,
+    reports.parent_tile_rollup, reports.download_percentiles_exact, reports.latency_histogram,
+    delivery.delivery_stage_counts, delivery.star_join_query], ids=lambda q: q.__name__)
+def test_reports_do_not_shuffle_polygon_texts(spark, data_dir, query):
+    """Rows are told apart by a digest; the column read from the file is no shuffle key."""
+    plan = _plan(query(spark, f"{data_dir}/sf0.001"))
+    read = set(re.findall(r"tile#\d+\b", " ".join(re.findall(r"FileScan parquet \[[^\]]*\]", plan))))
+    shuffled = " ".join(re.findall(r"Exchange hashpartitioning\(.*", plan))
+    assert read and not read & set(re.findall(r"tile#\d+\b", shuffled))

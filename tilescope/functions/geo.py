@@ -8,6 +8,7 @@ first vertex, the north-west corner, is read; the rest of a densified ring
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,12 +60,25 @@ def tile_latitude(tile: str | Column = "tile", profile: str = INTENDED) -> Colum
     return to_coordinate(F.regexp_extract(_from_first_parens(tile), FIRST_VERTEX_PATTERN, 2))
 
 
+def tile_digest(tile: str = "tile") -> Column:
+    """SHA-256 of the length-prefixed tile text: 32 bytes however long the
+    polygon, and no two texts share a prefix form."""
+    t = F.col(tile)
+    return F.sha2(F.concat(F.length(t).cast("string"), F.lit(":"), t), 256)
+
+
 def in_box(lat: str = "latitude", lon: str = "longitude", box: Box = DEFAULT_BOX) -> Column:
-    """Inclusive box test; a null coordinate is outside."""
-    la, lo = F.col(lat), F.col(lon)
-    return (la.isNotNull() & lo.isNotNull()
-            & (la >= F.lit(box.min_lat)) & (la <= F.lit(box.max_lat))
-            & (lo >= F.lit(box.min_lon)) & (lo <= F.lit(box.max_lon)))
+    """Inclusive box test; a null coordinate is outside.
+
+    Coordinates are compared by their distance from the middle of the box. That
+    names each of them once, so where this filter is pushed down to the polygon
+    texts, each text is parsed once for each coordinate and not for every bound.
+    """
+    def within(coordinate: str, low: float, high: float) -> Column:
+        low, high = Decimal(str(low)), Decimal(str(high))
+        return F.abs(F.col(coordinate) - F.lit((low + high) / 2)) <= F.lit((high - low) / 2)
+
+    return F.coalesce(within(lat, box.min_lat, box.max_lat) & within(lon, box.min_lon, box.max_lon), F.lit(False))
 
 
 def is_zoom16_key(quadkey: str | Column = "quadkey") -> Column:

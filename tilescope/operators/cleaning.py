@@ -9,12 +9,12 @@ The steps, in order, for every slice at once:
 4. keep a row only if each tested measure is <= k * population sigma of that
    measure over the slice's rows after step 3 (no mean added, inclusive).
 
-Everything is one lazy plan. Step 2 is a hash aggregate on all columns with a
-map-side partial step, so exact copies of a hot row collapse before the
-shuffle. Which optional columns count comes from a tiny per-slice aggregate
-of the raw rows, and step 3 is applied to the distinct rows. The sigmas of step 4 are one grouped aggregate over the rows after
-step 3; the result has one row per slice, is broadcast back and applied as a
-filter, so no window ever runs over a whole slice.
+Everything is one lazy plan. Whether a row passes steps 3 and 4 depends only on the
+row itself and on a few numbers of its slice. Those come from a first pass over
+distinct rows in which a digest stands for the polygon text, so that texts of up to
+tens of KB are not shuffled for them. They are broadcast (one row per slice) and
+applied to the rows as they are read; only rows that pass are then collapsed, with
+a map-side partial step. Later filters reach below that last shuffle, too.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD, SIGMA_K, Period
+from tilescope.functions.geo import tile_digest
 from tilescope.functions.periods import in_period
 from tilescope.schema import DATA_COLUMNS, MEASURES, OPTIONAL, SLICE
 
@@ -95,22 +96,35 @@ def slice_accounts(plan: "Cleaning") -> DataFrame:
 class Cleaning:
     """The lazy frames of one cleaning plan."""
 
-    distinct_rows: DataFrame   # data columns + _copies, period applied
+    rows: DataFrame            # data columns, period applied, copies included
+    distinct_rows: DataFrame   # distinct rows + _copies, with a digest for the tile text
     flags: DataFrame           # optional_flags per slice
-    after_null: DataFrame      # distinct rows passing the null step
+    after_null: DataFrame      # distinct_rows passing the null step
     limits: DataFrame          # sigma_limits(after_null)
     measures: tuple[str, ...]
 
     @property
-    def limited(self) -> DataFrame:
-        # One row per slice: broadcasting it is bounded by the number of
-        # slices, not by the data.
-        return self.after_null.join(F.broadcast(self.limits), SLICE)
+    def complete(self) -> DataFrame:
+        """Rows passing the null step, with tile texts; copies included."""
+        # One row per slice: broadcasting flags and limits is bounded by the
+        # number of slices, not by the data.
+        return self.rows.join(F.broadcast(self.flags), SLICE).where(null_step_condition())
+
+    @property
+    def passing(self) -> DataFrame:
+        """Rows passing every step, with tile texts; copies included."""
+        limited = self.complete.join(F.broadcast(self.limits), SLICE)
+        return limited.where(within_limits(list(self.measures))).select(*DATA_COLUMNS)
 
     @property
     def kept(self) -> DataFrame:
         """The trusted rows: twelve data columns."""
-        return self.limited.where(within_limits(list(self.measures))).select(*DATA_COLUMNS)
+        return self.passing.distinct()
+
+    @property
+    def limited(self) -> DataFrame:
+        """``after_null`` beside the limits of its slice."""
+        return self.after_null.join(F.broadcast(self.limits), SLICE)
 
     @property
     def flagged(self) -> DataFrame:
@@ -121,24 +135,20 @@ class Cleaning:
 def plan_cleaning(rows: DataFrame, measures: list[str] = MEASURES, k: float = SIGMA_K,
                   period: Period | None = DEFAULT_PERIOD) -> Cleaning:
     """Build the cleaning plan over ``rows`` (data columns; landing columns are
-    ignored). ``period=None`` keeps every slice.
-
-    The accounts, the sigmas and the final filter read the same distinct
-    rows, so the de-duplicating shuffle is planned once and reused.
-    """
+    ignored). ``period=None`` keeps every slice."""
     if period is not None:
         rows = rows.where(in_period(period))
     rows = rows.select(*DATA_COLUMNS)
-    distinct_rows = collapse_copies(rows)
+    distinct_rows = collapse_copies(rows.withColumn("tile", tile_digest()))
     flags = optional_flags(rows)
     # One condition that reads the slice's flags, so the optimizer keeps it
-    # above the flags join: the accounts, the sigmas and the kept rows then
-    # all read the same de-duplicated rows.
+    # above the flags join: the accounts and the sigmas then read the same
+    # de-duplicated rows.
     passes = F.when(F.col(f"has_{OPTIONAL[0]}").isNotNull(), null_step_condition()).otherwise(F.lit(False))
     after_null = (distinct_rows.join(F.broadcast(flags), SLICE)
                   .where(passes).select(*DATA_COLUMNS))
     limits = sigma_limits(after_null, measures, k)
-    return Cleaning(distinct_rows, flags, after_null, limits, tuple(measures))
+    return Cleaning(rows, distinct_rows, flags, after_null, limits, tuple(measures))
 
 
 def clean(rows: DataFrame, measures: list[str] = MEASURES, k: float = SIGMA_K,

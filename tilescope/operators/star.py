@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_BOX, DEFAULT_PERIOD, INTENDED, NETWORK_TYPES, Box, Period
-from tilescope.functions.geo import in_box, tile_latitude, tile_longitude
+from tilescope.functions.geo import in_box, tile_digest, tile_latitude, tile_longitude
 from tilescope.functions.periods import period_id, type_id
 from tilescope.schema import DELIVERY_NAMES, FACT_COLUMNS
 
@@ -80,13 +80,6 @@ def dim_location(keyed: DataFrame) -> DataFrame:
     return keyed.select("quadrante", "latitude", "longitude", "id_Localizacao")
 
 
-def tile_digest(tile: str = "tile") -> F.Column:
-    """SHA-256 of the length-prefixed tile text: 32 bytes however long the
-    polygon, and no two texts share a prefix form."""
-    t = F.col(tile)
-    return F.sha2(F.concat(F.length(t).cast("string"), F.lit(":"), t), 256)
-
-
 def fact_table(clipped: DataFrame, keyed: DataFrame) -> DataFrame:
     """One fact row per clipped row, with its location id.
 

@@ -51,7 +51,7 @@ def area_summary(clipped: DataFrame, areas: DataFrame) -> DataFrame:
 def area_performance_summary(spark: SparkSession, base: str) -> DataFrame:
     """Delivered rows summarised per map area holding the tile's first
     vertex, network type and quarter."""
-    return area_summary(clipped_rows(spark, base), read_table(spark, base, "map_areas"))
+    return area_summary(clipped_rows(spark, base, texts=False), read_table(spark, base, "map_areas"))
 
 
 _MATCHED_SQL = """areas_ok AS (
@@ -74,7 +74,7 @@ FROM matched GROUP BY ALL"""
 def state_quarter_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Per state, network type and quarter: rows in at least one of the
     state's areas, counted once per state, with tests and weighted download."""
-    points = point_totals(clipped_rows(spark, base))
+    points = point_totals(clipped_rows(spark, base, texts=False))
     matched = match_areas(points, read_table(spark, base, "map_areas"), area_cols=["state_code"])
     # A point in two areas of one state counts once for that state.
     once = matched.dropDuplicates([*POINT, *SLICE_KEYS, "state_code"])
@@ -131,7 +131,7 @@ def approx_area_median_download(spark: SparkSession, base: str,
     median download (rank error at most 1/accuracy of the rows). The sketch
     behind ``percentile_approx`` merges partial states, so memory per group
     stays bounded however many rows a group has."""
-    matched = match_areas(clipped_rows(spark, base), read_table(spark, base, "map_areas"),
+    matched = match_areas(clipped_rows(spark, base, texts=False), read_table(spark, base, "map_areas"),
                           area_cols=["area_id"])
     return matched.groupBy("area_id", *SLICE_KEYS).agg(
         F.count(F.lit(1)).alias("n"),

@@ -63,7 +63,7 @@ def reliable_speeds(clipped: DataFrame, min_tests: int = 100) -> DataFrame:
 
 def reliable_tile_speeds(spark: SparkSession, base: str) -> DataFrame:
     """Each delivered tile with the speeds of the smallest cell that has 100 tests."""
-    return reliable_speeds(clipped_rows(spark, base))
+    return reliable_speeds(clipped_rows(spark, base, texts=False))
 
 
 RELIABLE_TILE_SPEEDS_SQL = f"""WITH {CLIPPED_CTES},

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tilescope.functions.periods import in_period, period_id, type_id
 from tilescope.functions.stats import weighted_mean
-from tilescope.operators.star import tile_digest
 from tilescope.plans.delivery import clean_and_clip, clipped_rows
 from tilescope.plans.reports import LOCATION, SLICE_KEYS, location_downloads
 from tilescope.plans.sql import CLIPPED_CTES
@@ -41,8 +40,8 @@ def restated_quarter_figures(spark: SparkSession, base: str) -> DataFrame:
     """Delivered figures per network type and quarter from each file's first landing
     beside those from its latest. Each version is cleaned on its own."""
     landed = read_table(spark, base, "perf_tiles")
-    first = clean_and_clip(rows_of_landings(landed, first_landings(landed)).select(*DATA_COLUMNS))
-    current = clean_and_clip(current_data_rows(landed))
+    first = clean_and_clip(rows_of_landings(landed, first_landings(landed)).select(*DATA_COLUMNS), texts=False)
+    current = clean_and_clip(current_data_rows(landed), texts=False)
     both = quarterly_figures(first, "first").join(quarterly_figures(current, "current"), SLICE_KEYS, "full")
     counts = {f"{v}_{c}": F.coalesce(f"{v}_{c}", F.lit(0)) for v in ("first", "current") for c in ("tiles", "tests")}
     return (both.withColumns(counts).join(F.broadcast(relanded_files(landed)), SLICE_KEYS, "left")
@@ -81,8 +80,7 @@ def change_parts(clipped: DataFrame) -> DataFrame:
     Each location stands under its own quarter and, as that quarter's past, under
     the next one, so a group holds at most two rows.
     """
-    # The digest stands for the polygon text, which then is never shuffled.
-    located = location_downloads(clipped.withColumn("tile", tile_digest())).where("tests > 0")
+    located = location_downloads(clipped).where("tests > 0")
     means = located.groupBy(*SLICE_KEYS).agg(F.sum("tests").alias("all_tests"), weighted_mean("download", "tests").alias("mean"))
     shares = located.join(F.broadcast(means), SLICE_KEYS).select(
         *SLICE_KEYS, *LOCATION, (F.col("tests") / F.col("all_tests")).alias("s"), F.col("download").alias("d"))
@@ -109,7 +107,7 @@ def change_parts(clipped: DataFrame) -> DataFrame:
 
 def speed_change_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Where each quarter's change in average download comes from, per network type."""
-    return change_parts(clipped_rows(spark, base))
+    return change_parts(clipped_rows(spark, base, texts=False))
 
 
 SPEED_CHANGE_BREAKDOWN_SQL = f"""WITH {CLIPPED_CTES},

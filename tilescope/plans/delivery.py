@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_BOX, DEFAULT_PERIOD, INTENDED, LITERAL, Box, Period
-from tilescope.functions.geo import in_box, tile_latitude, tile_longitude
+from tilescope.functions.geo import in_box, tile_digest, tile_latitude, tile_longitude
 from tilescope.functions.stats import weighted_mean
 from tilescope.operators.star import (
     Star,
@@ -30,8 +30,8 @@ from tilescope.plans.sql import (
     first_vertex_sql,
     literal_coordinate_sql,
 )
-from tilescope.operators.cleaning import plan_cleaning, within_limits
-from tilescope.plans.trusted import PROFILE_MEASURES, trusted_rows
+from tilescope.operators.cleaning import plan_cleaning
+from tilescope.plans.trusted import PROFILE_MEASURES
 from tilescope.sources.tables import read_current_data
 from tilescope.schema import FACT_COLUMNS
 from tilescope.session import ensure_checkpoint_dir, work_dir
@@ -63,27 +63,29 @@ TILE_COORDINATES_LITERAL_SQL = f"""SELECT tile, {literal_coordinate_sql('lon')}
 FROM (SELECT DISTINCT tile FROM perf_tiles WHERE tile IS NOT NULL)"""
 
 
-def clean_and_clip(current: DataFrame, profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
-                   box: Box = DEFAULT_BOX) -> DataFrame:
-    """Trusted rows of ``current`` (current data rows) inside the region box,
-    with delivery names.
-
-    The outlier test and the box test form one condition that reads the
-    per-slice limits, so the box filter stays above the limits join instead
-    of being pushed into the de-duplication; the sigmas and the rows then
-    share one de-duplicating shuffle.
+def located_rows(current: DataFrame, profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
+                 texts: bool = True) -> DataFrame:
+    """Trusted rows of ``current`` (current data rows) with their coordinates.
+
+    Without ``texts`` the column ``tile`` holds a digest, which tells tiles apart
+    just as well, so reports that do not return polygon texts do not shuffle them.
     """
-    plan = plan_cleaning(current, PROFILE_MEASURES[profile], period=period)
-    located = with_coordinates(plan.limited, profile)
-    keep = F.when(within_limits(list(plan.measures)), in_box(box=box)).otherwise(F.lit(False))
-    return to_delivery_columns(located.where(keep), period)
+    located = with_coordinates(plan_cleaning(current, PROFILE_MEASURES[profile], period=period).passing, profile)
+    return (located if texts else located.withColumn("tile", tile_digest())).distinct()
+
+
+def clean_and_clip(current: DataFrame, profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
+                   box: Box = DEFAULT_BOX, texts: bool = True) -> DataFrame:
+    """Trusted rows of ``current`` inside the region box, with delivery names; see
+    located_rows for ``texts``."""
+    return to_delivery_columns(located_rows(current, profile, period, texts).where(in_box(box=box)), period)
 
 
 def clipped_rows(spark: SparkSession, base: str, profile: str = INTENDED,
-                 period: Period = DEFAULT_PERIOD, box: Box = DEFAULT_BOX) -> DataFrame:
+                 period: Period = DEFAULT_PERIOD, box: Box = DEFAULT_BOX, texts: bool = True) -> DataFrame:
     """Lazy trusted rows of ``perf_tiles`` under ``base`` inside the region
     box, with delivery names."""
-    return clean_and_clip(read_current_data(spark, base), profile, period, box)
+    return clean_and_clip(read_current_data(spark, base), profile, period, box, texts)
 
 
 def clip_to_region_box(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +175,7 @@ DELIVER_STAR_SCHEMA_LITERAL_SQL = _fact_sql(
 
 
 def lazy_star(spark: SparkSession, base: str) -> Star:
-    return build_star(spark, clipped_rows(spark, base))
+    return build_star(spark, clipped_rows(spark, base, texts=False))
 
 
 def star_join_query(spark: SparkSession, base: str) -> DataFrame:
@@ -205,7 +207,7 @@ def resolved_rows(spark: SparkSession, clipped: DataFrame, period: Period = DEFA
 def compare_fixed_mobile_by_quarter(spark: SparkSession, base: str) -> DataFrame:
     """Fixed against mobile in the region, quarter by quarter: tiles,
     locations, tests, devices and test-weighted speeds and latency."""
-    rows = resolved_rows(spark, clipped_rows(spark, base))
+    rows = resolved_rows(spark, clipped_rows(spark, base, texts=False))
     return performance_summary(rows, ["tipo", "ano", "quadrimestre"])
 
 
@@ -241,7 +243,7 @@ def count_by_type_period(spark: SparkSession, base: str) -> DataFrame:
     """Clean tile rows per network type and quarter, before the region clip."""
     from tilescope.functions.periods import period_id, type_id
 
-    t = trusted_rows(spark, base)
+    t = located_rows(read_current_data(spark, base), texts=False)
     return (t.groupBy(type_id().alias("id_Tipo"), period_id().alias("id_Periodo"))
             .agg(F.count(F.lit(1)).alias("tile_rows")))
 
@@ -254,7 +256,7 @@ FROM trusted GROUP BY ALL"""
 
 def distinct_quarters(spark: SparkSession, base: str) -> DataFrame:
     """Quarters that have fact rows, with their period ids and fact rows."""
-    clipped = clipped_rows(spark, base)
+    clipped = clipped_rows(spark, base, texts=False)
     per = clipped.groupBy("id_Periodo").agg(F.count(F.lit(1)).alias("fact_rows"))
     return (per.join(F.broadcast(dim_period(spark)), "id_Periodo")
             .select("id_Periodo", "ano", "quadrimestre", "fact_rows"))
@@ -270,15 +272,15 @@ def delivery_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """One row of counts through delivery: trusted rows, rows without a
     coordinate, rows in the box, fact rows, locations, distinct tiles and the
     largest location id."""
-    trusted = trusted_rows(spark, base)
-    clipped = clipped_rows(spark, base)
+    trusted = located_rows(read_current_data(spark, base), texts=False)
+    clipped = to_delivery_columns(trusted.where(in_box()))
     keyed = keyed_locations(clipped)
     fact = fact_table(clipped, keyed)
     count_all = F.count(F.lit(1))
     parts = [
         trusted.agg(count_all.alias("trusted_rows"),
-                    F.count_if(tile_longitude("tile").isNull()).alias("null_longitude"),
-                    F.count_if(tile_latitude("tile").isNull()).alias("null_latitude")),
+                    F.count_if(F.col("longitude").isNull()).alias("null_longitude"),
+                    F.count_if(F.col("latitude").isNull()).alias("null_latitude")),
         clipped.agg(count_all.alias("in_box"), F.count_distinct("tile").alias("distinct_tiles")),
         fact.agg(count_all.alias("fact_rows"), F.max("id_Localizacao").alias("max_location_id")),
         keyed.agg(count_all.alias("locations")),

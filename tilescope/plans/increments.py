@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD, Period
+from tilescope.functions.geo import tile_digest
 from tilescope.operators.star import (
     LOCATION_KEYS,
     dense_ids,
     dim_period,
     dim_type,
     location_pairs,
-    tile_digest,
     with_location_ids,
 )
 from tilescope.plans.delivery import clean_and_clip, clipped_rows

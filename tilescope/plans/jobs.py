@@ -226,7 +226,7 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
 def iterated_outlier_filter(spark: SparkSession, base: str) -> DataFrame:
     """Trusted rows when the 3-sigma step is repeated until stable."""
     rows = current_data_rows(read_table(spark, base, "perf_tiles"))
-    return iterate_outlier_filter(plan_cleaning(rows).after_null)
+    return iterate_outlier_filter(plan_cleaning(rows).complete.select(*DATA_COLUMNS).distinct())
 
 
 REFRESH_TRUSTED_SLICES_SQL = f"""WITH {TRUSTED_CTES}

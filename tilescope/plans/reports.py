@@ -35,7 +35,7 @@ _LOCATION_DOWNLOADS_SQL = """loc AS (
 def download_percentiles_exact(spark: SparkSession, base: str) -> DataFrame:
     """Nearest-rank 10th, 50th and 90th percentiles of download, upload and
     latency per network type and quarter, over delivered rows."""
-    out = nearest_rank(clipped_rows(spark, base), SLICE_KEYS,
+    out = nearest_rank(clipped_rows(spark, base, texts=False), SLICE_KEYS,
                        ["media_download", "media_upload", "media_latencia"], [0.1, 0.5, 0.9])
     return out.select(*SLICE_KEYS, "p", F.col("media_download").alias("download_kbps"),
                       F.col("media_upload").alias("upload_kbps"),
@@ -74,7 +74,7 @@ def latency_band(col: str = "media_latencia") -> F.Column:
 def latency_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Tiles and tests per latency band, per network type and quarter, with
     each band's share of the slice's tests."""
-    per_band = (clipped_rows(spark, base).withColumn("band", latency_band())
+    per_band = (clipped_rows(spark, base, texts=False).withColumn("band", latency_band())
                 .where(F.col("band").isNotNull())
                 .groupBy(*SLICE_KEYS, "band")
                 .agg(F.count(F.lit(1)).alias("tiles"), F.sum("testes").alias("tests")))
@@ -98,7 +98,7 @@ def slow_tile_share(spark: SparkSession, base: str, min_down_kbps: int = 25000,
     """Per network type and quarter: rows and tests below the download or
     upload floor, and the slow share of tests."""
     slow = (F.col("media_download") < min_down_kbps) | (F.col("media_upload") < min_up_kbps)
-    return (clipped_rows(spark, base).groupBy(*SLICE_KEYS).agg(
+    return (clipped_rows(spark, base, texts=False).groupBy(*SLICE_KEYS).agg(
         F.count(F.lit(1)).alias("tiles"), F.count_if(slow).alias("slow_tiles"),
         F.sum("testes").alias("tests"),
         F.coalesce(F.sum(F.when(slow, F.col("testes"))), F.lit(0).cast("long")).alias("slow_tests"))
@@ -118,7 +118,7 @@ FROM clipped GROUP BY ALL"""
 def parent_tile_rollup(spark: SparkSession, base: str, level: int = 10) -> DataFrame:
     """Delivered zoom-16 tiles rolled up to their parent tile at ``level``:
     distinct tiles, rows, tests and test-weighted measures."""
-    rows = clipped_rows(spark, base).where(F.length("quadrante") == 16)
+    rows = clipped_rows(spark, base, texts=False).where(F.length("quadrante") == 16)
     return (rows.withColumn("parent", F.substring("quadrante", 1, level))
             .groupBy(*SLICE_KEYS, "parent").agg(
                 F.count_distinct("quadrante").alias("tiles"), F.count(F.lit(1)).alias("rows"),
@@ -174,7 +174,7 @@ FROM clipped GROUP BY ALL HAVING count(DISTINCT id_Periodo) = 5"""
 def tile_churn(spark: SparkSession, base: str) -> DataFrame:
     """Per network type and quarter after the first: locations kept, new and
     lost since the previous quarter; zero counts included."""
-    present = (clipped_rows(spark, base).groupBy("id_Tipo", *LOCATION)
+    present = (clipped_rows(spark, base, texts=False).groupBy("id_Tipo", *LOCATION)
                .agg(F.bit_or(F.expr("shiftleft(1, id_Periodo - 1)")).alias("_mask")))
     n = len(DEFAULT_PERIOD.quarters())
     per = present.select("id_Tipo", "_mask", F.explode(F.sequence(F.lit(2), F.lit(n))).alias("id_Periodo"))
@@ -300,7 +300,7 @@ def slow_regions(slow: DataFrame) -> DataFrame:
 
 def slow_tile_regions(spark: SparkSession, base: str, min_down_kbps: int = 25000) -> DataFrame:
     """Connected regions of slow delivered tiles per network type and quarter."""
-    slow = slow_tiles(clipped_rows(spark, base), min_down_kbps).where(is_zoom16_key("quadrante"))
+    slow = slow_tiles(clipped_rows(spark, base, texts=False), min_down_kbps).where(is_zoom16_key("quadrante"))
     return slow_regions(slow)
 
 
