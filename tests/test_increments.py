@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tilescope.plans import increments
+from tilescope.plans import delivery, increments
 from tilescope.plans.cells import reliable_speeds
 from tilescope.plans.changes import change_parts
 from tilescope.plans.increments import deliver_quarter, stored_locations
@@ -92,3 +92,15 @@ def test_the_parts_of_a_change_add_up(spark):
     r = only[0]
     assert (r.id_Periodo, r.prev_download, r.download) == (2, 20.0, 30.0)
     assert (r.same_tiles, r.test_shift, r.new_tiles, r.lost_tiles) == pytest.approx((6.25, -2.5, 8.75, -2.5))
+
+
+def test_a_stopped_delivery_leaves_the_earlier_one_current(spark, monkeypatch):
+    root = work_dir(spark, "star_stopped")
+    delivery.publish_star(spark, _clipped(spark, [("2", "b", 10, 1, 1, 1)]), root)
+    later = _clipped(spark, [("1", "a", 20, 1, 1, 1), ("2", "b", 10, 1, 1, 1)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(delivery, "dim_location", None)  # the fact is written, its locations are not
+        delivery.publish_star(spark, later, root)
+    star = delivery.read_star(spark, root)
+    assert [r.id_Localizacao for r in star.fact.collect()] == [1] and star.dim_location.first().quadrante == "2"
+    assert delivery.publish_star(spark, later, root).fact.count() == 2

@@ -3,6 +3,8 @@ schema, plus the checks and reports over it."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,8 +114,8 @@ FROM pairs"""
 def run_delivery_job(spark: SparkSession, trusted: DataFrame, root: str,
                      profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
                      box: Box = DEFAULT_BOX) -> Star:
-    """Writes ``fato`` and the three dimensions under ``root``, replacing any
-    earlier delivery there, and returns the four tables as read back.
+    """Writes ``fato`` and the three dimensions under ``root`` as its current
+    delivery and returns the four tables as read back.
 
     The clipped rows, far fewer than the raw rows, are materialised once
     with a reliable checkpoint, so the cleaning runs once for both the
@@ -127,23 +129,39 @@ def run_delivery_job(spark: SparkSession, trusted: DataFrame, root: str,
 def publish_star(spark: SparkSession, clipped: DataFrame, root: str,
                  period: Period = DEFAULT_PERIOD) -> Star:
     """Writes the star schema of ``clipped`` rows under ``root``; see
-    run_delivery_job."""
+    run_delivery_job.
+
+    Every delivery has a folder of its own and becomes current with one log entry
+    once its four tables are complete, so readers never see the ids of one delivery
+    beside the locations of another. Earlier deliveries stay until they are cleared away.
+    """
     ensure_checkpoint_dir(spark)
     clipped = clipped.checkpoint(eager=True)
     keyed = keyed_locations(clipped).checkpoint(eager=True)
-    write_table(fact_table(clipped, keyed), f"{root}/fato")
-    write_table(dim_location(keyed), f"{root}/dim/dim_Localizacao")
-    write_table(dim_period(spark, period), f"{root}/dim/dim_Periodo")
-    write_table(dim_type(spark), f"{root}/dim/dim_Tipo")
+    delivery = uuid.uuid4().hex
+    folder = f"{root}/{delivery}"
+    write_table(fact_table(clipped, keyed), f"{folder}/fato")
+    write_table(dim_location(keyed), f"{folder}/dim/dim_Localizacao")
+    write_table(dim_period(spark, period), f"{folder}/dim/dim_Periodo")
+    write_table(dim_type(spark), f"{folder}/dim/dim_Tipo")
+    (spark.createDataFrame([(delivery,)], "delivery string").withColumn("published_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(f"{root}/_deliveries"))
     return read_star(spark, root, keyed)
 
 
+def current_delivery(spark: SparkSession, root: str) -> str:
+    """The folder of the latest complete delivery under ``root``."""
+    log = spark.read.schema("delivery string, published_at timestamp").parquet(f"{root}/_deliveries")
+    return f"{root}/{log.agg(F.max_by('delivery', 'published_at')).first()[0]}"
+
+
 def read_star(spark: SparkSession, root: str, locations: DataFrame | None = None) -> Star:
-    read = spark.read.parquet
-    return Star(fact=read(f"{root}/fato"), locations=locations,
-                dim_location=read(f"{root}/dim/dim_Localizacao"),
-                dim_period=read(f"{root}/dim/dim_Periodo"),
-                dim_type=read(f"{root}/dim/dim_Tipo"))
+    """The four tables of the latest complete delivery under ``root``."""
+    folder, read = current_delivery(spark, root), spark.read.parquet
+    return Star(fact=read(f"{folder}/fato"), locations=locations,
+                dim_location=read(f"{folder}/dim/dim_Localizacao"),
+                dim_period=read(f"{folder}/dim/dim_Periodo"),
+                dim_type=read(f"{folder}/dim/dim_Tipo"))
 
 
 def deliver_star_schema(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tilescope.operators.cleaning import (
     within_limits,
 )
 from tilescope.operators.quality import slice_predicate
-from tilescope.plans.delivery import clipped_rows, publish_star, run_delivery_job
+from tilescope.plans.delivery import clipped_rows, current_delivery, publish_star, read_star, run_delivery_job
 from tilescope.plans.landing import run_landing_job
 from tilescope.plans.quality import RESULT_COLUMNS, evaluate_rules, publish_results, published_results
 from tilescope.plans.trusted import PROFILE_MEASURES
@@ -91,7 +91,7 @@ def resume_trusted(spark: SparkSession, raw: DataFrame, trusted_root: str,
 
 
 def register_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Registers the four delivered tables under ``root`` in ``database``
+    """Registers the four tables of the delivery in folder ``root`` in ``database``
     (replacing earlier entries) and returns each table's row count as read
     through the catalog."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -113,7 +113,7 @@ def register_delivery_tables(spark: SparkSession, base: str,
     """Delivers the star schema and registers its four tables by name."""
     root = work_dir(spark, "delivery_registered")
     publish_star(spark, clipped_rows(spark, base), root)
-    return register_tables(spark, root, database)
+    return register_tables(spark, current_delivery(spark, root), database)
 
 
 STAGES = ["raw", "trusted", "quality", "fato", "dim_Localizacao", "dim_Periodo", "dim_Tipo"]
@@ -171,11 +171,10 @@ def run_refresh(spark: SparkSession, base: str, root: str, run_id: str = "refres
     if "delivery" not in done:
         run_delivery_job(spark, trusted, star_root)
         mark_stage_done(spark, root, "delivery", run)
-    read = spark.read.parquet
+    star = read_star(spark, star_root)
     parts = {
-        "raw": raw, "trusted": trusted, "quality": published_results(spark, results_root, run_id),
-        "fato": read(f"{star_root}/fato"), "dim_Localizacao": read(f"{star_root}/dim/dim_Localizacao"),
-        "dim_Periodo": read(f"{star_root}/dim/dim_Periodo"), "dim_Tipo": read(f"{star_root}/dim/dim_Tipo"),
+        "raw": raw, "trusted": trusted, "quality": published_results(spark, results_root, run_id), "fato": star.fact,
+        "dim_Localizacao": star.dim_location, "dim_Periodo": star.dim_period, "dim_Tipo": star.dim_type,
     }
     out = None
     for stage in STAGES:
