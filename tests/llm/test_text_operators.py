@@ -73,6 +73,15 @@ def test_quality_is_learned_from_labels(spark, documents):
     assert {r["rating"] for r in untaught.select("rating").collect()} == {0.5}
 
 
+def test_packed_size_covers_the_whole_text():
+    rng = random.Random(5)
+    start = " ".join(str(rng.random()) for _ in range(300))[:4096]
+    varied = " ".join(str(rng.random()) for _ in range(5000))[:70_000]
+    packed = quality.FEATURES.index("packed_size")
+    assert quality.features(start + "again " * 10_000)[packed] < 0.5 * quality.features(start + varied)[packed]
+    assert quality.features(start + varied + "again " * 9000)[packed] < 0.8 * quality.features(start + varied)[packed]
+
+
 def test_base_score_equals_brute_force_and_rare_words_are_joined(documents, monkeypatch):
     monkeypatch.setattr(class_lm, "COMMON_WORDS", 5)
     rng = random.Random(2)

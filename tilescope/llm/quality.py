@@ -63,13 +63,12 @@ def features(text: str | None) -> list[float]:
     ends = b"".join([w[-1:] for w in words])
     starts = b"".join([w[:1] for w in words])
     # Repetition inside stretches of one size, so that long texts compare with short ones.
-    packed = sum(len(zlib.compress(data[i:i + 4096], 1)) for i in range(0, len(data), 65536))
-    seen = sum(min(4096, len(data) - i) for i in range(0, len(data), 65536))
+    packed = sum(len(zlib.compress(data[i:i + 4096], 1)) for i in range(0, len(data), 4096))
     return [np.log1p(len(data)), np.log1p(len(words)), sum(map(len, words)) / n, len(counts) / n ** 0.9,
             max(counts.values(), default=0) / n, without[0] / size, without[1] / size,
             (size - sum(map(len, words))) / size, without[2] / size, without[3] / size,
             (len(ends) - len(ends.translate(None, _SYMBOLS))) / n, sum(counts[bytes([s])] for s in _SYMBOLS) / n,
-            packed / max(1, seen), len(set(lines)) / len(lines), np.log1p(n / len(lines)),
+            packed / size, len(set(lines)) / len(lines), np.log1p(n / len(lines)),
             (len(starts) - len(starts.translate(None, _LETTERS_UP))) / n]
 
 
