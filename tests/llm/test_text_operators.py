@@ -108,6 +108,17 @@ def test_class_model_beats_word_counts_on_texts_with_word_order(documents):
     assert len(out) == 40 and all(r["score"] > r["base_score"] + 10 for r in out)
 
 
+def test_words_beyond_the_commonest_get_classes_of_their_own(documents, monkeypatch):
+    monkeypatch.setattr(class_lm, "ITEM_WORDS", 4)
+    monkeypatch.setattr(class_lm, "COMMON_WORDS", 100)
+    rng = random.Random(4)
+    texts = [" ".join(f"{'the a' if k % 2 else 'of b'}{int(150 ** rng.random())}ing" for k in range(40))
+             for _ in range(300)]
+    out = class_lm.score_documents(documents(enumerate(texts)), F.col("doc_id") % 5 != 1).where("not learned").collect()
+    gain = sum(r["score"] - r["base_score"] for r in out) / sum(r["n_tokens"] for r in out)
+    assert gain > 0.55  # four kinds of words in strict order are worth log10(4)
+
+
 def _fingerprint(text, shingle=3):
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[i:i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []

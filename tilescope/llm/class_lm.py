@@ -5,12 +5,14 @@ its words and a final end token, of the transition from the class before and
 the word's emission from its own class.
 
 1. ``count_words`` counts every word of the training texts.
-2. The ``ITEMS`` most telling units are clustered: the commonest words, and the
-   endings of all other words, so every word has a class, seen or not. Their
-   neighbour counts come from all training texts.
-3. ``exchange_classes`` moves one unit at a time to the class that raises the
-   likelihood of the neighbour counts most, until a sweep changes little. It
-   works on an ``ITEMS`` x ``ITEMS`` table, whatever the size of the corpus.
+2. First classes come from ``ITEMS`` units, the commonest words and the endings of
+   all others: ``exchange_classes`` moves one unit at a time to the class that
+   raises the likelihood of the units' neighbour counts most.
+3. Sweeps over all training words follow. Each word's neighbours are counted by
+   class in all training texts, and ``best_classes`` moves every word by the same
+   gain, until the likelihood no longer rises. Only words never seen in training
+   keep the class of their ending. Tasks and driver hold nine bytes for each
+   distinct word.
 4. ``score_documents`` scores whole texts. Up to ``COMMON_WORDS`` commonest words
    go to every task with their counts; counts of all other words arrive by a
    join, which no common word can skew.
@@ -26,6 +28,7 @@ gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,11 +40,15 @@ from pyspark.sql import functions as F
 
 from tilescope.session import ensure_checkpoint_dir
 
-#: Words and endings that are clustered, with the end token and a unit for all other endings.
+#: Words and endings that are clustered first, with the end token and a unit for all other endings.
 ITEMS = 1024
 ITEM_WORDS = 700
 CLASSES = 48
 SWEEPS = 8
+#: Most sweeps over all training words.
+WORD_SWEEPS = 5
+#: Words in a run of numbered texts.
+LINE_WORDS = 2_000_000
 #: Bytes of a word's ending.
 ENDING = 3
 #: Words that every task holds with their counts.
@@ -142,92 +149,227 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray
     return label
 
 
+def _key(word: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
+
+
 @dataclass
 class ClassModel:
-    """What every task needs; bounded by ``COMMON_WORDS`` and ``CLASSES``."""
+    """What every task needs. Each training word has a number: the end token 0,
+    the common words from 1 on, then all others in the order of their keys."""
 
-    words: dict[bytes, int]  # a common word's place in the arrays below
+    words: dict[bytes, int]  # a common word's place in ``word_counts``
     word_counts: np.ndarray
-    word_items: np.ndarray
+    rare_keys: np.ndarray  # sorted hashes of all other training words
     endings: dict[bytes, int]  # an ending's unit
-    item_class: np.ndarray
+    ending_class: np.ndarray  # by unit, for words never seen in training
+    word_class: np.ndarray  # by number
     transition: np.ndarray  # log10 of class given the class before
     emission_base: np.ndarray  # log10 of a class's smoothed size
     tokens: int
     types: int
     texts: int
 
-    def places(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the common words (-1: none) and its unit."""
-        place = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
-        items = self.word_items[place] if len(self.word_items) else np.zeros(len(words), np.int64)
-        for i in np.flatnonzero(place < 0):
-            items[i] = self.endings.get(words[i][-ENDING:], REST)
-        return place, items
-
-
-def _pair_counts(docs: DataFrame, model: ClassModel, items: int) -> np.ndarray:
-    """How often each unit follows each other, over all ``docs``."""
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """Each word's number; -1 for words never seen in training."""
+        numbers = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words)) + 1
+        others = np.flatnonzero(numbers == 0)
+        if len(others):
+            numbers[others] = -1
+            if len(self.rare_keys):
+                keys = np.fromiter((_key(words[i]) for i in others), np.int64, len(others))
+                at = np.minimum(np.searchsorted(self.rare_keys, keys), len(self.rare_keys) - 1)
+                numbers[others] = np.where(self.rare_keys[at] == keys, at + 1 + len(self.words), -1)
+        return numbers
+
+    def classes(self, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
+        found = self.word_class[numbers].astype(np.int64)
+        for i in np.flatnonzero(numbers < 0):
+            found[i] = self.ending_class[self.endings.get(words[i][-ENDING:], REST)]
+        return found
+
+
+def _number_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """``docs`` as long runs of word numbers (line binary), an end token around every text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, counts = shared.value, np.zeros(items * items, dtype=np.int64)
+        model, pending, size = shared.value, [np.zeros(1, np.int32)], 0
+
+        def flush() -> pa.RecordBatch:
+            line = np.concatenate(pending).astype(np.int32).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([line], pa.binary())], ["line"])
+
         for batch in batches:
-            pending, size = [np.zeros(1, np.int64)], 0
             for text in batch.column(0):
-                pending += [model.places(words_of(text.as_py()))[1], np.array([END])]
-                size += len(pending[-2])
-                if size > 200_000:
-                    line = np.concatenate(pending)
-                    counts += np.bincount(line[:-1] * items + line[1:], minlength=len(counts))
-                    pending, size = [np.array([END])], 0
-            line = np.concatenate(pending)
-            counts += np.bincount(line[:-1] * items + line[1:], minlength=len(counts))
+                pending += [model.numbers(words_of(text.as_py())).astype(np.int32), np.zeros(1, np.int32)]
+                size += len(pending[-2]) + 1
+                if size > LINE_WORDS:
+                    yield flush()
+                    pending, size = [np.zeros(1, np.int32)], 0
+        if size:
+            yield flush()
+
+    return _texts(docs).mapInArrow(run, "line binary")
+
+
+def _pair_counts(lines: DataFrame, group: np.ndarray, groups: int) -> np.ndarray:
+    """How often each group of words follows each other; ``group`` is by word number."""
+    shared = lines.sparkSession.sparkContext.broadcast(group)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, counts = shared.value, np.zeros(groups * groups, dtype=np.int64)
+        for batch in batches:
+            for line in batch.column(0):
+                path = group[np.frombuffer(line.as_py(), np.int32)].astype(np.int64)
+                counts += np.bincount(path[:-1] * groups + path[1:], minlength=len(counts))
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
-    rows = (_texts(docs).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toPandas()
-    table = np.zeros(items * items)
-    table[rows["pair"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=float)
-    return table.reshape(items, items)
+    rows = lines.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(groups * groups)
+    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return table.reshape(groups, groups)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+
+
+def best_classes(keys: np.ndarray, counts: np.ndarray, label: np.ndarray,
+                 table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words in ``keys`` and the class of each that raises the likelihood of
+    the class neighbours ``table`` most while all other words stay. A key is
+    word * 2 * classes + the class after it, or + classes + the class before it."""
+    classes = len(table)
+    around = np.concatenate([table.T, table])  # by neighbour cell, then by the word's own class
+    plain, sizes = _xlogx(around), np.stack([table.sum(axis=1), table.sum(axis=0)])
+    numbers, cells = keys // (2 * classes), keys % (2 * classes)
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    words, chosen = numbers[starts], np.empty(len(starts), np.int64)
+    ends = np.append(starts[1:], len(keys))
+    first = 0
+    while first < len(words):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + 50_000, side="right")))
+        a, b = starts[first], ends[last - 1]
+        cell, n, at = cells[a:b], counts[a:b, None].astype(float), starts[first:last] - a
+        old = label[words[first:last]].astype(np.int64)
+        own = np.repeat(old, ends[first:last] - starts[first:last])
+        gain = _xlogx(around[cell] + n) - plain[cell]
+        row = np.arange(len(cell))
+        gain[row, own] = plain[cell, own] - _xlogx(np.maximum(around[cell, own] - n[:, 0], 0))
+        gain = np.add.reduceat(gain, at, axis=0)
+        total = np.add.reduceat(n[:, 0] * (cell < classes), at)
+        row = np.arange(len(old))
+        for size in sizes:
+            loss = _xlogx(size + total[:, None]) - _xlogx(size)
+            loss[row, old] = _xlogx(size[old]) - _xlogx(np.maximum(size[old] - total, 0))
+            gain -= loss
+        gain[:, sizes[1] == 0] = -np.inf  # all words would move there at once
+        gain[:, 0] = -np.inf
+        best = gain.argmax(axis=1)
+        chosen[first:last] = np.where(gain[row, old] >= gain[row, best] - 1e-9, old, best)
+        first = last
+    return words, chosen
+
+
+def _sweep(lines: DataFrame, label: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Every training word's best class, given the classes ``label`` of all words."""
+    spark, classes = lines.sparkSession, len(table)
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast((label, table))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = shared.value[0]
+        for batch in batches:
+            for line in batch.column(0):
+                numbers = np.frombuffer(line.as_py(), np.int32).astype(np.int64)
+                path = label[numbers]
+                keys = np.concatenate([numbers[:-1] * 2 * classes + path[1:],
+                                       numbers[1:] * 2 * classes + classes + path[:-1]])
+                keys, n = np.unique(keys[keys >= 2 * classes], return_counts=True)
+                block = keys // (2 * classes) % blocks
+                order = np.argsort(block, kind="stable")
+                found, starts = np.unique(block[order], return_index=True)
+                parts = np.split(order, starts[1:]) if len(found) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.int64()), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+                     pa.array([n[p].astype(np.int32).tobytes() for p in parts], pa.binary())], ["block", "keys", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for batch in batches:
+            keys += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(1)]
+            n += [np.frombuffer(x.as_py(), np.int32) for x in batch.column(2)]
+        words, chosen = best_classes(*_summed(np.concatenate(keys), np.concatenate(n).astype(np.int64)), *shared.value)
+        yield pa.RecordBatch.from_arrays([pa.array([words.astype(np.int32).tobytes()], pa.binary()),
+                                          pa.array([chosen.astype(np.int8).tobytes()], pa.binary())], ["words", "chosen"])
+
+    moved = label.copy()
+    for words, chosen in (lines.mapInArrow(count, "block long, keys binary, n binary").repartition("block")
+                          .mapInArrow(choose, "words binary, chosen binary").collect()):
+        moved[np.frombuffer(words, np.int32)] = np.frombuffer(chosen, np.int8)
+    return moved
+
+
+def _likelihood(table: np.ndarray) -> float:
+    return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
 
 
 def fit_class_model(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """Learns classes and transitions from ``docs`` (text), whose words ``counts`` holds."""
     texts = docs.count()
     least = _common_threshold(counts, COMMON_WORDS)
-    common = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words = [bytes(w) for w in common["word"]]
-    numbers = common["n"].to_numpy(dtype=float)
+    common = counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words = common["word"].to_pylist()
     top = counts.sparkSession.createDataFrame([(w,) for w in words[:ITEM_WORDS]], "word binary")
     ending = F.when(F.octet_length("word") > ENDING, F.expr(f"substring(word, -{ENDING}, {ENDING})")).otherwise(
         F.col("word"))
-    others = counts.join(F.broadcast(top), "word", "left_anti").groupBy(ending.alias("ending")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("types")).checkpoint()
-    largest = others.orderBy(F.desc("n"), "ending").limit(ITEMS - ITEM_WORDS - 2).collect()
-    tail = others.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
-
+    largest = (counts.join(F.broadcast(top), "word", "left_anti").groupBy(ending.alias("ending"))
+               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(ITEMS - ITEM_WORDS - 2).collect())
     first_ending = 2 + min(ITEM_WORDS, len(words))
     endings = {bytes(r["ending"]): first_ending + i for i, r in enumerate(largest)}
     items = first_ending + len(endings)
-    word_items = np.array([2 + i if i < ITEM_WORDS else endings.get(w[-ENDING:], REST) for i, w in enumerate(words)],
-                          dtype=np.int64)
-    mass, types = np.zeros(items), np.zeros(items)
-    mass[END], types[END] = texts, 1
-    mass[2:first_ending], types[2:first_ending] = numbers[:ITEM_WORDS], 1
-    mass[first_ending:], types[first_ending:] = [r["n"] for r in largest], [r["types"] for r in largest]
-    mass[REST], types[REST] = tail[0] - mass[first_ending:].sum(), tail[1] - types[first_ending:].sum()
-
-    model = ClassModel({w: i for i, w in enumerate(words)}, numbers, word_items, endings, np.zeros(items, np.int64),
-                       np.zeros((1, 1)), np.zeros(1), int(mass.sum()), int(types.sum()) if texts else 0, texts)
-    pairs = _pair_counts(docs, model, items)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = [w.as_py() for w in batch.column(0)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([np.array([_key(w) for w in rare], np.int64).tobytes()], pa.binary()),
+                 pa.array([np.array([endings.get(w[-ENDING:], REST) for w in rare], np.int16).tobytes()], pa.binary())],
+                ["keys", "units"])
+
+    rare = counts.where(F.col("n") < least).select("word").mapInArrow(keys, "keys binary, units binary").collect()
+    rare_keys = np.frombuffer(b"".join(r["keys"] for r in rare), np.int64)
+    order = np.argsort(rare_keys)
+    units = np.concatenate([
+        [END], [2 + i if i < ITEM_WORDS else endings.get(w[-ENDING:], REST) for i, w in enumerate(words)],
+        np.frombuffer(b"".join(r["units"] for r in rare), np.int16)[order]]).astype(np.int16)
+
+    model = ClassModel({w: i for i, w in enumerate(words)}, common["n"].to_numpy().astype(float), rare_keys[order],
+                       endings, np.zeros(items, np.int64), np.zeros(len(units), np.int8), np.zeros((1, 1)), np.zeros(1),
+                       0, len(units) if texts else 0, texts)
+    lines = _number_texts(docs, model).checkpoint()
     classes = min(CLASSES, items)
-    model.item_class = exchange_classes(pairs, classes, SWEEPS)
-    onehot = np.eye(classes)[model.item_class]
-    table = onehot.T @ pairs @ onehot
-    share = (mass @ onehot + 1) / (mass.sum() + classes)
+    model.ending_class = exchange_classes(_pair_counts(lines, units, items), classes, SWEEPS)
+    label = model.ending_class[units].astype(np.int8)
+    table = _pair_counts(lines, label, classes)
+    for _ in range(WORD_SWEEPS):
+        moved = _sweep(lines, label, table)
+        after = _pair_counts(lines, moved, classes)
+        if _likelihood(after) <= _likelihood(table):
+            break
+        label, table = moved, after
+    model.word_class = label
+    mass = table.sum(axis=0)  # every word and end token follows another once
+    model.tokens = int(mass.sum())
+    share = (mass + 1) / (mass.sum() + classes)
     model.transition = np.log10((table + PRIOR * share) / (table.sum(axis=1, keepdims=True) + PRIOR))
-    model.emission_base = np.log10(mass @ onehot + ADD * (types @ onehot + 1))
+    model.emission_base = np.log10(mass + ADD * (np.bincount(label, minlength=classes) + 1))
     model.emission_base[0] = np.log10(texts + ADD)  # the end token is the only member of its class
     return model
 
@@ -253,12 +395,13 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
             rows = []
             for text in batch.column(2):
                 words = words_of(text.as_py())
-                place, items = model.places(words)
-                path = np.concatenate([[0], model.item_class[items], [0]])
-                known = place[place >= 0]
+                numbers = model.numbers(words)
+                path = np.concatenate([[0], model.classes(words, numbers), [0]])
+                common = (numbers > 0) & (numbers <= len(model.words))
+                known = numbers[common] - 1
                 seen = log_counts[known].sum() + end
                 moves = model.transition[path[:-1], path[1:]].sum() - model.emission_base[path[1:]].sum()
-                others = Counter([words[i] for i in np.flatnonzero(place < 0)])
+                others = Counter([words[i] for i in np.flatnonzero(~common)])
                 rows.append((len(words) + 1, len(known) + (model.texts > 0), seen, moves,
                              [{"word": w, "n": n} for w, n in others.items()]))
             n, known, seen, moves, others = zip(*rows, strict=True) if rows else ((),) * 5
