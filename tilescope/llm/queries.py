@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilescope.llm import (byte_bpe, class_lm, conversations, decontaminate, line_dedup, main_text, neighbours, quality,
-                           simhash, web_archive)
+from tilescope.llm import (byte_bpe, class_lm, conversations, decontaminate, divergence, line_dedup, main_text, neighbours,
+                           quality, simhash, url_filter, web_archive, whitening)
 from tilescope.session import work_dir
 
 #: Distinct sites from which a line counts as boilerplate.
@@ -23,6 +23,14 @@ SHINGLE_WORDS = 3
 #: Score from which a text counts as good. Low, so that doubtful texts stay.
 QUALITY_THRESHOLD = 0.3
 NEIGHBOURS = 5
+#: Hosts and paths whose pages are wanted or not; the longest rule that fits decides.
+URL_RULES = [
+    url_filter.Rule("com", "/", url_filter.ALLOW),
+    url_filter.Rule("example.com", "/en/", url_filter.BLOCK),
+    url_filter.Rule("www.example.com", "/en/", url_filter.ALLOW),
+    url_filter.Rule("net", "/es/", url_filter.BLOCK),
+    url_filter.Rule("net", "/fr/", url_filter.BLOCK),
+]
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -109,3 +117,21 @@ def find_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def search_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The nearest others of every fiftieth vector: query_id, rank, vec_id, score."""
     return neighbours.nearest_vectors(table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, NEIGHBOURS)
+
+
+def whiten_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector along the leading directions of the table: vec_id, component, n,
+    deviation, whitened, explained, identity_error. Whole steps are compared, so a
+    constant added to all entries would change nothing."""
+    return whitening.whiten(table(spark, base, "embeddings"))
+
+
+def audit_source_vocabularies(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language, and the
+    terms that set it apart: lang, source, part, item, value, rank."""
+    return divergence.audit_sources(table(spark, base, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Every page allowed or blocked by its URL: page_id, host, path, rule, verdict, score."""
+    return url_filter.judge_urls(table(spark, base, "pages"), URL_RULES)
