@@ -6,7 +6,7 @@ vector that many rows repeat counts once.
 
 1. Distinct vectors are written in a compact form. Two passes over them give the
    exact sums of the entries, and then the covariance of the centred entries; each
-   task sends one sum for every pair of entries.
+   task sends one small matrix.
 2. ``leading_components`` takes the eigenvectors from that small matrix by spectrum
    slicing: the signs of an LDL^T factorisation of the shifted matrix count the
    eigenvalues above the shift, which isolates each leading one; Rayleigh quotient
@@ -23,11 +23,12 @@ and null ids are returned as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ from tilescope.session import ensure_checkpoint_dir
 STEPS = 64
 COMPONENTS = 16
 BOUND = 2.0 ** 46
+#: Tasks that add up the sums of all others.
+SUM_TASKS = 32
 #: Share of the whole variance from which a direction counts as one.
 LEAST_SHARE = 1e-11
 #: The smallest diagonal pivot against the largest other entry, as in Bunch and Parlett's factorisation.
@@ -159,22 +162,35 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
             yield length, np.frombuffer(joined, f"<i{width}").reshape(-1, length).astype(np.int64)
 
 
-def _summed(fit: DataFrame, measure, kind: str) -> dict[int, np.ndarray]:
-    """By length, the sum over all distinct vectors of what ``measure`` (length, steps) returns."""
+def _summed(fit: DataFrame, measure: Callable[[int, np.ndarray], np.ndarray], kind: type) -> dict[int, np.ndarray]:
+    """By length, the sum over all distinct vectors of what ``measure`` (length, steps)
+    returns. Each task hands on one sum, and a few tasks add these up."""
+    def rows(totals: dict[int, np.ndarray], place: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([place] * len(totals), pa.int32()), pa.array(totals.keys(), pa.int32()),
+             pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["place", "length", "total"])
+
+    def add(totals: dict[int, np.ndarray], length: int, part: np.ndarray) -> None:
+        totals[length] = totals[length] + part if length in totals else part
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for length, steps in _unpacked(batches):
-            part = measure(length, steps).ravel()
-            totals[length] = totals[length] + part if length in totals else part
-        for length, total in totals.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(total), length), pa.int32()), pa.array(np.arange(len(total)), pa.int64()),
-                 pa.array(total)], ["length", "cell", "value"])
+            add(totals, length, measure(length, steps).ravel())
+        yield rows(totals, TaskContext.get().partitionId() % SUM_TASKS)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for length, total in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
+                add(totals, length, np.frombuffer(total.as_py(), kind))
+        yield rows(totals, 0)
 
-    table = (fit.mapInArrow(run, f"length int, cell long, value {kind}").groupBy("length", "cell")
-             .agg(F.sum("value").alias("value")).toArrow().sort_by([("length", "ascending"), ("cell", "ascending")]))
-    lengths, values = table["length"].to_numpy(), table["value"].to_numpy()
-    return {int(length): values[lengths == length] for length in np.unique(lengths)}
+    sums: dict[int, np.ndarray] = {}
+    schema = "place int, length int, total binary"
+    for _, length, total in fit.mapInArrow(run, schema).repartition("place").mapInArrow(merge, schema).collect():
+        add(sums, length, np.frombuffer(total, kind))
+    return sums
 
 
 @dataclass
@@ -199,7 +215,7 @@ class Whitening:
 
 def fit_whitening(fit: DataFrame, components: int = COMPONENTS) -> dict[int, Whitening]:
     """Learns from the distinct vectors ``fit`` how to whiten each length."""
-    sums = _summed(fit, lambda _, steps: np.append(steps.sum(axis=0), len(steps)), "long")
+    sums = _summed(fit, lambda _, steps: np.append(steps.sum(axis=0), len(steps)), np.int64)
     means = {length: s[:-1] / s[-1] for length, s in sums.items()}
 
     def products(length: int, steps: np.ndarray) -> np.ndarray:
@@ -207,7 +223,7 @@ def fit_whitening(fit: DataFrame, components: int = COMPONENTS) -> dict[int, Whi
         return centred.T @ centred
 
     models = {}
-    for length, cells in _summed(fit, products, "double").items():
+    for length, cells in _summed(fit, products, float).items():
         n = int(sums[length][-1])
         covariance = cells.reshape(length, length) / n
         covariance = (covariance + covariance.T) / 2
@@ -221,7 +237,9 @@ def fit_whitening(fit: DataFrame, components: int = COMPONENTS) -> dict[int, Whi
         points = models[length].apply(steps)
         return np.vstack([points.T @ points, points.sum(axis=0)])
 
-    for length, cells in _summed(fit, whitened, "double").items():
+    for length, cells in _summed(fit, whitened, float).items():
+        if length not in models:
+            continue
         model = models[length]
         cells = cells.reshape(-1, len(model.explained)) / model.n
         covariance = cells[:-1] - np.outer(cells[-1], cells[-1])
