@@ -4,18 +4,21 @@ Each word belongs to one class, and a text's probability is the product, over
 its words and a final end token, of the transition from the class before and
 the word's emission from its own class.
 
-1. ``count_words`` counts every word of the training texts.
+1. ``count_words`` counts every word of the training texts. The ``COMMON_WORDS``
+   commonest ones go to every task. All other words stay in tables, so what the
+   driver and the tasks hold doesn't grow with the number of different words.
 2. First classes come from ``ITEMS`` units, the commonest words and the endings of
    all others: ``exchange_classes`` moves one unit at a time to the class that
    raises the likelihood of the units' neighbour counts most.
-3. Sweeps over all training words follow. Each word's neighbours are counted by
-   class in all training texts, and ``best_classes`` moves every word by the same
-   gain, until the likelihood no longer rises. Only words never seen in training
-   keep the class of their ending. Tasks and driver hold nine bytes for each
-   distinct word.
-4. ``score_documents`` scores whole texts. Up to ``COMMON_WORDS`` commonest words
-   go to every task with their counts; counts of all other words arrive by a
-   join, which no common word can skew.
+3. Sweeps over all common words and endings follow. Their neighbours are counted
+   by class in all training texts, and ``best_classes`` moves each by the same
+   gain, until the likelihood no longer rises.
+4. ``rare_classes`` does the same once for every other training word, where Spark
+   has brought its neighbour counts together. Only words never seen in training
+   keep the class of their ending.
+5. ``score_documents`` scores whole texts. Steps between common words are summed
+   where the text is read; for all others the words' counts and classes arrive by
+   joins, which no common word can skew.
 
 Transitions are smoothed with the classes' overall shares, and every class keeps
 a share for words never seen in training.
@@ -28,7 +31,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,14 +47,14 @@ ITEMS = 1024
 ITEM_WORDS = 700
 CLASSES = 48
 SWEEPS = 8
-#: Most sweeps over all training words.
+#: Most sweeps over the common words.
 WORD_SWEEPS = 5
 #: Words in a run of numbered texts.
 LINE_WORDS = 2_000_000
 #: Bytes of a word's ending.
 ENDING = 3
 #: Words that every task holds with their counts.
-COMMON_WORDS = 200_000
+COMMON_WORDS = 100_000
 #: Strength of the overall class shares in a transition.
 PRIOR = 5.0
 #: Added to every word count.
@@ -149,48 +151,35 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray
     return label
 
 
-def _key(word: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
-
-
 @dataclass
 class ClassModel:
-    """What every task needs. Each training word has a number: the end token 0,
-    the common words from 1 on, then all others in the order of their keys."""
-
-    words: dict[bytes, int]  # a common word's place in ``word_counts``
-    word_counts: np.ndarray
-    rare_keys: np.ndarray  # sorted hashes of all other training words
-    endings: dict[bytes, int]  # an ending's unit
-    ending_class: np.ndarray  # by unit, for words never seen in training
-    word_class: np.ndarray  # by number
+    """What every task needs. Units are the end token, the rest, endings of words and then
+    the common words, the commonest first; all other words share the unit of their ending."""
+
+    units: dict[bytes, int]  # by common word
+    endings: dict[bytes, int]
+    word_counts: np.ndarray  # of the common words
+    label: np.ndarray  # class by unit
     transition: np.ndarray  # log10 of class given the class before
     emission_base: np.ndarray  # log10 of a class's smoothed size
     tokens: int
     types: int
     texts: int
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Each word's number; -1 for words never seen in training."""
-        numbers = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words)) + 1
-        others = np.flatnonzero(numbers == 0)
-        if len(others):
-            numbers[others] = -1
-            if len(self.rare_keys):
-                keys = np.fromiter((_key(words[i]) for i in others), np.int64, len(others))
-                at = np.minimum(np.searchsorted(self.rare_keys, keys), len(self.rare_keys) - 1)
-                numbers[others] = np.where(self.rare_keys[at] == keys, at + 1 + len(self.words), -1)
-        return numbers
+    @property
+    def first_word(self) -> int:
+        return 2 + len(self.endings)
 
-    def classes(self, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
-        found = self.word_class[numbers].astype(np.int64)
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """Each word's unit."""
+        numbers = np.fromiter((self.units.get(w, -1) for w in words), np.int64, len(words))
         for i in np.flatnonzero(numbers < 0):
-            found[i] = self.ending_class[self.endings.get(words[i][-ENDING:], REST)]
-        return found
+            numbers[i] = self.endings.get(words[i][-ENDING:], REST)
+        return numbers
 
 
 def _number_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """``docs`` as long runs of word numbers (line binary), an end token around every text."""
+    """``docs`` as long runs of units (line binary), an end token around every text; written."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,11 +199,13 @@ def _number_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         if size:
             yield flush()
 
-    return _texts(docs).mapInArrow(run, "line binary")
+    lines = _texts(docs).mapInArrow(run, "line binary").checkpoint()
+    shared.destroy()
+    return lines
 
 
 def _pair_counts(lines: DataFrame, group: np.ndarray, groups: int) -> np.ndarray:
-    """How often each group of words follows each other; ``group`` is by word number."""
+    """How often each group of words follows each other; ``group`` is by unit."""
     shared = lines.sparkSession.sparkContext.broadcast(group)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,6 +218,7 @@ def _pair_counts(lines: DataFrame, group: np.ndarray, groups: int) -> np.ndarray
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
     rows = lines.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     table = np.zeros(groups * groups)
     table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return table.reshape(groups, groups)
@@ -263,9 +255,9 @@ def best_classes(keys: np.ndarray, counts: np.ndarray, label: np.ndarray,
         row = np.arange(len(cell))
         gain[row, own] = plain[cell, own] - _xlogx(np.maximum(around[cell, own] - n[:, 0], 0))
         gain = np.add.reduceat(gain, at, axis=0)
-        total = np.add.reduceat(n[:, 0] * (cell < classes), at)
+        totals = [np.add.reduceat(n[:, 0] * side, at) for side in (cell < classes, cell >= classes)]
         row = np.arange(len(old))
-        for size in sizes:
+        for size, total in zip(sizes, totals, strict=True):
             loss = _xlogx(size + total[:, None]) - _xlogx(size)
             loss[row, old] = _xlogx(size[old]) - _xlogx(np.maximum(size[old] - total, 0))
             gain -= loss
@@ -278,7 +270,7 @@ def best_classes(keys: np.ndarray, counts: np.ndarray, label: np.ndarray,
 
 
 def _sweep(lines: DataFrame, label: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Every training word's best class, given the classes ``label`` of all words."""
+    """Every unit's best class, given the classes ``label`` of all units."""
     spark, classes = lines.sparkSession, len(table)
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast((label, table))
@@ -313,6 +305,7 @@ def _sweep(lines: DataFrame, label: np.ndarray, table: np.ndarray) -> np.ndarray
     for words, chosen in (lines.mapInArrow(count, "block long, keys binary, n binary").repartition("block")
                           .mapInArrow(choose, "words binary, chosen binary").collect()):
         moved[np.frombuffer(words, np.int32)] = np.frombuffer(chosen, np.int8)
+    shared.destroy()
     return moved
 
 
@@ -320,8 +313,63 @@ def _likelihood(table: np.ndarray) -> float:
     return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
 
 
-def fit_class_model(docs: DataFrame, counts: DataFrame) -> ClassModel:
-    """Learns classes and transitions from ``docs`` (text), whose words ``counts`` holds."""
+def rare_classes(docs: DataFrame, model: ClassModel, table: np.ndarray) -> DataFrame:
+    """The training words without a unit of their own: (word, n, class, cells). ``cells`` holds
+    how often each class stands before the word, and each class of a common word after it."""
+    classes, first_word = len(table), model.first_word
+    shared = docs.sparkSession.sparkContext.broadcast((model, table))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, found = shared.value[0], Counter()
+
+        def flush() -> pa.RecordBatch:
+            words, cells = zip(*found, strict=True) if found else ((), ())
+            batch = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(cells, pa.int32()),
+                                                pa.array(found.values(), pa.int64())], ["word", "cell", "n"])
+            found.clear()
+            return batch
+
+        for batch in batches:
+            for text in batch.column(0):
+                words = words_of(text.as_py())
+                units = np.concatenate([[END], model.numbers(words), [END]])
+                path = model.label[units].tolist()
+                rare = (units > END) & (units < first_word)
+                found.update((words[i - 1], classes + path[i - 1]) for i in np.flatnonzero(rare))
+                found.update((words[i - 1], path[i + 1]) for i in np.flatnonzero(rare[:-1] & ~rare[1:]))
+                if len(found) > COUNTER_WORDS:
+                    yield flush()
+        yield flush()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, table = shared.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words, cells = batch.column(0).to_pylist(), batch.column(2)
+            entries = cells.flatten()
+            own = model.label[[model.endings.get(w[-ENDING:], REST) for w in words]]
+            place = np.repeat(np.arange(len(words)), cells.value_lengths().to_numpy())
+            keys = place * 2 * classes + entries.field("cell").to_numpy()
+            _, chosen = best_classes(keys, entries.field("n").to_numpy(), own, table)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(chosen, pa.int32()), cells],
+                                             ["word", "n", "class", "cells"])
+
+    cells = "cells array<struct<cell: int, n: bigint>>"
+    around = (_texts(docs).mapInArrow(count, "word binary, cell int, n long").groupBy("word", "cell")
+              .agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells")))
+    # Every word has a class before it, so these sums are the words' counts.
+    before = F.filter("cells", lambda c: c["cell"] >= classes)
+    total = F.aggregate(before, F.lit(0).cast("long"), lambda sum_, c: sum_ + c["n"])
+    rare = around.select("word", total.alias("n"), "cells").mapInArrow(
+        choose, f"word binary, n long, class int, {cells}").checkpoint()
+    shared.destroy()
+    return rare
+
+
+def fit_class_model(docs: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Learns classes and transitions from ``docs`` (text), whose words ``counts`` holds:
+    the model and the table of rare words, see ``rare_classes``."""
     texts = docs.count()
     least = _common_threshold(counts, COMMON_WORDS)
     common = counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
@@ -331,32 +379,17 @@ def fit_class_model(docs: DataFrame, counts: DataFrame) -> ClassModel:
         F.col("word"))
     largest = (counts.join(F.broadcast(top), "word", "left_anti").groupBy(ending.alias("ending"))
                .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(ITEMS - ITEM_WORDS - 2).collect())
-    first_ending = 2 + min(ITEM_WORDS, len(words))
-    endings = {bytes(r["ending"]): first_ending + i for i, r in enumerate(largest)}
-    items = first_ending + len(endings)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare = [w.as_py() for w in batch.column(0)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([np.array([_key(w) for w in rare], np.int64).tobytes()], pa.binary()),
-                 pa.array([np.array([endings.get(w[-ENDING:], REST) for w in rare], np.int16).tobytes()], pa.binary())],
-                ["keys", "units"])
-
-    rare = counts.where(F.col("n") < least).select("word").mapInArrow(keys, "keys binary, units binary").collect()
-    rare_keys = np.frombuffer(b"".join(r["keys"] for r in rare), np.int64)
-    order = np.argsort(rare_keys)
-    units = np.concatenate([
-        [END], [2 + i if i < ITEM_WORDS else endings.get(w[-ENDING:], REST) for i, w in enumerate(words)],
-        np.frombuffer(b"".join(r["units"] for r in rare), np.int16)[order]]).astype(np.int16)
-
-    model = ClassModel({w: i for i, w in enumerate(words)}, common["n"].to_numpy().astype(float), rare_keys[order],
-                       endings, np.zeros(items, np.int64), np.zeros(len(units), np.int8), np.zeros((1, 1)), np.zeros(1),
-                       0, len(units) if texts else 0, texts)
-    lines = _number_texts(docs, model).checkpoint()
+    endings = {bytes(r["ending"]): 2 + i for i, r in enumerate(largest)}
+    first_word = 2 + len(endings)
+    items = first_word + min(ITEM_WORDS, len(words))
+    # Common words beyond the first ones start with their ending.
+    start = np.concatenate([np.arange(items), [endings.get(w[-ENDING:], REST) for w in words[ITEM_WORDS:]]]).astype(np.int64)
+
+    model = ClassModel({w: first_word + i for i, w in enumerate(words)}, endings, common["n"].to_numpy().astype(float),
+                       np.zeros(len(start), np.int8), np.zeros((1, 1)), np.zeros(1), 0, 0, texts)
+    lines = _number_texts(docs, model)
     classes = min(CLASSES, items)
-    model.ending_class = exchange_classes(_pair_counts(lines, units, items), classes, SWEEPS)
-    label = model.ending_class[units].astype(np.int8)
+    label = exchange_classes(_pair_counts(lines, start, items), classes, SWEEPS)[start].astype(np.int8)
     table = _pair_counts(lines, label, classes)
     for _ in range(WORD_SWEEPS):
         moved = _sweep(lines, label, table)
@@ -364,14 +397,35 @@ def fit_class_model(docs: DataFrame, counts: DataFrame) -> ClassModel:
         if _likelihood(after) <= _likelihood(table):
             break
         label, table = moved, after
-    model.word_class = label
-    mass = table.sum(axis=0)  # every word and end token follows another once
-    model.tokens = int(mass.sum())
+    model.label = label
+
+    rare = rare_classes(docs, model, table)
+    # Steps between common words come from the lines, all others from the rare words' neighbours.
+    apart = label.astype(np.int64)
+    apart[REST:first_word] = classes
+    table = _pair_counts(lines, apart, classes + 1)[:classes, :classes]
+    members = np.bincount(label[[END, *range(first_word, len(label))]], minlength=classes)
+    mass = np.bincount(label[first_word:], model.word_counts, classes)
+    mass[0] = texts
+    for row in rare.groupBy("class").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect():
+        members[row["class"]] += row["words"]
+        mass[row["class"]] += row["n"]
+    for own, cell, n in (rare.select("class", F.inline("cells")).groupBy("class", "cell").agg(F.sum("n")).collect()):
+        table[(own, cell) if cell < classes else (cell - classes, own)] += n
+    model.tokens, model.types = int(mass.sum()), int(members.sum()) if texts else 0
     share = (mass + 1) / (mass.sum() + classes)
     model.transition = np.log10((table + PRIOR * share) / (table.sum(axis=1, keepdims=True) + PRIOR))
-    model.emission_base = np.log10(mass + ADD * (np.bincount(label, minlength=classes) + 1))
+    model.emission_base = np.log10(mass + ADD * (members + 1))
     model.emission_base[0] = np.log10(texts + ADD)  # the end token is the only member of its class
-    return model
+    return model, rare
+
+
+def _with_class(steps: DataFrame, rare: DataFrame, side: str) -> DataFrame:
+    """``steps`` with the learned class of the word on that side, where a rare word stands there."""
+    word, own = f"{side}_word", f"{side}_class"
+    learned = rare.select(F.col("word").alias(word), F.col("class").alias("_learned"), F.col("n").alias(f"{side}_n"))
+    joined = steps.where(F.col(word).isNotNull()).join(learned, word, "left").withColumn(own, F.coalesce("_learned", own))
+    return joined.drop("_learned").unionByName(steps.where(F.col(word).isNull()), allowMissingColumns=True)
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -379,51 +433,61 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     ``learn`` holds: (doc_id, learned, n_tokens, n_known, train_tokens,
     base_score, score, perplexity). ``base_score`` is the log10 probability by
     word counts alone, ``score`` the model's."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     learned = F.coalesce(learn, F.lit(False))
     training = docs.where(learned)
     counts = count_words(training).checkpoint()
-    model = fit_class_model(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
+    model, rare = fit_class_model(training, counts)
+    shared = spark.sparkContext.broadcast(model)
+    step = pa.struct([("before_word", pa.binary()), ("before_class", pa.int32()), ("after_word", pa.binary()),
+                      ("after_class", pa.int32()), ("times", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         log_counts = np.log10(model.word_counts + ADD)
         end = np.log10(model.texts + ADD)
+        moves = model.transition - model.emission_base
         for batch in batches:
             rows = []
             for text in batch.column(2):
                 words = words_of(text.as_py())
-                numbers = model.numbers(words)
-                path = np.concatenate([[0], model.classes(words, numbers), [0]])
-                common = (numbers > 0) & (numbers <= len(model.words))
-                known = numbers[common] - 1
-                seen = log_counts[known].sum() + end
-                moves = model.transition[path[:-1], path[1:]].sum() - model.emission_base[path[1:]].sum()
-                others = Counter([words[i] for i in np.flatnonzero(~common)])
-                rows.append((len(words) + 1, len(known) + (model.texts > 0), seen, moves,
-                             [{"word": w, "n": n} for w, n in others.items()]))
-            n, known, seen, moves, others = zip(*rows, strict=True) if rows else ((),) * 5
+                units = np.concatenate([[END], model.numbers(words), [END]])
+                path = model.label[units].astype(np.int64)
+                seen = units[units >= model.first_word] - model.first_word
+                other = (units > END) & (units < model.first_word)
+                apart = other[:-1] | other[1:]
+                steps = Counter((words[i - 1] if other[i] else None, path[i], words[i] if other[i + 1] else None, path[i + 1])
+                                for i in np.flatnonzero(apart))
+                rows.append((len(words) + 1, len(seen) + (model.texts > 0), log_counts[seen].sum() + end,
+                             moves[path[:-1][~apart], path[1:][~apart]].sum(),
+                             [dict(zip(step.names, (*s, times), strict=True)) for s, times in steps.items()]))
+            n, known, seen, moved, steps = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(seen, pa.float64()), pa.array(moves, pa.float64()), pa.array(others, rare)],
-                ["doc_id", "learned", "n_tokens", "known", "seen", "moves", "rare"])
+                 pa.array(seen, pa.float64()), pa.array(moved, pa.float64()), pa.array(steps, pa.list_(step))],
+                ["doc_id", "learned", "n_tokens", "known", "seen", "moves", "steps"])
 
     scored = docs.select("doc_id", learned.alias("learned"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, learned boolean, n_tokens long, known long, seen double, moves double, "
-             "rare array<struct<word: binary, n: long>>").checkpoint()
+             "steps array<struct<before_word: binary, before_class: int, after_word: binary, after_class: int, "
+             "times: long>>").checkpoint()
+    shared.destroy()
     # Row numbers are stable: they count rows of the checkpointed partitions.
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    tail = (scored.select("row", F.inline("rare")).withColumnRenamed("n", "times")
-            .join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADD)).alias("tail"),
-                                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("tail_known")))
+    moves = model.transition - model.emission_base
+    table = spark.createDataFrame([(i, j, float(m)) for i, row in enumerate(moves) for j, m in enumerate(row)],
+                                  "before_class int, after_class int, move double")
+    steps = _with_class(_with_class(scored.select("row", F.inline("steps")), rare, "before").drop("before_n"), rare, "after")
+    counted = F.when(F.col("after_word").isNotNull(), F.log10(F.coalesce("after_n", F.lit(0)) + ADD)).otherwise(0.0)
+    tail = steps.join(F.broadcast(table), ["before_class", "after_class"]).groupBy("row").agg(
+        F.sum(F.col("times") * counted).alias("tail"), F.sum(F.col("times") * F.col("move")).alias("tail_moves"),
+        F.sum(F.when(F.col("after_n") > 0, F.col("times")).otherwise(0)).alias("tail_known"))
     numerators = F.col("seen") + F.coalesce("tail", F.lit(0.0))
     size = float(np.log10(model.tokens + ADD * (model.types + 1)))
-    return scored.drop("rare").join(tail, "row", "left").select(
+    return scored.drop("steps").join(tail, "row", "left").select(
         "doc_id", "learned", "n_tokens", (F.col("known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (numerators - F.col("n_tokens") * F.lit(size)).alias("base_score"),
-        (numerators + F.col("moves")).alias("score"),
+        (numerators + F.col("moves") + F.coalesce("tail_moves", F.lit(0.0))).alias("score"),
     ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
