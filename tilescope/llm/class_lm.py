@@ -60,7 +60,9 @@ PRIOR = 5.0
 #: Added to every word count.
 ADD = 0.5
 #: Different words that a task counts before it hands them on.
-COUNTER_WORDS = 300_000
+COUNTER_WORDS = 200_000
+#: Texts that are scored before they are handed on.
+SCORED_TEXTS = 500
 END, REST = 0, 1
 
 
@@ -440,16 +442,16 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     counts = count_words(training).checkpoint()
     model, rare = fit_class_model(training, counts)
     shared = spark.sparkContext.broadcast(model)
-    step = pa.struct([("before_word", pa.binary()), ("before_class", pa.int32()), ("after_word", pa.binary()),
-                      ("after_class", pa.int32()), ("times", pa.int64())])
+    kinds = {"before_word": pa.binary(), "before_class": pa.int32(), "after_word": pa.binary(), "after_class": pa.int32(),
+             "times": pa.int64()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         log_counts = np.log10(model.word_counts + ADD)
         end = np.log10(model.texts + ADD)
         moves = model.transition - model.emission_base
-        for batch in batches:
-            rows = []
+        for batch in (b.slice(i, SCORED_TEXTS) for b in batches for i in range(0, b.num_rows, SCORED_TEXTS)):
+            rows, steps, offsets = [], [[] for _ in kinds], [0]
             for text in batch.column(2):
                 words = words_of(text.as_py())
                 units = np.concatenate([[END], model.numbers(words), [END]])
@@ -457,15 +459,19 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 seen = units[units >= model.first_word] - model.first_word
                 other = (units > END) & (units < model.first_word)
                 apart = other[:-1] | other[1:]
-                steps = Counter((words[i - 1] if other[i] else None, path[i], words[i] if other[i + 1] else None, path[i + 1])
+                found = Counter((words[i - 1] if other[i] else None, path[i], words[i] if other[i + 1] else None, path[i + 1])
                                 for i in np.flatnonzero(apart))
+                for column, values in zip(steps, [*zip(*found, strict=True), found.values()] if found else [], strict=False):
+                    column.extend(values)
+                offsets.append(len(steps[0]))
                 rows.append((len(words) + 1, len(seen) + (model.texts > 0), log_counts[seen].sum() + end,
-                             moves[path[:-1][~apart], path[1:][~apart]].sum(),
-                             [dict(zip(step.names, (*s, times), strict=True)) for s, times in steps.items()]))
-            n, known, seen, moved, steps = zip(*rows, strict=True) if rows else ((),) * 5
+                             moves[path[:-1][~apart], path[1:][~apart]].sum()))
+            arrays = [pa.array(c, kind) for c, kind in zip(steps, kinds.values(), strict=True)]
+            n, known, seen, moved = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(seen, pa.float64()), pa.array(moved, pa.float64()), pa.array(steps, pa.list_(step))],
+                 pa.array(seen, pa.float64()), pa.array(moved, pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(arrays, list(kinds)))],
                 ["doc_id", "learned", "n_tokens", "known", "seen", "moves", "steps"])
 
     scored = docs.select("doc_id", learned.alias("learned"), F.col("text").cast("string")).mapInArrow(
