@@ -1,4 +1,4 @@
-"""Matching points to map areas given as boxes.
+"""Matching points, or boxes, to map areas given as boxes.
 
 Spark has no range join, and comparing every row with every area would be a
 nested-loop join. Instead each area is expanded to the grid cells (1 degree
@@ -62,3 +62,33 @@ def match_areas(points: DataFrame, areas: DataFrame, lat: str = "latitude", lon:
               & (y >= F.col("min_lat")) & (y <= F.col("max_lat")))
     joined = located.join(checked_broadcast(cells), ["_cx", "_cy"]).where(inside)
     return joined.drop("_cx", "_cy", "min_lon", "min_lat", "max_lon", "max_lat")
+
+
+#: Overlaps below this share of a box are rounding, not area.
+LEAST_SHARE = 1e-9
+
+
+def share_among_areas(boxes: DataFrame, areas: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Each row of ``boxes`` (west, south, east, north, in degrees) once per area that
+    covers part of it, with ``area_id`` and the ``share`` of the box that is covered.
+    Overlapping areas each get their full share; boxes without extent have none.
+
+    A box looks up the grid cells it touches. A pair that meets in several cells is
+    kept only in the cell with the south-west corner of the overlap.
+    """
+    usable = usable_areas(areas)
+    # Cells beyond all areas need no look-up, however large a box is.
+    reach = usable.agg(F.min("min_lon"), F.min("min_lat"), F.max("max_lon"), F.max("max_lat")).first()
+    west, south, east, north = [F.lit(v).cast("double") for v in reach]
+    near = boxes.where((F.col("west") < F.col("east")) & (F.col("south") < F.col("north"))
+                       & (F.col("west") < east) & (F.col("east") > west) & (F.col("south") < north) & (F.col("north") > south))
+    near = (near.withColumn("_cx", F.explode(F.sequence(_cell(F.greatest("west", west), cell), _cell(F.least("east", east), cell))))
+            .withColumn("_cy", F.explode(F.sequence(_cell(F.greatest("south", south), cell), _cell(F.least("north", north), cell)))))
+    cells = area_cells(areas, cell).select("_cx", "_cy", "area_id", "min_lon", "min_lat", "max_lon", "max_lat")
+    left, bottom = F.greatest("west", "min_lon"), F.greatest("south", "min_lat")
+    width, height = F.least("east", "max_lon") - left, F.least("north", "max_lat") - bottom
+    share = F.when((width > 0) & (height > 0), width * height / ((F.col("east") - F.col("west")) * (F.col("north") - F.col("south"))))
+    return (near.join(checked_broadcast(cells), ["_cx", "_cy"])
+            .where((F.col("_cx") == _cell(left, cell)) & (F.col("_cy") == _cell(bottom, cell)))
+            .withColumn("share", share).where(F.col("share") >= LEAST_SHARE)
+            .select(*boxes.columns, "area_id", "share"))

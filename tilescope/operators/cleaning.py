@@ -12,9 +12,12 @@ The steps, in order, for every slice at once:
 Everything is one lazy plan. Whether a row passes steps 3 and 4 depends only on the
 row itself and on a few numbers of its slice. Those come from a first pass over
 distinct rows in which a digest stands for the polygon text, so that texts of up to
-tens of KB are not shuffled for them. They are broadcast (one row per slice) and
-applied to the rows as they are read; only rows that pass are then collapsed, with
-a map-side partial step. Later filters reach below that last shuffle, too.
+tens of KB are not shuffled for them, and are broadcast (one row per slice).
+
+Results without polygon texts (``kept_where``) are filtered from those same distinct
+rows, which are shuffled once. Results with texts (``kept``) apply the numbers to the
+rows as they are read; only rows that pass are then collapsed, with a map-side partial
+step. Later filters reach below that last shuffle, too.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ COPIES = "_copies"
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct data row, with ``_copies``: how often it occurred."""
-    return rows.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
+    """One row per distinct row, with ``_copies``: how often it occurred."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
 def _all_present(cols: list[str]) -> Column:
@@ -103,6 +106,18 @@ class Cleaning:
     limits: DataFrame          # sigma_limits(after_null)
     measures: tuple[str, ...]
 
+    def kept_where(self, also: Column | None = None) -> DataFrame:
+        """The trusted rows with a digest for the tile text, and the plan's details.
+
+        ``also`` is tested in one condition with the limits. A filter of its own would
+        be moved below the shuffle that collapses copies, which could then no longer be
+        shared with the limits.
+        """
+        passes = within_limits(list(self.measures))
+        if also is not None:
+            passes = F.when(passes, also).otherwise(F.lit(False))
+        return self.limited.where(passes).select(*self.after_null.columns)
+
     @property
     def complete(self) -> DataFrame:
         """Rows passing the null step, with tile texts; copies included."""
@@ -133,20 +148,23 @@ class Cleaning:
 
 
 def plan_cleaning(rows: DataFrame, measures: list[str] = MEASURES, k: float = SIGMA_K,
-                  period: Period | None = DEFAULT_PERIOD) -> Cleaning:
+                  period: Period | None = DEFAULT_PERIOD, details: dict[str, Column] | None = None) -> Cleaning:
     """Build the cleaning plan over ``rows`` (data columns; landing columns are
-    ignored). ``period=None`` keeps every slice."""
+    ignored). ``period=None`` keeps every slice. ``details`` are columns read from the
+    tile text before a digest takes its place, for ``kept_where``."""
     if period is not None:
         rows = rows.where(in_period(period))
     rows = rows.select(*DATA_COLUMNS)
-    distinct_rows = collapse_copies(rows.withColumn("tile", tile_digest()))
+    details = details or {}
+    digested = [tile_digest().alias(c) if c == "tile" else F.col(c) for c in DATA_COLUMNS]
+    distinct_rows = collapse_copies(rows.select(*digested, *[c.alias(name) for name, c in details.items()]))
     flags = optional_flags(rows)
     # One condition that reads the slice's flags, so the optimizer keeps it
     # above the flags join: the accounts and the sigmas then read the same
     # de-duplicated rows.
     passes = F.when(F.col(f"has_{OPTIONAL[0]}").isNotNull(), null_step_condition()).otherwise(F.lit(False))
     after_null = (distinct_rows.join(F.broadcast(flags), SLICE)
-                  .where(passes).select(*DATA_COLUMNS))
+                  .where(passes).select(*DATA_COLUMNS, *details))
     limits = sigma_limits(after_null, measures, k)
     return Cleaning(rows, distinct_rows, flags, after_null, limits, tuple(measures))
 

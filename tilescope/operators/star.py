@@ -34,11 +34,11 @@ def clip_to_box(trusted: DataFrame, box: Box = DEFAULT_BOX, period: Period = DEF
     return to_delivery_columns(located.where(in_box(box=box)), period)
 
 
-def to_delivery_columns(located: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Located trusted rows with delivery names and the type and period keys."""
+def to_delivery_columns(located: DataFrame, period: Period = DEFAULT_PERIOD, *details: str) -> DataFrame:
+    """Located trusted rows with delivery names, the type and period keys and any ``details``."""
     renamed = [F.col(old).alias(new) for old, new in DELIVERY_NAMES]
     return located.select(F.col("quadkey").alias("quadrante"), "tile", "latitude", "longitude",
-                          *renamed, type_id().alias("id_Tipo"), period_id(period).alias("id_Periodo"))
+                          *renamed, type_id().alias("id_Tipo"), period_id(period).alias("id_Periodo"), *details)
 
 
 def dense_ids(pairs: DataFrame, keys: list[str], name: str,

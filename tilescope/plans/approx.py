@@ -31,7 +31,7 @@ FROM current_rows GROUP BY ALL"""
 def approx_speed_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Per slice of trusted rows and p: download and upload quantiles with
     rank error at most n / accuracy, and the slice's row count."""
-    t = trusted_rows(spark, base)
+    t = trusted_rows(spark, base, texts=False)
     agg = t.groupBy(*SLICE).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("avg_d_kbps", QUANTILES, accuracy).alias("_d"),

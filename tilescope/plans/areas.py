@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_PERIOD, NETWORK_TYPES
+from tilescope.functions.geo import outline_box
 from tilescope.functions.stats import ratio
-from tilescope.operators.areas import match_areas
-from tilescope.plans.delivery import clipped_rows
+from tilescope.operators.areas import match_areas, share_among_areas
+from tilescope.plans.delivery import clipped_rows, resolved_rows
 from tilescope.plans.sql import CLIPPED_CTES
 from tilescope.sources.tables import read_table
 
@@ -212,3 +213,105 @@ c AS (SELECT state_code, id_Tipo, id_Periodo, count(*) AS areas, CAST(sum(n) AS
         CAST(coalesce(sum(n) FILTER (d IS NULL), 0) AS BIGINT) AS unmeasured_population
       FROM g GROUP BY ALL)
 SELECT *, slow_population::DOUBLE / nullif(population - unmeasured_population, 0) AS slow_share FROM c"""
+
+
+def shared_tests(clipped: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per area, network type and quarter: tiles, tests and test-weighted measures, each
+    tile (column ``box``) counted by the share of it that the area covers. Rows are
+    summed per tile box first, so a recurring tile meets the areas once."""
+    box = ["west", "south", "east", "north"]
+    totals = (clipped.where("box.complete").select("box.*", *SLICE_KEYS, "testes", "media_download", "media_upload", "media_latencia")
+              .groupBy(*box, *SLICE_KEYS).agg(
+                  F.count(F.lit(1)).alias("rows"), F.sum("testes").alias("testes"),
+                  *[F.sum(F.col(c).cast("double") * F.col("testes")).alias(c)
+                    for c in ("media_download", "media_upload", "media_latencia")]))
+
+    def shared(column: str) -> F.Column:
+        return F.sum(F.col("share") * F.col(column))
+
+    return share_among_areas(totals, areas).groupBy("area_id", *SLICE_KEYS).agg(
+        shared("rows").alias("tiles"), shared("testes").alias("tests"),
+        *[F.try_divide(shared(c), shared("testes")).alias(name)
+          for c, name in (("media_download", "download_kbps"), ("media_upload", "upload_kbps"), ("media_latencia", "latency_ms"))])
+
+
+def area_test_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered tiles shared among map areas by how much of each tile an area covers,
+    so that tiles on a border are cut instead of counted whole on one side."""
+    clipped = clipped_rows(spark, base, texts=False, details={"box": outline_box()})
+    return shared_tests(clipped, read_table(spark, base, "map_areas"))
+
+
+AREA_TEST_SHARES_SQL = f"""WITH {CLIPPED_CTES},
+v AS (SELECT *, list_transform(string_split(regexp_replace(substr(tile, instr(tile, '((')), '[()]', '', 'g'), ','),
+        lambda p: list_transform(regexp_split_to_array(trim(p), ' +'), lambda w: TRY_CAST(w AS DOUBLE))) AS points FROM clipped),
+b AS (SELECT *, list_min(list_transform(points, lambda p: p[1])) AS w, list_max(list_transform(points, lambda p: p[1])) AS e,
+        list_min(list_transform(points, lambda p: p[2])) AS s, list_max(list_transform(points, lambda p: p[2])) AS n
+      FROM v WHERE len(list_filter(points, lambda p: len(p) <> 2 OR p[1] IS NULL OR p[2] IS NULL)) = 0),
+o AS (SELECT b.*, a.area_id, greatest(0, least(e, max_lon) - greatest(w, min_lon)) * greatest(0, least(n, max_lat) - greatest(s, min_lat))
+        / ((e - w) * (n - s)) AS share
+      FROM b JOIN map_areas a ON w < e AND s < n AND min_lon <= max_lon AND min_lat <= max_lat
+        AND w < max_lon AND e > min_lon AND s < max_lat AND n > min_lat)
+SELECT area_id, id_Tipo, id_Periodo, sum(share) AS tiles, sum(share * testes) AS tests,
+       sum(share * testes * media_download) / nullif(sum(share * testes), 0) AS download_kbps,
+       sum(share * testes * media_upload) / nullif(sum(share * testes), 0) AS upload_kbps,
+       sum(share * testes * media_latencia) / nullif(sum(share * testes), 0) AS latency_ms
+FROM o WHERE share >= 1e-9 GROUP BY ALL"""
+
+
+def point_states(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """(latitude, longitude, states) of the distinct ``points`` in at least one area."""
+    matched = match_areas(points.select(*POINT).distinct(), areas, area_cols=["state_code"])
+    return matched.groupBy(*POINT).agg(F.collect_set("state_code").alias("states"))
+
+
+def with_all_totals(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """``rows`` (clipped rows with tipo, ano and quadrimestre) summarised for every
+    combination of network type or all, quarter, year or the whole period, and state or
+    all. A row takes part once in totals over states and once in each of its states, or in
+    the null state if it has none; ``all_states`` tells the two kinds of null apart.
+
+    Rows are first summed per location, so the combinations multiply far fewer rows.
+    """
+    dims = ["tipo", "ano", "quadrimestre"]
+    per_location = rows.groupBy(*dims, "quadrante", *POINT).agg(
+        F.count(F.lit(1)).alias("tiles"), F.sum("testes").alias("tests"),
+        *[F.sum(F.col(c).cast("double") * F.col("testes")).alias(c)
+          for c in ("media_download", "media_upload", "media_latencia")])
+    place = F.struct(F.lit(True).alias("all_states"), F.lit(None).cast("string").alias("state_code"))
+    none = F.array(F.lit(None).cast("string"))
+    within = F.transform(F.coalesce("states", none), lambda s: F.struct(F.lit(False).alias("all_states"), s.alias("state_code")))
+    placed = (per_location.join(point_states(per_location, areas), POINT, "left")
+              .withColumn("place", F.explode(F.concat(F.array(place), within)))
+              .select(*dims, "quadrante", "place.*", "tiles", "tests", "media_download", "media_upload", "media_latencia"))
+    fixed = ["all_states", "state_code"]
+    sets = [[*network, *time, *fixed] for network in (["tipo"], []) for time in (["ano", "quadrimestre"], ["ano"], [])]
+    grouped = placed.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in [*dims, *fixed]])
+    return grouped.agg(
+        F.sum("tiles").alias("tiles"), F.count_distinct("quadrante").alias("locations"), F.sum("tests").alias("tests"),
+        _weighted("media_download").alias("download_kbps"), _weighted("media_upload").alias("upload_kbps"),
+        _weighted("media_latencia").alias("latency_ms")).select(
+            *dims, "state_code", "all_states", "tiles", "locations", "tests", "download_kbps", "upload_kbps", "latency_ms")
+
+
+def dashboard_totals(spark: SparkSession, base: str) -> DataFrame:
+    """All figures of the dashboard in one table: by network type, quarter, year and
+    state, with every subtotal and the grand total."""
+    rows = resolved_rows(spark, clipped_rows(spark, base, texts=False))
+    return with_all_totals(rows, read_table(spark, base, "map_areas"))
+
+
+DASHBOARD_TOTALS_SQL = f"""WITH {CLIPPED_CTES},
+r AS (SELECT *, row_number() OVER () AS rid, CASE id_Tipo WHEN 1 THEN 'fixed' ELSE 'mobile' END AS tipo,
+        CAST(2022 + (id_Periodo - 1) // 4 AS VARCHAR) AS ano, CAST((id_Periodo - 1) % 4 + 1 AS INT) AS quadrimestre FROM clipped),
+a AS (SELECT DISTINCT rid, state_code FROM r JOIN map_areas ON longitude::DOUBLE BETWEEN min_lon AND max_lon
+        AND latitude::DOUBLE BETWEEN min_lat AND max_lat),
+p AS (SELECT r.*, false AS all_states, a.state_code FROM r LEFT JOIN a USING (rid)
+      UNION ALL SELECT r.*, true, NULL FROM r)
+SELECT tipo, ano, quadrimestre, state_code, all_states, count(*) AS tiles, count(DISTINCT quadrante) AS locations,
+       CAST(sum(testes) AS BIGINT) AS tests, sum(media_download::DOUBLE * testes) / nullif(sum(testes), 0) AS download_kbps,
+       sum(media_upload::DOUBLE * testes) / nullif(sum(testes), 0) AS upload_kbps,
+       sum(media_latencia::DOUBLE * testes) / nullif(sum(testes), 0) AS latency_ms
+FROM p GROUP BY GROUPING SETS ((tipo, ano, quadrimestre, all_states, state_code), (tipo, ano, all_states, state_code),
+  (tipo, all_states, state_code), (ano, quadrimestre, all_states, state_code), (ano, all_states, state_code),
+  (all_states, state_code))"""

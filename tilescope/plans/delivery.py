@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilescope.config import DEFAULT_BOX, DEFAULT_PERIOD, INTENDED, LITERAL, Box, Period
-from tilescope.functions.geo import in_box, tile_digest, tile_latitude, tile_longitude
+from tilescope.functions.geo import in_box, tile_latitude, tile_longitude
 from tilescope.functions.stats import weighted_mean
 from tilescope.operators.star import (
     Star,
@@ -66,28 +66,36 @@ FROM (SELECT DISTINCT tile FROM perf_tiles WHERE tile IS NOT NULL)"""
 
 
 def located_rows(current: DataFrame, profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
-                 texts: bool = True) -> DataFrame:
-    """Trusted rows of ``current`` (current data rows) with their coordinates.
+                 texts: bool = True, within: F.Column | None = None, details: dict[str, F.Column] | None = None) -> DataFrame:
+    """Trusted rows of ``current`` (current data rows) with their coordinates, those
+    for which ``within`` holds.
 
     Without ``texts`` the column ``tile`` holds a digest, which tells tiles apart
     just as well, so reports that do not return polygon texts do not shuffle them.
+    They can take further columns read from the text, ``details``.
     """
-    located = with_coordinates(plan_cleaning(current, PROFILE_MEASURES[profile], period=period).passing, profile)
-    return (located if texts else located.withColumn("tile", tile_digest())).distinct()
+    if texts:
+        located = with_coordinates(plan_cleaning(current, PROFILE_MEASURES[profile], period=period).passing, profile).distinct()
+        return located if within is None else located.where(within)
+    coordinates = {"longitude": tile_longitude("tile", profile), "latitude": tile_latitude("tile", profile)}
+    plan = plan_cleaning(current, PROFILE_MEASURES[profile], period=period, details=coordinates | (details or {}))
+    return plan.kept_where(within)
 
 
 def clean_and_clip(current: DataFrame, profile: str = INTENDED, period: Period = DEFAULT_PERIOD,
-                   box: Box = DEFAULT_BOX, texts: bool = True) -> DataFrame:
+                   box: Box = DEFAULT_BOX, texts: bool = True, details: dict[str, F.Column] | None = None) -> DataFrame:
     """Trusted rows of ``current`` inside the region box, with delivery names; see
-    located_rows for ``texts``."""
-    return to_delivery_columns(located_rows(current, profile, period, texts).where(in_box(box=box)), period)
+    located_rows for ``texts`` and ``details``."""
+    located = located_rows(current, profile, period, texts, in_box(box=box), details)
+    return to_delivery_columns(located, period, *(details or {}))
 
 
 def clipped_rows(spark: SparkSession, base: str, profile: str = INTENDED,
-                 period: Period = DEFAULT_PERIOD, box: Box = DEFAULT_BOX, texts: bool = True) -> DataFrame:
+                 period: Period = DEFAULT_PERIOD, box: Box = DEFAULT_BOX, texts: bool = True,
+                 details: dict[str, F.Column] | None = None) -> DataFrame:
     """Lazy trusted rows of ``perf_tiles`` under ``base`` inside the region
     box, with delivery names."""
-    return clean_and_clip(read_current_data(spark, base), profile, period, box, texts)
+    return clean_and_clip(read_current_data(spark, base), profile, period, box, texts, details)
 
 
 def clip_to_region_box(spark: SparkSession, base: str) -> DataFrame:

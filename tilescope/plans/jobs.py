@@ -14,7 +14,6 @@ from tilescope.functions.periods import in_period
 from tilescope.operators.cleaning import (
     clean,
     plan_cleaning,
-    sigma_limits,
     within_limits,
 )
 from tilescope.operators.quality import slice_predicate
@@ -191,10 +190,11 @@ def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASURES,
                            k: float = SIGMA_K) -> DataFrame:
-    """Repeats the per-slice k-sigma step until a pass removes nothing.
+    """Drops rows above mean + k * sigma, slice by slice, until a pass removes nothing.
 
-    ``distinct_rows`` are rows after the repeated-row and null steps. Each
-    pass is one aggregate (sigmas per slice, broadcast back) and one filter;
+    Unlike the limit of a single cleaning, this one includes the mean. Without it,
+    repeating the step would empty every slice. ``distinct_rows`` are rows after the
+    repeated-row and null steps. Each pass is one aggregate (limits per slice, broadcast back) and one filter;
     the surviving rows are checkpointed to the shared checkpoint folder so
     the plan does not grow with the passes. Only per-slice removal counts
     reach the driver. Adds ``passes``: passes that removed rows in the slice.
@@ -204,8 +204,8 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
     cur = distinct_rows.select(*DATA_COLUMNS).checkpoint(eager=True)
     passes: dict[tuple, int] = {}
     while True:
-        limits = sigma_limits(cur, measures, k)
-        flagged = cur.join(F.broadcast(limits.select(*SLICE, *[f"limit_{m}" for m in measures])), SLICE) \
+        spread = cur.groupBy(*SLICE).agg(*[(F.avg(m) + k * F.stddev_pop(m)).alias(f"limit_{m}") for m in measures])
+        flagged = cur.join(F.broadcast(spread), SLICE) \
             .withColumn("_keep", within_limits(measures)).checkpoint(eager=True)
         removed = {tuple(r[:3]): r[3] for r in flagged.groupBy(*SLICE)
                    .agg(F.count_if(~F.col("_keep"))).collect()}
@@ -223,7 +223,7 @@ def iterate_outlier_filter(distinct_rows: DataFrame, measures: list[str] = MEASU
 
 
 def iterated_outlier_filter(spark: SparkSession, base: str) -> DataFrame:
-    """Trusted rows when the 3-sigma step is repeated until stable."""
+    """Rows that remain when outliers are taken out again and again until none is left."""
     rows = current_data_rows(read_table(spark, base, "perf_tiles"))
     return iterate_outlier_filter(plan_cleaning(rows).complete.select(*DATA_COLUMNS).distinct())
 

@@ -231,7 +231,7 @@ FROM pk ORDER BY rows DESC, quadkey LIMIT 20"""
 def device_test_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per slice of trusted rows: tiles, tests, devices, tests per device and
     the share of single-device tiles."""
-    return (trusted_rows(spark, base).groupBy(*SLICE).agg(
+    return (trusted_rows(spark, base, texts=False).groupBy(*SLICE).agg(
         F.count(F.lit(1)).alias("tiles"), F.sum("tests").alias("tests"),
         F.sum("devices").alias("devices"), F.count_if(F.col("devices") == 1).alias("_single"))
         .select(*SLICE, "tiles", "tests", "devices",

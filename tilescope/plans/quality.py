@@ -19,8 +19,8 @@ from tilescope.functions.geo import (
     tile_west_lon,
 )
 from tilescope.functions.periods import in_period
-from tilescope.operators.cleaning import clean
-from tilescope.operators.quality import evaluate_layer, load_rules, with_outcome
+from tilescope.operators.cleaning import plan_cleaning
+from tilescope.operators.quality import evaluate_layer, load_rules, slice_predicate, with_outcome
 from tilescope.plans.sql import CURRENT_ROWS_CTE, IN_PERIOD_SQL, TRUSTED_CTES, first_vertex_sql
 from tilescope.schema import DATA_COLUMNS, SLICE
 from tilescope.session import work_dir
@@ -33,11 +33,20 @@ RESULT_COLUMNS = ["rule_id", "ruleset", "rule_type", "column_name", "metric", "p
 PERIOD_SLICES = [(t, y, q) for t in ("fixed", "mobile") for y, q in DEFAULT_PERIOD.quarters()]
 
 
-def layer_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The rows each layer name refers to: raw = current rows, all columns;
-    trusted = the cleaned rows."""
-    raw = read_current(spark, base)
-    return {"raw": raw, "trusted": clean(raw.select(*DATA_COLUMNS))}
+def target_slices(rules_df: DataFrame) -> list[tuple]:
+    """The slices that enabled rules are declared for."""
+    return sorted(tuple(r) for r in rules_df.where("enabled").select(
+        "target_type", "target_year", "target_quarter").distinct().collect())
+
+
+def layer_rows(spark: SparkSession, base: str, rules_df: DataFrame, slices: list[tuple]) -> dict[str, DataFrame]:
+    """The rows of ``slices`` that each layer name refers to: raw = current rows, all
+    columns; trusted = the cleaned rows. A digest stands for the polygon texts unless
+    a rule reads values from them."""
+    raw = read_current(spark, base).where(slice_predicate(slices))
+    plan = plan_cleaning(raw.select(*DATA_COLUMNS))
+    reads_texts = any(r.column_name == "tile" and r.rule_type == "ColumnValues" for r in load_rules(rules_df))
+    return {"raw": raw, "trusted": plan.kept if reads_texts else plan.kept_where()}
 
 
 def evaluate_rules(rules_df: DataFrame, layers: dict[str, DataFrame], all_period_slices: bool = False) -> DataFrame:
@@ -51,8 +60,7 @@ def evaluate_rules(rules_df: DataFrame, layers: dict[str, DataFrame], all_period
         if all_period_slices:
             slices = PERIOD_SLICES
         else:
-            slices = sorted({(t, y, q) for t, y, q in rules_df.where(F.col("enabled") & (F.col("layer") == layer))
-                             .select("target_type", "target_year", "target_quarter").distinct().collect()})
+            slices = target_slices(rules_df.where(F.col("layer") == layer))
         parts.append(evaluate_layer(layers[layer], mine, slices))
     metrics = parts[0]
     for p in parts[1:]:
@@ -69,13 +77,13 @@ def evaluate_rules(rules_df: DataFrame, layers: dict[str, DataFrame], all_period
 def validate_quality_suite(spark: SparkSession, base: str) -> DataFrame:
     """Each enabled rule on its target slice of its layer: metric and outcome."""
     rules = read_table(spark, base, "quality_rules")
-    return evaluate_rules(rules, layer_rows(spark, base)).select(*RESULT_COLUMNS)
+    return evaluate_rules(rules, layer_rows(spark, base, rules, target_slices(rules))).select(*RESULT_COLUMNS)
 
 
 def validate_all_slices(spark: SparkSession, base: str) -> DataFrame:
     """Each enabled rule on every slice of the period, empty slices included."""
     rules = read_table(spark, base, "quality_rules")
-    return evaluate_rules(rules, layer_rows(spark, base), all_period_slices=True).select(*SLICE, *RESULT_COLUMNS)
+    return evaluate_rules(rules, layer_rows(spark, base, rules, PERIOD_SLICES), all_period_slices=True).select(*SLICE, *RESULT_COLUMNS)
 
 
 def publish_results(results: DataFrame, root: str, run_id: str) -> DataFrame:

@@ -17,9 +17,11 @@ PROFILE_MEASURES = {INTENDED: MEASURES, LITERAL: ["devices"]}
 
 
 def trusted_rows(spark: SparkSession, base: str, profile: str = INTENDED,
-                 period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Lazy trusted rows from the current rows of ``perf_tiles`` under ``base``."""
-    return clean(read_current_data(spark, base), PROFILE_MEASURES[profile], period=period)
+                 period: Period = DEFAULT_PERIOD, texts: bool = True) -> DataFrame:
+    """Lazy trusted rows from the current rows of ``perf_tiles`` under ``base``. Without
+    ``texts`` a digest stands for each polygon text, and rows are collapsed only once."""
+    plan = plan_cleaning(read_current_data(spark, base), PROFILE_MEASURES[profile], period=period)
+    return plan.kept if texts else plan.kept_where()
 
 
 def run_trusted_job(spark: SparkSession, raw: DataFrame, trusted_root: str,
