@@ -122,3 +122,33 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     few = neighbours.nearest_vectors(table.where("vec_id in (0, 1, 2)"), F.col("vec_id") == 0, 5)
     assert few.count() == 2
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_each_length_is_searched_and_sparse_lists_are_made_up_for(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 2)  # lists hold fewer vectors than are asked for
+    monkeypatch.setattr(neighbours, "REACH", 0.1)
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.standard_normal(3 + i % 2).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = neighbours.nearest_vectors(table, F.col("vec_id") < 10, 5).collect()
+    assert len(out) == 50
+    assert all(r["query_id"] % 2 == r["vec_id"] % 2 and r["query_id"] != r["vec_id"] for r in out)
+
+
+QUAY = STORY.replace("ferry", "slow train")
+LESS_COMMON_PAGES = [
+    (f"<html><head><title>T</title><p>{STORY}</p>", STORY),  # the head and body tags may be left out
+    (f"<p>{STORY}<p><button>Press<p>{QUAY}", f"{STORY}\n{QUAY}"),
+    ("<article><table><tr><th>Name<th>Age<tr><td>Bo<td>7</table></article>", "Name\nAge\nBo\n7"),
+    (f"<article><p>{STORY}</p><p class='advert'>Buy</p><p>One <span class='ad'>Buy now</span> two</p></article>", f"{STORY}\nOne two"),
+    (f"<article><p>{STORY}</p><section id='related-work'><p>{QUAY}</p></section><div class='related-posts'>{STORY}</div></article>",
+     f"{STORY}\n{QUAY}"),
+    (f"<body><section><h2>Long</h2><p>{STORY * 5}</p></section><section><h2>Short</h2><p>Tiny.</p></section><div><a href=1>x</a></div>",
+     f"Long\n{STORY * 5}\nShort\nTiny."),
+    ("<table>" + "<td><div>word " * 20_000, "\n".join(["word"] * 20_000)),  # takes time and memory in proportion
+]
+
+
+def test_main_text_of_less_common_pages():
+    for html, text in LESS_COMMON_PAGES:
+        assert main_text.main_text(html) == text

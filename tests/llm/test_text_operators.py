@@ -49,6 +49,22 @@ def test_boilerplate_goes_but_its_first_occurrence_stays(documents):
     assert line_dedup.remove_boilerplate(docs, 5).where("removed_lines > 0").count() == 0  # four sites only
 
 
+def test_blank_and_repeated_lines_of_any_number(documents):
+    """Lines that end in a carriage return, and one text of very many equal lines."""
+    rows = [(i, f"unique {i}\r\n\r\nInvented footer\r\n \t\r\nlast {i}") for i in range(8)]
+    docs = documents([*rows, (20, "\n".join(["Invented footer"] * 20_000 + ["end"]))]).withColumn("surplus", F.lit("own"))
+    out = {r["doc_id"]: r for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert out[0]["text"] == rows[0][1]
+    assert all(out[i]["text"] == f"unique {i}\r\n\r\n \t\r\nlast {i}" for i in range(1, 8))
+    assert out[20]["text"] == "end" and out[20]["removed_lines"] == 20_000 and out[20]["surplus"] == "own"
+
+
+def test_threshold_follows_the_number_of_sites(spark):
+    def sites(n):
+        return line_dedup.site_threshold(spark.range(n).select(F.col("id").cast("string").alias("source")))
+    assert [sites(n) for n in (0, 1, 4, 12, 20, 500)] == [3, 3, 3, 6, 10, 10]
+
+
 def test_sites_are_counted_exactly_near_the_threshold(spark):
     rows = [(line, f"s{site}", line * 1000 + site, 0) for line in range(30) for site in range(line + 1) for _ in "ab"]
     occurrences = spark.createDataFrame(rows, "line long, site string, doc_id long, position int")
@@ -201,6 +217,45 @@ def test_leaks_are_found_despite_edits(spark, documents):
     assert {r["doc_id"] for r in kept.collect()} == {*range(100, 120), 200, 201}
 
 
+def test_leak_search_matches_brute_force_for_items_of_any_length():
+    """Every item against every text by full alignment; short items as whole words."""
+    rng = random.Random(12)
+
+    def fewest_edits(item, text):
+        cost = np.zeros(len(text) + 1, int)
+        steps = np.arange(len(text) + 1)
+        data = np.frombuffer(text, np.uint8)
+        for i, byte in enumerate(item, 1):
+            moved = np.minimum(np.append(i, cost[:-1] + (data != byte)), cost + 1)
+            cost = np.minimum.accumulate(moved - steps) + steps
+        return cost.min()
+
+    items = [(i, bytes(rng.choices(b"abcd ", k=size)).strip() or b"a") for i, size in enumerate([*range(1, 90), 120, 200])]
+    texts = [b"", b"a", bytes(rng.choices(b"abcd ", k=400))]
+    for _, item in items:
+        changed = bytearray(item)
+        for _ in range(rng.randrange(int(0.08 * len(item)) + 2)):
+            changed[rng.randrange(len(changed)):][:1] = b""
+            at = rng.randrange(len(changed) + 1)
+            changed[at:at + rng.randrange(2)] = rng.choice([b"", b"x"])
+        texts.append(b"xyz " + bytes(changed) + b" zyx")
+    texts = [b" ".join(t.split()) for t in texts]
+    items = [(i, b" ".join(t.split())) for i, t in items]
+    found = {(t, i) for index in decontaminate.indexes(items) for t, i, _ in index.leaks(texts)}
+    wanted = {(t, i) for t, text in enumerate(texts) for i, item in items
+              if (b" " + item + b" " in b" " + text + b" " if len(item) <= 6
+                  else fewest_edits(item, text) <= decontaminate.edit_budget(len(item)))}
+    assert found == wanted and len(found) > 80
+
+
+def test_long_runs_of_one_character_are_counted_in_pieces(monkeypatch):
+    monkeypatch.setattr(decontaminate, "PIECE_GRAMS", 5_000)
+    blanks = [(i, f"the made-up capital of country {i} is {'_' * 40} and nothing else".encode()) for i in range(20)]
+    text = b"_" * 8_000 + b" " + blanks[7][1]
+    found = [x for index in decontaminate.indexes(blanks) for x in index.leaks([text])]
+    assert (0, 7, 0) in found
+
+
 def test_banded_alignment_equals_full_alignment():
     rng = random.Random(6)
     for _ in range(60):

@@ -1,6 +1,7 @@
 """Removing boilerplate lines that spread across sites.
 
-A line is boilerplate when it occurs on at least ``min_sites`` distinct sites.
+A line is boilerplate when it occurs on at least ``min_sites`` distinct sites, by
+default on ``SITES`` or, in tables with few sites, on half of them.
 Its first occurrence (smallest document id, then position) stays, so no text is
 lost from the collection; every other occurrence goes.
 
@@ -32,9 +33,21 @@ NEAR = 0.25
 SKETCH_SIZE = 10
 
 
+#: Distinct sites from which a line counts as boilerplate, and the fewest in tables with few sites.
+SITES, LEAST_SITES = 10, 3
+BLANKS = " \t\r\v\f"
+
+
 def _line_key(line: Column) -> Column:
     """A line's hash; null for blank lines."""
-    return F.when(F.trim(line) != "", F.xxhash64(F.trim(line)))
+    bare = F.btrim(line, F.lit(BLANKS))
+    return F.when(bare != "", F.xxhash64(bare))
+
+
+def site_threshold(docs: DataFrame, site: str = "source") -> int:
+    """The number of sites that makes a line boilerplate in this table."""
+    sites = docs.select(F.coalesce(F.col(site).cast("string"), F.lit(""))).distinct().count()
+    return min(SITES, max(LEAST_SITES, (sites + 1) // 2))
 
 
 def boilerplate_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
@@ -51,11 +64,12 @@ def boilerplate_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     return sure.select("line", "first").unionByName(near.join(exact, "line").select("line", "first"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int, site: str = "source",
+def remove_boilerplate(docs: DataFrame, min_sites: int | None = None, site: str = "source",
                        removed: str = "removed_lines") -> DataFrame:
     """``docs`` (doc_id, text, ``site``, ...) with boilerplate lines taken out of
     ``text`` and their number in the column ``removed``; every row stays."""
     ensure_checkpoint_dir(docs.sparkSession)
+    min_sites = min_sites or site_threshold(docs, site)
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.posexplode(F.transform(F.split("text", "\n"), _line_key)).alias("position", "line")).where("line is not null")
@@ -66,15 +80,23 @@ def remove_boilerplate(docs: DataFrame, min_sites: int, site: str = "source",
     found = boilerplate_lines(occurrences, min_sites).checkpoint()
     surplus = (occurrences.join(found, "line")
                .where(F.struct("doc_id", "position") != F.col("first"))
-               .groupBy("doc_id").agg(F.collect_set(F.struct("position", "line")).alias("_surplus")))
-
-    lines_of = F.split("text", "\n")
-    placed = F.transform(lines_of, lambda line, i: F.struct(
-        line.alias("text"), F.struct(i.alias("position"), _line_key(line).alias("line")).alias("place")))
-    kept = F.transform(F.filter(placed, lambda x: ~F.array_contains("_surplus", x["place"])), lambda x: x["text"])
-    columns = [c for c in docs.columns if c != removed]
-    touched = F.col("_surplus").isNotNull()
-    return docs.select(columns).join(surplus, "doc_id", "left").select(
-        *[F.when(touched, F.array_join(kept, "\n")).otherwise(F.col("text")).alias(c) if c == "text" else c
-          for c in columns],
-        F.when(touched, F.size(lines_of) - F.size(kept)).otherwise(0).alias(removed))
+               .groupBy("doc_id").agg(F.collect_set(F.struct("position", "line")).alias("surplus")))
+
+    def kept(lines: Column) -> Column:
+        """The lines without the surplus ones. Rows that only share a document's id keep theirs."""
+        at_place = F.filter("surplus.surplus", lambda s: _line_key(F.get(lines, s["position"])) == s["line"])
+        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.transform(at_place, lambda s: s["position"]))
+        return F.transform(rest, lambda i: F.get(lines, i))
+
+    def shortened(lines: Column) -> Column:
+        return F.transform(F.array(kept(lines)), lambda k: F.struct(
+            F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("removed")))[0]
+
+    # Each text is split once; a one-element array names the result for all that follows.
+    result = F.when(F.col("surplus.surplus").isNotNull(), F.transform(F.array(F.split("docs.text", "\n")), shortened)[0])
+    docs = docs.drop(removed)
+    joined = docs.alias("docs").join(surplus.alias("surplus"), F.col("docs.doc_id") == F.col("surplus.doc_id"), "left")
+    cut = joined.select("docs.*", F.struct(result.alias("cut")).alias(removed))
+    found = F.col(removed)["cut"]
+    return cut.select(*[F.when(found.isNotNull(), found["text"]).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c)
+                        for c in docs.columns], F.coalesce(found["removed"], F.lit(0)).alias(removed))

@@ -11,8 +11,9 @@
    candidates early. The ones most promising after the first block set the bar.
 4. Survivors get their exact cosine on the original vectors in double precision.
 
-Vectors that are null, zero, or hold null or non-finite numbers take no part, nor
-do vectors of another length than most. Equal scores go to the smaller id. Rows
+Vectors that are null, zero, or hold null or non-finite numbers take no part. Vectors
+of different length are searched separately. A query whose nearest lists hold too few
+vectors probes as many more as it takes. Equal scores go to the smaller id. Rows
 that repeat an id are one vector's copies: none is a neighbour of its own id. With
 fewer candidates than asked for, all are returned. An empty table gives an empty
 result.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 20_000
 SAMPLE_QUERIES = 400
 LIST_ROWS = 1_000
-MAX_LISTS = 512
+MAX_LISTS = 2048
 #: Share of the sample's true neighbours that must lie in the probed lists.
 REACH = 0.96
 #: Vectors, and queries, of one group.
@@ -62,11 +64,9 @@ def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding array<double>) of the vectors that can be compared."""
     numbers = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    usable = numbers.where(
+    return numbers.where(
         F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
-    common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return usable.where(F.size("embedding") == (common["size"] if common else 0))
 
 
 def fit_index(vectors: DataFrame, rows: int, k: int) -> ListIndex:
@@ -93,15 +93,19 @@ def fit_index(vectors: DataFrame, rows: int, k: int) -> ListIndex:
     return ListIndex(centres, 1 + int(np.quantile(needed, REACH, method="higher")))
 
 
-def _with_lists(vectors: DataFrame, index: ListIndex, probes: int) -> DataFrame:
-    """``vectors`` with their ``probes`` nearest lists."""
+def _with_lists(vectors: DataFrame, index: ListIndex, probes: int, held: np.ndarray | None = None, k: int = 0) -> DataFrame:
+    """``vectors`` with their ``probes`` nearest lists, or as many more as it takes to hold
+    ``k`` others, given how many vectors each list has."""
     shared = vectors.sparkSession.sparkContext.broadcast(index.centres)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared.value
         for batch in batches:
             near = np.argsort(-(_matrix(batch.column(1), centres.shape[1]) @ centres.T), axis=1, kind="stable")
-            lists = pa.array(list(near[:, :probes]), pa.list_(pa.int64()))
+            enough = np.full(len(near), probes)
+            if held is not None:
+                enough = np.maximum(enough, 1 + (np.cumsum(held[near], axis=1) <= k).sum(axis=1))
+            lists = pa.array([row[:n] for row, n in zip(near, enough, strict=True)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "embedding", "lists"])
 
     return vectors.mapInArrow(run, "vec_id long, embedding array<double>, lists array<long>")
@@ -127,28 +131,37 @@ def scan_piece(query: np.ndarray, rotated: np.ndarray, k: int) -> np.ndarray:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """For each vector of ``vectors`` (vec_id, embedding) where ``is_query`` holds,
     its ``k`` nearest others: (query_id, rank, vec_id, score)."""
-    vectors = usable_vectors(vectors)
-    rows = vectors.count()
+    usable = usable_vectors(vectors)
+    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
+    found = [_nearest(usable.where(F.size("embedding") == size), rows, is_query, k) for size, rows in sizes]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score double")
+
+
+def _nearest(vectors: DataFrame, rows: int, is_query: Column, k: int) -> DataFrame:
+    """``nearest_vectors`` for ``rows`` usable vectors of one length."""
     schema = "query_id long, vec_id long, score double"
-    if not rows:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = fit_index(vectors, rows, k)
     size = index.centres.shape[1]
     queries = vectors.where(is_query).dropDuplicates(["vec_id"])
-    blocks = 1 + queries.count() // QUERY_ROWS
 
     indexed = _with_lists(vectors, index, 1).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
-    pieces = {r["list"]: 1 + r["count"] // PIECE_ROWS for r in indexed.groupBy("list").count().collect()}
-    n_pieces = F.array(*[F.lit(pieces.get(i, 0)) for i in range(len(index.centres))])
+    lists = indexed.groupBy("list").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()
+    held = np.zeros(len(index.centres), np.int64)
+    pieces, blocks = held.copy(), held.copy()
+    for row in lists:
+        held[row["list"]], pieces[row["list"]] = row["ids"], 1 + row["rows"] // PIECE_ROWS
+    asking = _with_lists(queries, index, index.probes, held, k).select("vec_id", "embedding", F.explode("lists").alias("list"))
+    for row in asking.groupBy("list").count().collect():
+        blocks[row["list"]] = 1 + row["count"] // QUERY_ROWS
+    # Both are cut by list: its vectors into pieces, and the queries that probe it into blocks.
+    n_pieces, n_blocks = [F.get(F.lit(n.tolist()), F.col("list").cast("int")).cast("long") for n in (pieces, blocks)]
     candidates = indexed.select(
-        "*", F.pmod(F.xxhash64("vec_id"), F.get(n_pieces, F.col("list").cast("int"))).alias("piece"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    probing = (_with_lists(queries, index, index.probes)
-               .select("vec_id", "embedding", F.explode("lists").alias("list"),
-                       F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-               .withColumn("n", F.get(n_pieces, F.col("list").cast("int"))).where("n > 0")
-               .select("vec_id", "embedding", "list", "block",
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - F.lit(1).cast("long"))).alias("piece")))
+        "*", F.pmod(F.xxhash64("vec_id"), n_pieces).alias("piece"), n_blocks.alias("blocks")).where("blocks > 0").select(
+        "vec_id", "embedding", "list", "piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    probing = (asking.withColumn("pieces", n_pieces).where("pieces > 0").select(
+        "vec_id", "embedding", "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"),
+        F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block")))
     rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((size, size)))[0]
 
     def search(asked: pa.Table, there: pa.Table) -> pa.Table:

@@ -16,8 +16,6 @@ from tilescope.llm import (byte_bpe, class_lm, conversations, decontaminate, div
                            quality, simhash, url_filter, web_archive, whitening)
 from tilescope.session import work_dir
 
-#: Distinct sites from which a line counts as boilerplate.
-BOILERPLATE_SITES = 10
 #: Words in a SimHash shingle.
 SHINGLE_WORDS = 3
 #: Score from which a text counts as good. Low, so that doubtful texts stay.
@@ -57,8 +55,7 @@ def encode_texts(spark: SparkSession, base: str) -> DataFrame:
 def remove_boilerplate_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that recur across sites: doc_id, source,
     text, removed_lines."""
-    return line_dedup.remove_boilerplate(table(spark, base, "documents").select("doc_id", "source", "text"),
-                                         BOILERPLATE_SITES)
+    return line_dedup.remove_boilerplate(table(spark, base, "documents").select("doc_id", "source", "text"))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.AdditiveModel:
