@@ -15,17 +15,26 @@ from tilescope.llm import byte_bpe, decontaminate, line_dedup, quality, queries,
 from tilescope.session import work_dir
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops the documents that the quality model rejects."""
     model = queries.quality_model(docs, queries.table(spark, base, "labels"))
-    scored = quality.score_documents(docs, model, "_quality")
-    return scored.where(F.col("_quality") >= queries.QUALITY_THRESHOLD).select(docs.columns)
+    score = unused(docs, "quality")
+    scored = quality.score_documents(docs, model, score)
+    return scored.where(F.col(score) >= queries.QUALITY_THRESHOLD).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Takes boilerplate lines out of the texts; ``n_chars`` follows the text."""
-    cleaned = line_dedup.remove_boilerplate(docs, queries.BOILERPLATE_SITES, removed="_removed")
-    length = F.when(F.col("_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("long")
+    removed = unused(docs, "removed")
+    cleaned = line_dedup.remove_boilerplate(docs, removed=removed)
+    length = F.when(F.col(removed) > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("long")
     return cleaned.withColumn("n_chars", length).select(docs.columns)
 
 
