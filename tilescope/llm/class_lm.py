@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilescope.session import ensure_checkpoint_dir
+from tilescope.session import ensure_checkpoint_dir, work_dir
 
 #: Words and endings that are clustered first, with the end token and a unit for all other endings.
 ITEMS = 1024
@@ -477,10 +477,12 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     scored = docs.select("doc_id", learned.alias("learned"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, learned boolean, n_tokens long, known long, seen double, moves double, "
              "steps array<struct<before_word: binary, before_class: int, after_word: binary, after_class: int, "
-             "times: long>>").checkpoint()
+             "times: long>>")
+    # Written by column, which takes far less room than a checkpoint of these nested rows.
+    path = f"{work_dir(spark, 'language_model')}/scored"
+    scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     shared.destroy()
-    # Row numbers are stable: they count rows of the checkpointed partitions.
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    scored = spark.read.parquet(path)
     moves = model.transition - model.emission_base
     table = spark.createDataFrame([(i, j, float(m)) for i, row in enumerate(moves) for j, m in enumerate(row)],
                                   "before_class int, after_class int, move double")
