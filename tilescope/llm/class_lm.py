@@ -34,6 +34,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -174,9 +175,9 @@ class ClassModel:
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's unit."""
-        numbers = np.fromiter((self.units.get(w, -1) for w in words), np.int64, len(words))
-        for i in np.flatnonzero(numbers < 0):
-            numbers[i] = self.endings.get(words[i][-ENDING:], REST)
+        numbers = np.fromiter(map(self.units.get, words, repeat(-1)), np.int64, len(words))
+        others = np.flatnonzero(numbers < 0)
+        numbers[others] = [self.endings.get(words[i][-ENDING:], REST) for i in others.tolist()]
         return numbers
 
 
@@ -337,8 +338,8 @@ def rare_classes(docs: DataFrame, model: ClassModel, table: np.ndarray) -> DataF
                 units = np.concatenate([[END], model.numbers(words), [END]])
                 path = model.label[units].tolist()
                 rare = (units > END) & (units < first_word)
-                found.update((words[i - 1], classes + path[i - 1]) for i in np.flatnonzero(rare))
-                found.update((words[i - 1], path[i + 1]) for i in np.flatnonzero(rare[:-1] & ~rare[1:]))
+                found.update((words[i - 1], classes + path[i - 1]) for i in np.flatnonzero(rare).tolist())
+                found.update((words[i - 1], path[i + 1]) for i in np.flatnonzero(rare[:-1] & ~rare[1:]).tolist())
                 if len(found) > COUNTER_WORDS:
                     yield flush()
         yield flush()
@@ -459,8 +460,11 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 seen = units[units >= model.first_word] - model.first_word
                 other = (units > END) & (units < model.first_word)
                 apart = other[:-1] | other[1:]
-                found = Counter((words[i - 1] if other[i] else None, path[i], words[i] if other[i + 1] else None, path[i + 1])
-                                for i in np.flatnonzero(apart))
+                # Plain lists, since single values of an array are slow to read.
+                is_other, classes = other.tolist(), path.tolist()
+                found = Counter((words[i - 1] if is_other[i] else None, classes[i],
+                                 words[i] if is_other[i + 1] else None, classes[i + 1])
+                                for i in np.flatnonzero(apart).tolist())
                 for column, values in zip(steps, [*zip(*found, strict=True), found.values()] if found else [], strict=False):
                     column.extend(values)
                 offsets.append(len(steps[0]))
