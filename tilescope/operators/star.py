@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -91,10 +92,10 @@ def fact_table(clipped: DataFrame, keyed: DataFrame) -> DataFrame:
     return with_location_ids(clipped, keyed.select("quadrante", tile_digest().alias("tile_digest"), "id_Localizacao"))
 
 
-def with_location_ids(clipped: DataFrame, ids: DataFrame) -> DataFrame:
-    """Fact rows of ``clipped`` given ``ids`` (quadrante, tile_digest, id_Localizacao)."""
+def with_location_ids(clipped: DataFrame, ids: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Fact rows of ``clipped`` given ``ids`` (quadrante, tile_digest, id_Localizacao), with any ``details``."""
     return (clipped.withColumn("tile_digest", tile_digest())
-            .join(ids, ["quadrante", "tile_digest"], "left").select(*FACT_COLUMNS))
+            .join(ids, ["quadrante", "tile_digest"], "left").select(*FACT_COLUMNS, *details))
 
 
 def dim_type(spark: SparkSession) -> DataFrame:

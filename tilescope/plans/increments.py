@@ -120,15 +120,19 @@ SELECT media_download, media_upload, media_latencia, testes, dispositivos_testes
 FROM clipped c JOIN pairs p ON c.quadrante = p.quadrante AND c.tile = p.tile"""
 
 
-def _incremental_sql() -> str:
+def clipped_part_sql(landed: str) -> str:
+    """CTEs of the clipped rows of all landings, ``clipped``, and of those for which ``landed`` holds, ``clipped_early``."""
     early = cleaning_ctes(MEASURES, "trusted_early").replace("FROM perf_tiles", "FROM early_tiles")
     early = early.replace("current_rows", "early_current").replace("distinct_rows", "early_distinct") \
         .replace("optional_flags", "early_flags").replace("after_null", "early_after_null") \
         .replace("sigma_limits", "early_limits")
-    return f"""WITH early_tiles AS (SELECT * FROM perf_tiles WHERE landed_at <= TIMESTAMPTZ '2023-05-01 00:00:00+00'),
+    return f"""early_tiles AS (SELECT * FROM perf_tiles WHERE {landed}),
 {early},
 {clipped_cte("trusted_early", name="clipped_early").replace("located AS", "located_early AS").replace("FROM located", "FROM located_early")},
-{CLIPPED_CTES},
+{CLIPPED_CTES}"""
+
+
+INCREMENTAL_LOCATION_IDS_SQL = f"""WITH {clipped_part_sql("landed_at <= TIMESTAMPTZ '2023-05-01 00:00:00+00'")},
 old AS (SELECT quadrante, tile, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
           row_number() OVER (ORDER BY quadrante, tile) AS id FROM clipped_early GROUP BY quadrante, tile),
 cur AS (SELECT quadrante, tile, any_value(latitude) AS latitude, any_value(longitude) AS longitude
@@ -140,6 +144,3 @@ SELECT o.quadrante, o.tile, o.latitude, o.longitude, CAST(o.id AS BIGINT) AS id_
 FROM old o
 UNION ALL
 SELECT quadrante, tile, latitude, longitude, CAST(id AS BIGINT), true FROM new"""
-
-
-INCREMENTAL_LOCATION_IDS_SQL = _incremental_sql()
