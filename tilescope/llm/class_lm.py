@@ -443,8 +443,6 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     counts = count_words(training).checkpoint()
     model, rare = fit_class_model(training, counts)
     shared = spark.sparkContext.broadcast(model)
-    kinds = {"before_word": pa.binary(), "before_class": pa.int32(), "after_word": pa.binary(), "after_class": pa.int32(),
-             "times": pa.int64()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -452,7 +450,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         end = np.log10(model.texts + ADD)
         moves = model.transition - model.emission_base
         for batch in (b.slice(i, SCORED_TEXTS) for b in batches for i in range(0, b.num_rows, SCORED_TEXTS)):
-            rows, steps, offsets = [], [[] for _ in kinds], [0]
+            rows, steps, offsets, named = [], [[] for _ in range(4)], [0], [None]
             for text in batch.column(2):
                 words = words_of(text.as_py())
                 units = np.concatenate([[END], model.numbers(words), [END]])
@@ -460,28 +458,29 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 seen = units[units >= model.first_word] - model.first_word
                 other = (units > END) & (units < model.first_word)
                 apart = other[:-1] | other[1:]
-                # Plain lists, since single values of an array are slow to read.
-                is_other, classes = other.tolist(), path.tolist()
-                found = Counter((words[i - 1] if is_other[i] else None, classes[i],
-                                 words[i] if is_other[i + 1] else None, classes[i + 1])
-                                for i in np.flatnonzero(apart).tolist())
-                for column, values in zip(steps, [*zip(*found, strict=True), found.values()] if found else [], strict=False):
-                    column.extend(values)
-                offsets.append(len(steps[0]))
+                at = np.flatnonzero(apart)
+                # Where ``named`` holds each other word; 0, a null, stands for common words.
+                place = np.where(other, len(named) - 1 + np.cumsum(other), 0)
+                named += [words[i - 1] for i in np.flatnonzero(other).tolist()]
+                for column, values in zip(steps, (place[at], path[at], place[at + 1], path[at + 1]), strict=True):
+                    column.append(values)
+                offsets.append(offsets[-1] + len(at))
                 rows.append((len(words) + 1, len(seen) + (model.texts > 0), log_counts[seen].sum() + end,
                              moves[path[:-1][~apart], path[1:][~apart]].sum()))
-            arrays = [pa.array(c, kind) for c, kind in zip(steps, kinds.values(), strict=True)]
+            names = pa.array(named, pa.binary())
+            before, before_class, after, after_class = [pa.array(np.concatenate(c).astype(np.int32)) for c in steps]
+            moved_by = pa.StructArray.from_arrays([names.take(before), before_class, names.take(after), after_class],
+                                                  ["before_word", "before_class", "after_word", "after_class"])
             n, known, seen, moved = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
                  pa.array(seen, pa.float64()), pa.array(moved, pa.float64()),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(arrays, list(kinds)))],
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), moved_by)],
                 ["doc_id", "learned", "n_tokens", "known", "seen", "moves", "steps"])
 
     scored = docs.select("doc_id", learned.alias("learned"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, learned boolean, n_tokens long, known long, seen double, moves double, "
-             "steps array<struct<before_word: binary, before_class: int, after_word: binary, after_class: int, "
-             "times: long>>")
+             "steps array<struct<before_word: binary, before_class: int, after_word: binary, after_class: int>>")
     # Written by column, which takes far less room than a checkpoint of these nested rows.
     path = f"{work_dir(spark, 'language_model')}/scored"
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
@@ -493,8 +492,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     steps = _with_class(_with_class(scored.select("row", F.inline("steps")), rare, "before").drop("before_n"), rare, "after")
     counted = F.when(F.col("after_word").isNotNull(), F.log10(F.coalesce("after_n", F.lit(0)) + ADD)).otherwise(0.0)
     tail = steps.join(F.broadcast(table), ["before_class", "after_class"]).groupBy("row").agg(
-        F.sum(F.col("times") * counted).alias("tail"), F.sum(F.col("times") * F.col("move")).alias("tail_moves"),
-        F.sum(F.when(F.col("after_n") > 0, F.col("times")).otherwise(0)).alias("tail_known"))
+        F.sum(counted).alias("tail"), F.sum("move").alias("tail_moves"),
+        F.count_if(F.col("after_n") > 0).alias("tail_known"))
     numerators = F.col("seen") + F.coalesce("tail", F.lit(0.0))
     size = float(np.log10(model.tokens + ADD * (model.types + 1)))
     return scored.drop("steps").join(tail, "row", "left").select(
