@@ -359,7 +359,8 @@ def rare_classes(docs: DataFrame, model: ClassModel, table: np.ndarray) -> DataF
                                              ["word", "n", "class", "cells"])
 
     cells = "cells array<struct<cell: int, n: bigint>>"
-    around = (_texts(docs).mapInArrow(count, "word binary, cell int, n long").groupBy("word", "cell")
+    # Dealt by word, so that both groupings need no further shuffle.
+    around = (_texts(docs).mapInArrow(count, "word binary, cell int, n long").repartition("word").groupBy("word", "cell")
               .agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells")))
     # Every word has a class before it, so these sums are the words' counts.
     before = F.filter("cells", lambda c: c["cell"] >= classes)
