@@ -61,6 +61,20 @@ def test_archives_are_read_back_in_index_order(spark):
     assert web_archive.capture_histories(table.limit(0), work_dir(spark, "test_archive")).count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "ARCHIVE_BYTES", 1 << 18)
+    sizes = [10, 20_000, 100_000, 131_072, 131_072, 131_072, 131_073, 600_000]
+    table = spark.createDataFrame([(i, f"http://a.example/{i}", chr(97 + i) * size) for i, size in enumerate(sizes)],
+                                  "page_id long, url string, html string").coalesce(1)
+    rows = web_archive.capture_histories(table, work_dir(spark, "test_archive")).collect()
+    assert sorted((r["page_id"], r["payload_bytes"]) for r in rows) == list(enumerate(sizes))
+    held = {}
+    for row in rows:
+        held.setdefault(row["archive"], []).append(row["payload_bytes"])
+    assert all(sum(payloads) <= 1 << 18 or len(payloads) == 1 for payloads in held.values())
+    assert len(held) < len(rows)
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(7)
     for width in range(12):

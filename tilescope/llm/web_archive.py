@@ -33,7 +33,10 @@ from pyspark.sql import functions as F
 from tilescope.operators.sizes import measured
 
 SEPARATOR = "\r\n\r\n"
-RECORDS_PER_FILE = 10_000
+#: Payloads that one archive holds. Only a single larger page makes a larger archive.
+ARCHIVE_BYTES = 1 << 26
+#: Pages are written by size, up to each of these numbers of bytes, so that a number of records bounds an archive.
+PAGE_BYTES = [1 << 14, 1 << 17, 1 << 20, 1 << 23]
 #: Captures that one merging task should hold.
 RANGE_ROWS = 200_000
 CAPTURE = ("page_id long, url string, url_key string, captured_at string, record_type string, refers_to long, "
@@ -74,9 +77,14 @@ def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string"))))
-    (pages.join(copies, "digest", "left").withColumn("block", block)
-     .select(F.concat(F.array_join(lines, "\r\n"), F.lit(SEPARATOR), "block").alias("value"))
-     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    size = sum((F.octet_length("html") > limit).cast("int") for limit in PAGE_BYTES)
+    sizes = sorted(r[0] for r in pages.select(size).distinct().collect()) or [0]
+    for i, found in enumerate(sizes):
+        records = max(1, ARCHIVE_BYTES // PAGE_BYTES[found]) if found < len(PAGE_BYTES) else 1
+        (pages.where(size == found).join(copies, "digest", "left").withColumn("block", block)
+         .select(F.concat(F.array_join(lines, "\r\n"), F.lit(SEPARATOR), "block").alias("value"))
+         .write.mode("append" if i else "error").option("lineSep", SEPARATOR)
+         .option("maxRecordsPerFile", records).text(path))
 
 
 def url_key(url: str | None) -> str:
