@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tilescope.plans import models
 from tilescope.plans.delivery import clipped_rows
 from tilescope.plans.models import (
     anomaly_scores,
@@ -40,6 +41,20 @@ def test_clusters_are_ordered_by_download_and_cover_every_location(spark, data_d
     assert list(means.sort_values().index) == [0, 1, 2]
 
 
+def test_rows_are_cleaned_once_for_all_steps_of_the_clustering(spark, data_dir, monkeypatch):
+    rows = clipped_rows(spark, f"{data_dir}/sf0.001").checkpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(models, "clipped_rows", lambda *_: rows.mapInArrow(counted, rows.schema))
+    assert not kmeans_tile_profiles(spark, "unused", k=3).isEmpty()
+    assert read.value == rows.count()
+
+
 def test_anomaly_scores_match_a_direct_computation(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     t = trusted_rows(spark, base).toPandas()
