@@ -72,6 +72,30 @@ def test_nearest_points_equal_brute_force_all_over_the_globe(spark):
         assert away[int(r.nearest[1:])] == pytest.approx(away.min(), abs=1e-6)
 
 
+def _rows_shuffled(plan) -> int:
+    """Rows that an executed plan, not an adaptive one, wrote to shuffles."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(
+        _rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_nearest_points_shuffle_a_few_rows_for_each_point(spark, fixed_plans):
+    spread = F.struct((F.rand(1) * 20 - 20).alias("latitude"), (F.rand(2) * 20 - 60).alias("longitude"))
+    places = spark.range(6000).select(F.lit(1).alias("g"), F.col("id").cast("string").alias("name"), spread.alias("at")) \
+        .select("g", "name", "at.*").checkpoint()
+    out = nearest_points(places.where("name < '5'"), places.where("name >= '5'"), ["g"], "name")
+    assert len(out.collect()) == places.where("name < '5'").count()
+    assert 0 < _rows_shuffled(out._jdf.queryExecution().executedPlan()) < 30 * places.count()
+
+
 def test_slow_locations_find_the_nearest_fast_one(spark, data_dir):
     base = f"{data_dir}/odd"
     clipped = distances.clipped_rows(spark, base).toPandas()
