@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.compare import assert_same
 from tilescope.operators.nearest import nearest_points
@@ -47,6 +48,21 @@ def test_only_touched_slices_are_replaced_and_a_stopped_run_is_completed(spark,
     assert {layer: files(layer) for layer in before} == after
 
 
+def test_slices_are_written_without_sorting_their_rows(spark, data_dir, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noted(writer, path, *args, **options):
+        seen.append((path, int(spark.conf.get(setting))))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    landed, root, before = read_table(spark, f"{data_dir}/sf0.001", "perf_tiles"), work_dir(spark, "test_unsorted"), spark.conf.get(setting)
+    run_landing_job(spark, landed, root)
+    # Spark sorts the rows of a task unless it may keep a file open for every slice.
+    assert [held >= landed.select("type", "year", "quarter").distinct().count() for path, held in seen if path == root] == [True]
+    assert spark.conf.get(setting) == before
+
+
 def _distances(lat, lon, lats, lons):
     a, b, c, d = map(np.radians, (lat, lon, lats, lons))
     h = np.sin((c - a) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((d - b) / 2) ** 2
