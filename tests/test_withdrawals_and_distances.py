@@ -9,10 +9,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.compare import assert_same
 from tilescope.operators.nearest import nearest_points
-from tilescope.plans import distances, withdrawals
+from tilescope.plans import distances, jobs, withdrawals
 from tilescope.plans.landing import run_landing_job
 from tilescope.schema import LANDED_TILE_SCHEMA
 from tilescope.session import work_dir
+from tilescope.sources import lake
 from tilescope.sources.lake import read_layer
 from tilescope.sources.tables import read_table
 
@@ -48,6 +49,31 @@ def test_only_touched_slices_are_replaced_and_a_stopped_run_is_completed(spark,
     assert {layer: files(layer) for layer in before} == after
 
 
+def test_only_touched_slices_are_read_again(spark, data_dir, monkeypatch):
+    marked, mark = [], lake.input_marks
+
+    def noted(rows):
+        marked.append(mark(rows))
+        return marked[-1]
+
+    for module in (jobs, withdrawals):
+        monkeypatch.setattr(module, "input_marks", noted)
+    base = f"{data_dir}/sf0.001"
+    withdrawals.withdraw_removed_files(spark, base)
+    listed = read_table(spark, base, "source_files").select(F.col("object_key").alias("source_file"))
+    gone = read_table(spark, base, "perf_tiles").join(listed, "source_file", "left_anti")
+    touched = {tuple(r) for r in gone.select("type", "year", "quarter").distinct().collect()} & set(jobs.PERIOD_SLICES)
+    # Once when the layers are built, and once more for the slices that lost rows.
+    assert len(marked) == 2 and set(marked[1]) <= touched < set(marked[0])
+
+
+def test_withdrawing_no_file_of_the_period_changes_no_layer(spark, data_dir):
+    base, root = f"{data_dir}/sf0.001", work_dir(spark, "test_untouched")
+    run_landing_job(spark, read_table(spark, base, "perf_tiles"), f"{root}/raw")
+    fact = sorted(withdrawals.update_layers(spark, root).collect())
+    assert sorted(withdrawals.update_layers(spark, root, []).collect()) == fact != []
+
+
 def test_slices_are_written_without_sorting_their_rows(spark, data_dir, monkeypatch):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 

@@ -76,13 +76,15 @@ def refresh_trusted_slices(spark: SparkSession, base: str,
 
 
 def resume_trusted(spark: SparkSession, raw: DataFrame, trusted_root: str,
-                   slices: list[tuple] = PERIOD_SLICES) -> DataFrame:
+                   slices: list[tuple] = PERIOD_SLICES, marks: dict[tuple, int] | None = None) -> DataFrame:
     """Finishes an interrupted trusted run: slices whose rows do not match
     their commit entry (missing, half written), or whose raw rows changed since,
     are cleaned again and swapped in whole; other committed slices are left as they are. Returns the trusted
     layer as read back. The outcome does not depend on where the earlier run
-    stopped, and running it again changes nothing."""
-    marks = input_marks(raw.where(slice_predicate(slices)))
+    stopped, and running it again changes nothing. ``marks`` are the input_marks of the
+    slices' raw rows, if the caller has them."""
+    if marks is None:
+        marks = input_marks(raw.where(slice_predicate(slices)))
     todo = incomplete_slices(spark, trusted_root, TILE_SCHEMA, slices, marks)
     if todo:
         write_slices(clean_slices(raw, todo), trusted_root, replace=todo, marks=marks)

@@ -1,8 +1,8 @@
 """Taking source files that left the bucket out of every layer.
 
-Each layer keeps, per slice, a mark of the rows it was made from. Once the raw
-layer has lost the files, only slices whose marks no longer fit are cleaned and
-delivered again. A run that stops halfway leaves them unfitting, so the next run
+The trusted and delivery layers keep, per slice, a mark of the raw rows it was made
+from. Once the raw layer has lost the files, only slices whose marks no longer fit are
+cleaned and delivered again. A run that stops halfway leaves them unfitting, so the next run
 completes it, and a run without withdrawn files changes nothing.
 """
 
@@ -46,11 +46,12 @@ def remove_withdrawn(spark: SparkSession, listing: DataFrame, raw_root: str) ->
     return touched
 
 
-def deliver_changed_slices(spark: SparkSession, trusted: DataFrame, root: str) -> DataFrame:
-    """Replaces the fact rows of slices whose ``trusted`` rows changed since their last
-    delivery under ``root``; returns the fact table. Stored locations keep their ids."""
-    marks = input_marks(trusted)
-    changed = incomplete_slices(spark, f"{root}/fato", FACT_SCHEMA, PERIOD_SLICES, marks)
+def deliver_changed_slices(spark: SparkSession, trusted: DataFrame, root: str, marks: dict[tuple, int],
+                           slices: list[tuple] = PERIOD_SLICES) -> DataFrame:
+    """Replaces the fact rows of those ``slices`` that were last delivered from other raw
+    rows than those of ``marks``; returns the whole fact table under ``root``. Stored
+    locations keep their ids."""
+    changed = incomplete_slices(spark, f"{root}/fato", FACT_SCHEMA, slices, marks)
     if changed:
         ensure_checkpoint_dir(spark)
         located = with_coordinates(trusted.where(slice_predicate(changed))).where(in_box())
@@ -60,11 +61,14 @@ def deliver_changed_slices(spark: SparkSession, trusted: DataFrame, root: str) -
     return read_layer(spark, f"{root}/fato", FACT_SCHEMA).where(slice_predicate(PERIOD_SLICES)).select(*FACT_COLUMNS)
 
 
-def update_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Brings the trusted and delivery layers under ``root`` in line with its raw layer,
-    slice by slice; returns the fact table."""
+def update_layers(spark: SparkSession, root: str, slices: list[tuple] = PERIOD_SLICES) -> DataFrame:
+    """Brings ``slices`` of the trusted and delivery layers under ``root`` in line with its
+    raw layer, slice by slice; returns the whole fact table."""
     raw = read_layer(spark, f"{root}/raw", LANDED_TILE_SCHEMA).select(*DATA_COLUMNS)
-    return deliver_changed_slices(spark, resume_trusted(spark, raw, f"{root}/trusted"), f"{root}/delivery")
+    # The raw rows of a slice settle its trusted and its fact rows, so their mark serves both.
+    marks = input_marks(raw.where(slice_predicate(slices)))
+    trusted = resume_trusted(spark, raw, f"{root}/trusted", slices, marks)
+    return deliver_changed_slices(spark, trusted, f"{root}/delivery", marks, slices)
 
 
 def withdraw_removed_files(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +77,9 @@ def withdraw_removed_files(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "withdrawals")
     run_landing_job(spark, read_table(spark, base, "perf_tiles"), f"{root}/raw")
     update_layers(spark, root)
-    remove_withdrawn(spark, read_table(spark, base, "source_files"), f"{root}/raw")
-    return update_layers(spark, root)
+    touched = remove_withdrawn(spark, read_table(spark, base, "source_files"), f"{root}/raw")
+    # All other slices are in line already.
+    return update_layers(spark, root, [s for s in PERIOD_SLICES if s in touched])
 
 
 WITHDRAW_REMOVED_FILES_SQL = f"""WITH {clipped_part_sql("source_file IN (SELECT object_key FROM source_files)")},
