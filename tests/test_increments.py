@@ -10,7 +10,7 @@ import pytest
 from tilescope.plans import delivery, increments
 from tilescope.plans.cells import reliable_speeds
 from tilescope.plans.changes import change_parts
-from tilescope.plans.increments import deliver_quarter, stored_locations
+from tilescope.plans.increments import deliver_quarter, store_locations, stored_locations
 from tilescope.session import work_dir
 
 CLIPPED = ("quadrante string, tile string, latitude decimal(13,10), longitude decimal(13,10), media_download long, "
@@ -65,6 +65,22 @@ def test_a_stopped_delivery_leaves_no_trace_in_the_ids(spark, monkeypatch, step)
         assert _ids(spark, root) == {("2", "b"): 1} and _fact(spark, root) == [(1, 1, 10)]
 
 
+def test_locations_are_made_once_before_they_are_numbered(spark, monkeypatch):
+    root, plans, number = work_dir(spark, "numbered"), [], increments.dense_ids
+
+    def noted(pairs, *args):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return number(pairs, *args)
+
+    monkeypatch.setattr(increments, "dense_ids", noted)
+    store_locations(_clipped(spark, [("2", "b", 10, 1, 1, 1), ("2", "b", 20, 1, 1, 1)]), root)
+    # A location without a key is stored without an id.
+    store_locations(_clipped(spark, [("2", "b", 10, 1, 1, 1), ("2", "", 10, 1, 1, 1), (None, "a", 10, 1, 1, 1)]), root)
+    store_locations(_clipped(spark, []), root)
+    assert len(plans) == 3 and not any("Exchange" in p or "Aggregate" in p for p in plans)
+    assert _ids(spark, root) == {("2", "b"): 1, (None, "a"): None, ("2", ""): 3}
+
+
 def test_a_tile_takes_the_smallest_cell_with_enough_tests(spark):
     base = "0123012301230"
     rows = [(base + "000", "t", 10, 100, 1, 1),   # enough by itself

incremental_location_ids: clean the landings once for each numbering

Symptom: Extending the stored locations cleaned the earlier landings twice.
Evidence: Over 138,542 landed rows the job read 1,419,997 rows in 24 scans, shuffled 43 MB and took 31 CPU seconds in tasks. Numbering counts locations and then numbers them, and each of the two started again from the landed rows.
Fix: New locations are stored once before they are numbered. The locations of today are kept as one row each instead of one row per measurement, so later steps read and digest fewer polygon texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1241 -> 894 s, shuffle 6.50 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.73 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5357 -> 3705 s, shuffle 46.91 -> 29.58 GB, spill 0.00 -> 0.00 GB, read 29.47 -> 16.82 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 672 -> 537 MB; with hot keys, at 1 GB of input CPU 1033 -> 905 s, shuffle 6.34 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.69 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -28,7 +28,7 @@ from tilescope.operators.star import (
 from tilescope.plans.delivery import clean_and_clip, clipped_rows
 from tilescope.plans.sql import CLIPPED_CTES, cleaning_ctes, clipped_cte
 from tilescope.schema import FACT_COLUMNS, MEASURES
-from tilescope.session import work_dir
+from tilescope.session import ensure_checkpoint_dir, work_dir
 from tilescope.sources.lake import write_table
 from tilescope.sources.tables import current_data_rows, read_table, scan_paths
 
@@ -61,8 +61,10 @@ def store_locations(rows: DataFrame, root: str) -> DataFrame:
     spark = rows.sparkSession
     held = max(_logged(spark, root).values(), default=0)
     known = stored_locations(spark, root).select("quadrante", "tile_digest")
+    ensure_checkpoint_dir(spark)
+    # Made in full first, since numbering reads them twice: to count them and to number them.
     new = (location_pairs(rows).withColumn("tile_digest", tile_digest())
-           .join(known, ["quadrante", "tile_digest"], "left_anti"))
+           .join(known, ["quadrante", "tile_digest"], "left_anti").checkpoint())
     numbered = dense_ids(new, LOCATION_KEYS, "_place").withColumn("id_Localizacao", F.col("_place") + held)
     write_table(numbered.select("quadrante", "tile", "tile_digest", "latitude", "longitude", "id_Localizacao"),
                 _part(root, held))
@@ -104,9 +106,9 @@ def incremental_location_ids(spark: SparkSession, base: str, cutoff: dt.datetime
     root = work_dir(spark, "locations")
     landed = read_table(spark, base, "perf_tiles")
     store_locations(clean_and_clip(current_data_rows(landed.where(F.col("landed_at") <= F.lit(cutoff)))), root)
-    clean_and_clip(current_data_rows(landed)).select(*LOCATION_KEYS, "latitude", "longitude").write.parquet(f"{root}/now")
+    location_pairs(clean_and_clip(current_data_rows(landed))).write.parquet(f"{root}/now")
     now = spark.read.parquet(f"{root}/now")
-    present = now.select("quadrante", tile_digest().alias("tile_digest"), F.lit(True).alias("_now")).distinct()
+    present = now.select("quadrante", tile_digest().alias("tile_digest"), F.lit(True).alias("_now"))
     return (store_locations(now, root).join(present, ["quadrante", "tile_digest"], "left")
             .select(*LOCATION_KEYS, "latitude", "longitude", "id_Localizacao",
                     F.coalesce("_now", F.lit(False)).alias("is_current")))
