@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +140,24 @@ def test_nearest_points_shuffle_a_few_rows_for_each_point(spark, fixed_plans):
     assert 0 < _rows_shuffled(out._jdf.queryExecution().executedPlan()) < 30 * places.count()
 
 
+def test_both_searches_of_the_cubes_share_one_shuffle_of_the_targets(spark, fixed_plans):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before, rows = spark.conf.get(setting), "g int, latitude double, longitude double, name string"
+    spark.conf.set(setting, "-1")
+    try:
+        # Two targets in one place, and two equally near ones: the first name counts.
+        goal = spark.createDataFrame([(1, 0.0, 0.01, "d"), (1, 0.0, 0.01, "c"), (1, 0.0, -0.01, "b"), (1, 9.0, 9.0, "a")], rows).checkpoint()
+        start = spark.createDataFrame([(1, 0.0, 0.0, None), (1, 0.0, 0.0, None), (1, 0.0, 0.02, None)], rows).checkpoint()
+        out = nearest_points(start, goal, ["g"], "name")
+        assert sorted((r.longitude, r.nearest) for r in out.collect()) == [(0.0, "b"), (0.02, "c")]
+        plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(setting, before)
+    by_cube = [line for line in plan if re.search(r"Exchange hashpartitioning\(g#\d+, cube#", line)]
+    # The points of either search, and the targets of the first, which the second uses again.
+    assert ["ReusedExchange" in line for line in by_cube].count(False) == 3
+
+
 def test_slow_locations_find_the_nearest_fast_one(spark, data_dir):
     base = f"{data_dir}/odd"
     clipped = distances.clipped_rows(spark, base).toPandas()

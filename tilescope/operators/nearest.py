@@ -92,7 +92,9 @@ def nearest_points(points: DataFrame, targets: DataFrame, by: list[str], name: s
     ensure_checkpoint_dir(points.sparkSession)
     place = [*by, "latitude", "longitude"]
     start = points.select(*place).distinct().withColumn("a", _cube())
-    goal = (targets.groupBy(*place).agg(F.min(name).alias("nearest")).withColumn("b", _cube())
+    # Said here once, or Spark adds it to some uses of the targets only, which then share no shuffle.
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    goal = (targets.where(known).groupBy(*place).agg(F.min(name).alias("nearest")).withColumn("b", _cube())
             .withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"}))
     distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
 
@@ -100,16 +102,18 @@ def nearest_points(points: DataFrame, targets: DataFrame, by: list[str], name: s
         return (pairs.groupBy(*place).agg(F.min(F.struct(distance.alias("distance_km"), "nearest")).alias("found"))
                 .select(*place, "found.*"))
 
-    held = _in_cubes(goal, "b")
+    held = _in_cubes(goal.drop("nearest"), "b")
     # Any target of each cube will do for a bound: here, one of the southernmost.
     some = held.groupBy(*by, "cube").agg(F.min_by("_lon", "_lat").alias("_lon"), F.min("_lat").alias("_lat"))
     bounded = (_in_cubes(start, "a").join(some, [*by, "cube"])
                .groupBy(*place).agg(F.max("level").alias("level"), F.min(distance).alias("reach")).checkpoint())
     held = held.drop("level")
     # The distance alone comes first: its least value needs no sorting of all pairs, that of a text does.
+    # Names are then looked up for the nearest targets only, so both steps share one shuffle of the targets.
     exact = (_within_reach(bounded).join(held, [*by, "cube"])
              .groupBy(*place, "level").agg(F.min(distance).alias("reach")))
-    near = closest(_within_reach(exact).join(held, [*by, "cube"]).where(distance <= F.col("reach") + 1e-9))
+    nearest = _within_reach(exact).join(held, [*by, "cube"]).where(distance <= F.col("reach") + 1e-9)
+    near = closest(nearest.select(*place, "_lat", "_lon").join(goal.drop("b"), [*by, "_lat", "_lon"]))
     far = start.join(bounded, place, "left_anti").checkpoint()
     return near.unionByName(closest(_candidates(far, goal, by)))
 
